@@ -89,10 +89,26 @@ def phrase_matches(tokens: Column | str, phrase: str) -> Column:
     return cond if cond is not None else F.lit(False)
 
 
+def _split_phrases(phrases: Sequence[str]) -> tuple[list[str], list[str]]:
+    single = [p for p in phrases if len(phrase_words(p)) == 1]
+    multi = [p for p in phrases if len(phrase_words(p)) > 1]
+    return single, multi
+
+
 def matches_any_phrase(tokens: Column | str, phrases: Sequence[str] = TRAVEL_PHRASES) -> Column:
-    """Keyword filter: some phrase has all of its words among the tokens."""
+    """Keyword filter: some phrase has all of its words among the tokens.
+
+    One-word phrases are tested together with a single hash-based
+    ``arrays_overlap``; only multi-word phrases need per-word lookups.
+    """
+    tokens = _col(tokens)
+    single, multi = _split_phrases(phrases)
     cond = None
-    for p in phrases:
+    if single:
+        words = sorted({phrase_words(p)[0] for p in single})
+        cond = F.arrays_overlap(tokens, F.array(*[F.lit(w) for w in words]))
+        cond = F.coalesce(cond, F.lit(False))
+    for p in multi:
         m = phrase_matches(tokens, p)
         cond = m if cond is None else (cond | m)
     return cond if cond is not None else F.lit(False)
@@ -100,28 +116,54 @@ def matches_any_phrase(tokens: Column | str, phrases: Sequence[str] = TRAVEL_PHR
 
 def matched_phrases(tokens: Column | str, phrases: Sequence[str] = TRAVEL_PHRASES) -> Column:
     """Array of the phrases (as written) whose words all occur among the tokens."""
-    hits = [F.when(phrase_matches(tokens, p), F.lit(p)) for p in phrases]
-    return F.array_compact(F.array(*hits))
-
-
-def marker_pattern(markers: Iterable[str]) -> str:
-    """Java regex that finds any of ``markers`` as a case-sensitive substring.
-
-    Single code points go into one character class and longer markers into an
-    alternation of quoted literals, so one scan of the text tests them all.
-    """
-    singles = [m for m in markers if len(m) == 1]
-    longer = [m for m in markers if len(m) > 1]
-    alternatives = []
-    if singles:
-        alternatives.append("[" + "".join(f"\\x{{{ord(c):X}}}" for c in singles) + "]")
-    alternatives.extend("\\Q" + m + "\\E" for m in longer)
-    return "|".join(alternatives) if alternatives else "(?!)"
+    tokens = _col(tokens)
+    single, multi = _split_phrases(phrases)
+    parts = []
+    if single:
+        written = {}
+        for p in single:
+            written.setdefault(phrase_words(p)[0], []).append(p)
+        words = sorted(written)
+        found = F.array_intersect(tokens, F.array(*[F.lit(w) for w in words]))
+        lookup = F.create_map(*[x for w in words for x in (F.lit(w), F.array(*[F.lit(p) for p in written[w]]))])
+        parts.append(F.flatten(F.transform(found, lambda w: F.element_at(lookup, w))))
+    if multi:
+        parts.append(F.array_compact(F.array(*[F.when(phrase_matches(tokens, p), F.lit(p)) for p in multi])))
+    if not parts:
+        return F.array().cast("array<string>")
+    return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+
+# Sentinels that single-code-point markers are translated to before a plain
+# substring test; any sentinel already in the text is deleted first.
+_SENTINEL_A = "\u0001"
+_SENTINEL_B = "\u0002"
+
+
+def _single_marker_flags(text: Column, first: Sequence[str], second: Sequence[str]) -> tuple[Column | None, Column | None]:
+    """Whether any single-code-point marker of each list occurs, using one ``translate`` pass."""
+    a = [m for m in first if len(m) == 1]
+    b = [m for m in second if len(m) == 1]
+    if not a and not b:
+        return None, None
+    mapped = F.translate(text, "".join(a) + "".join(b) + _SENTINEL_A + _SENTINEL_B, _SENTINEL_A * len(a) + _SENTINEL_B * len(b))
+    return (mapped.contains(_SENTINEL_A) if a else None), (mapped.contains(_SENTINEL_B) if b else None)
+
+
+def _any_of(flags: list[Column]) -> Column:
+    cond = None
+    for c in flags:
+        cond = c if cond is None else (cond | c)
+    return cond if cond is not None else F.lit(False)
 
 
 def contains_any(text: Column | str, markers: Iterable[str]) -> Column:
     """Case-sensitive substring test against a list of markers."""
-    return _col(text).rlike(marker_pattern(list(markers)))
+    text = _col(text)
+    markers = list(markers)
+    single, _ = _single_marker_flags(text, markers, [])
+    flags = ([single] if single is not None else []) + [text.contains(m) for m in markers if len(m) > 1]
+    return _any_of(flags)
 
 
 def emoticon_label(
@@ -129,9 +171,15 @@ def emoticon_label(
     positive: Sequence[str] = POSITIVE_MARKERS,
     negative: Sequence[str] = NEGATIVE_MARKERS,
 ) -> Column:
-    """1.0 when only positive markers occur, 0.0 when only negative ones, else null."""
-    pos = contains_any(text, positive)
-    neg = contains_any(text, negative)
+    """1.0 when only positive markers occur, 0.0 when only negative ones, else null.
+
+    Emoji markers are single code points and are all tested in one
+    ``translate`` pass; the ASCII emoticons are plain substring tests.
+    """
+    text = _col(text)
+    pos_single, neg_single = _single_marker_flags(text, positive, negative)
+    pos = _any_of(([pos_single] if pos_single is not None else []) + [text.contains(m) for m in positive if len(m) > 1])
+    neg = _any_of(([neg_single] if neg_single is not None else []) + [text.contains(m) for m in negative if len(m) > 1])
     return F.when(pos & ~neg, F.lit(1.0)).when(neg & ~pos, F.lit(0.0))
 
 
