@@ -15,19 +15,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_LOG = "_versions"
 
 
+VERSION_LOG_SCHEMA = "version int, batch_id string"
+
+
 def _latest_version(spark: SparkSession, table_path: str) -> int | None:
-    try:
-        log = spark.read.parquet(os.path.join(table_path, VERSION_LOG))
-    except AnalysisException:
-        return None
-    row = log.agg(F.max("version")).first()
+    log_path = os.path.join(table_path, VERSION_LOG)
+    # Appending no rows creates the log on first use, so reading it never fails.
+    spark.createDataFrame([], VERSION_LOG_SCHEMA).write.mode("append").parquet(log_path)
+    row = spark.read.schema(VERSION_LOG_SCHEMA).parquet(log_path).agg(F.max("version")).first()
     return None if row is None or row[0] is None else int(row[0])
 
 
@@ -74,7 +75,7 @@ def merge_batch(
 
     version = (_latest_version(spark, table_path) or 0) + 1
     merged.write.mode("overwrite").parquet(os.path.join(table_path, f"v{version:08d}"))
-    spark.createDataFrame([(version, batch_id)], "version int, batch_id string").write.mode("append").parquet(
+    spark.createDataFrame([(version, batch_id)], VERSION_LOG_SCHEMA).write.mode("append").parquet(
         os.path.join(table_path, VERSION_LOG)
     )
     return spark.read.parquet(os.path.join(table_path, f"v{version:08d}"))

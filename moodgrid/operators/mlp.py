@@ -8,9 +8,10 @@ and backward pass on its rows with NumPy and returns one partial sum; the
 driver only adds those partial sums (one per partition) and updates the few
 hundred weights. The input is persisted for the duration of the fit.
 
-Scoring builds the forward pass out of Spark column expressions, one column
-per unit, so a fitted model is applied inside the JVM on batch and streaming
-data without any Python worker.
+Scoring runs the forward pass as a pandas UDF on Arrow batches. Written as
+Spark column expressions (one per unit) the pass compiles into one generated
+method far above the JVM's JIT size limit and runs interpreted, several times
+slower than the vectorised NumPy pass.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, Has
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 from pyspark.sql import types as T
 
 log = logging.getLogger("moodgrid")
@@ -206,31 +208,24 @@ def lbfgs(f, x0: np.ndarray, max_iter: int, tol: float, history: int = 10, windo
 # ---------------------------------------------------------------- Spark expressions
 
 
+def network_udf(layers: Sequence[int], flat: Sequence[float]):
+    """Vectorised forward pass as a pandas UDF over a struct of the input columns."""
+    sizes = list(layers)
+    weights = np.asarray(flat, dtype=float)
+
+    @pandas_udf("double")
+    def run(x: pd.DataFrame) -> pd.Series:
+        return pd.Series(forward(sizes, weights, x.to_numpy(dtype=float))[:, 0])
+
+    return run
+
+
 def apply_network(df: DataFrame, layers: Sequence[int], flat: Sequence[float], inputs: list[Column], output_col: str) -> DataFrame:
     """Add ``output_col``: the network's first output for the given input columns.
 
-    Each layer is materialised as its own projection so the expression tree
-    stays linear in the number of units.
+    Rows are handed to NumPy in Arrow batches; a null or NaN input gives NaN.
     """
-    params = unpack(layers, np.asarray(flat, dtype=float))
-    cur_names = []
-    out = df
-    for k, c in enumerate(inputs):
-        name = f"_a0_{k}"
-        out = out.withColumn(name, c)
-        cur_names.append(name)
-    temp = list(cur_names)
-    for li, (w, b) in enumerate(params, start=1):
-        cols = []
-        for j in range(w.shape[0]):
-            z = F.lit(float(b[j]))
-            for i in range(w.shape[1]):
-                z = z + F.lit(float(w[j, i])) * F.col(cur_names[i])
-            cols.append((f"_a{li}_{j}", F.lit(1.0) / (F.lit(1.0) + F.exp(-z))))
-        out = out.withColumns(dict(cols))
-        cur_names = [n for n, _ in cols]
-        temp.extend(cur_names)
-    return out.withColumn(output_col, F.col(cur_names[0])).drop(*temp)
+    return df.withColumn(output_col, network_udf(layers, flat)(F.struct(*[c.cast("double") for c in inputs])))
 
 
 # ---------------------------------------------------------------- ML stages
