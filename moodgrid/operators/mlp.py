@@ -223,7 +223,7 @@ def network_udf(layers: Sequence[int], flat: Sequence[float]):
 def apply_network(df: DataFrame, layers: Sequence[int], flat: Sequence[float], inputs: list[Column], output_col: str) -> DataFrame:
     """Add ``output_col``: the network's first output for the given input columns.
 
-    Rows are handed to NumPy in Arrow batches; a null or NaN input gives NaN.
+    Rows are handed to NumPy in Arrow batches; a row with a null input gives null.
     """
     return df.withColumn(output_col, network_udf(layers, flat)(F.struct(*[c.cast("double") for c in inputs])))
 

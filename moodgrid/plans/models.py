@@ -9,9 +9,7 @@ replacing the old one, logs its metrics and returns them as one row.
 from __future__ import annotations
 
 import logging
-import math
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +20,7 @@ from moodgrid.functions.lexicons import WEATHER_METRICS
 from moodgrid.functions.text import emoticon_label, strip_retweet
 from moodgrid.functions.time import cycle_text
 from moodgrid.operators.metrics import binary_metrics, rmse
+from moodgrid.operators.naive_bayes import term_weights
 from moodgrid.operators.mlp import RegressionNetwork, RegressionNetworkModel, apply_network, initial_weights
 from moodgrid.operators.split import DEFAULT_SEED, DEFAULT_TEST_SHARE, assign_split, split_frames
 from moodgrid.operators.text_model import fit_sentiment_model, save_model, score, tokenize
@@ -72,10 +71,14 @@ def train_polarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _emoticon_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(train, test) of the written emoticon corpus: a repeatable 90/10 split on raw_text."""
+    return split_frames(corpora.emoticon_corpus(spark, data_dir), ["raw_text"], DEFAULT_TEST_SHARE, DEFAULT_SEED)
+
+
 def train_emoticon_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the text model on 90% of the emoticon corpus and evaluate it on the other 10%."""
-    corpus = corpora.emoticon_corpus(spark, data_dir)
-    train, test = split_frames(corpus, ["raw_text"], DEFAULT_TEST_SHARE, DEFAULT_SEED)
+    train, test = _emoticon_split(spark, data_dir)
     return _train_text_model(spark, "emoticon", data_dir, train, test)
 
 
@@ -117,34 +120,9 @@ def emoticon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_bayes_parameters(spark: SparkSession, data_dir: str, smoothing: float = 0.5) -> DataFrame:
-    """Exact multinomial naive Bayes parameters of the emoticon corpus over its full vocabulary.
-
-    Term counts per class come from one grouped aggregate; the class totals and
-    the vocabulary size are three scalars of a second, tiny aggregate.
-    """
-    corpus = corpora.emoticon_labelled(spark, data_dir)
-    terms = tokenize(corpus, "raw_text").select("label", F.explode("terms").alias("term"))
-    per_term = terms.groupBy("term").agg(
-        F.count_if(F.col("label") == 0.0).alias("c0"), F.count_if(F.col("label") == 1.0).alias("c1")
-    )
-    totals = per_term.agg(F.count(F.lit(1)).alias("d"), F.sum("c0").alias("t0"), F.sum("c1").alias("t1")).first()
-    rows = corpus.agg(F.count_if(F.col("label") == 0.0).alias("r0"), F.count_if(F.col("label") == 1.0).alias("r1")).first()
-    d, t0, t1 = totals["d"], totals["t0"] or 0, totals["t1"] or 0
-    r0, r1 = rows["r0"], rows["r1"]
-    n = r0 + r1
-    prior0 = math.log((r0 + smoothing) / (n + 2 * smoothing))
-    prior1 = math.log((r1 + smoothing) / (n + 2 * smoothing))
-    both = F.explode(
-        F.array(
-            F.struct(F.lit(0.0).alias("label"), F.col("c0").alias("c"), F.lit(prior0).alias("log_prior"), F.lit(float(t0)).alias("t")),
-            F.struct(F.lit(1.0).alias("label"), F.col("c1").alias("c"), F.lit(prior1).alias("log_prior"), F.lit(float(t1)).alias("t")),
-        )
-    )
-    out = per_term.select("term", both.alias("p")).select("p.label", "term", "p.log_prior", "p.c", "p.t")
-    return out.select(
-        "label", "term", "log_prior",
-        F.log((F.col("c") + smoothing) / (F.col("t") + smoothing * d)).alias("log_theta"),
-    )
+    """Exact multinomial naive Bayes parameters of the emoticon corpus over its full vocabulary."""
+    corpus = tokenize(corpora.emoticon_labelled(spark, data_dir), "raw_text").select("label", "terms")
+    return term_weights(corpus, "label", "terms", smoothing)
 
 
 def _post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +142,7 @@ def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Both models score the same rows side by side, so no join is needed. The
     correct result is empty.
     """
-    model = fit_sentiment_model(corpora.emoticon_corpus(spark, data_dir))
+    model = fit_sentiment_model(_emoticon_split(spark, data_dir)[0])
     reloaded = save_model(model, _model_path(spark, "emoticon_reload", data_dir))
     before = score(model, _post_texts(spark, data_dir))
     before = before.withColumnRenamed("polarity", "polarity_before").withColumnRenamed("prediction", "prediction_before")
