@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.functions.lexicons import DEFAULT_LANGUAGES, TRAVEL_PHRASES
@@ -14,18 +14,39 @@ from moodgrid.functions.text import emoticon_label, keyword_tokens, matches_any_
 LOOKUP_ROW_LIMIT = 100_000
 
 
-def first_delivery(posts: DataFrame, key: str = "post_id", order: str = "received_at", count_as: str | None = None) -> DataFrame:
-    """One row per post: the delivery with the smallest ``received_at``.
+ORDER_COL = "_delivery_order"
 
-    A plain aggregate with partial aggregation before the shuffle, so a post
-    delivered many times costs one row per map task, not one per delivery.
+
+def delivery_order() -> Column:
+    """Sort key of a post's deliveries: earliest received first.
+
+    Ties are broken by cheap columns only (never the text itself), so the key
+    stays small in the shuffle: creation time, user, language tag, whether a
+    place and a point exist, country code, coordinates, ring size and text
+    length, with nulls first.
     """
-    others = [c for c in posts.columns if c != key]
-    aggs = [F.min_by(F.struct(*others), F.col(order)).alias("_first")]
+    return F.struct(
+        F.col("received_at"), F.col("created_at_ms"), F.col("user_id"), F.col("lang"),
+        F.col("place").isNotNull(), F.col("place.country_code"), F.col("geo").isNotNull(),
+        F.col("geo.lat"), F.col("geo.lon"), F.size(F.col("place.ring")), F.length(F.col("text")),
+    ).alias(ORDER_COL)
+
+
+def first_delivery(posts: DataFrame, columns: Sequence[str] | None = None, key: str = "post_id", count_as: str | None = None) -> DataFrame:
+    """One row per post: ``columns`` of its earliest delivery.
+
+    ``posts`` must carry the :func:`delivery_order` column. Ids are not
+    promised to be unique, so two deliveries of one id may differ; every job
+    that counts a post once takes its earliest delivery. Callers compute
+    per-delivery values first and pass only those columns, so the shuffle
+    carries narrow rows. The aggregate is partially applied before the
+    shuffle, so an id delivered many times costs one row per map task.
+    """
+    cols = [c for c in (columns or posts.columns) if c not in (key, ORDER_COL)]
+    aggs = [F.min_by(F.struct(*cols), F.col(ORDER_COL)).alias("_first")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = posts.groupBy(key).agg(*aggs).select(key, "_first.*", *([count_as] if count_as else []))
-    return out
+    return posts.groupBy(key).agg(*aggs).select(key, "_first.*", *([count_as] if count_as else []))
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_ROW_LIMIT) -> DataFrame:
@@ -47,17 +68,25 @@ def attach_iso3(df: DataFrame, codes: DataFrame, code_col: str = "iso2", out_col
 
 def travel_posts(posts: DataFrame, phrases: Sequence[str] = TRAVEL_PHRASES, languages: Sequence[str] = DEFAULT_LANGUAGES) -> DataFrame:
     """Posts in one of ``languages`` (exact tag, null fails) whose text matches a travel phrase."""
-    tokens = keyword_tokens("text")
-    return posts.where(F.col("lang").isin(*languages)).where(matches_any_phrase(tokens, phrases))
+    return posts.where(is_travel_post(phrases, languages))
+
+
+def is_travel_post(phrases: Sequence[str] = TRAVEL_PHRASES, languages: Sequence[str] = DEFAULT_LANGUAGES):
+    return F.coalesce(F.col("lang").isin(*languages), F.lit(False)) & matches_any_phrase(keyword_tokens("text"), phrases)
+
+
+def label_country_posts(posts: DataFrame, codes: DataFrame) -> DataFrame:
+    """Add country_code (alpha-3, '' when unknown), raw_text (retweet-stripped) and label; no filtering."""
+    out = attach_iso3(posts.withColumn("_iso2", F.col("place.country_code")), codes, "_iso2").drop("_iso2")
+    out = out.withColumn("raw_text", strip_retweet("text"))
+    return out.withColumn("label", emoticon_label("raw_text"))
 
 
 def labelled_country_posts(posts: DataFrame, codes: DataFrame, phrases: Sequence[str] = TRAVEL_PHRASES) -> DataFrame:
     """English travel posts with a place, their alpha-3 country, stripped text and emoticon label.
 
-    Posts with both or neither kind of marker are dropped.
+    Posts with both or neither kind of marker are dropped. Rows are taken as
+    given; callers that count each post once pick its first delivery first.
     """
-    kept = travel_posts(posts.where(F.col("place").isNotNull()), phrases)
-    kept = kept.withColumn("_iso2", F.col("place.country_code"))
-    kept = attach_iso3(kept, codes, "_iso2").drop("_iso2")
-    kept = kept.withColumn("raw_text", strip_retweet("text"))
-    return kept.withColumn("label", emoticon_label("raw_text")).where(F.col("label").isNotNull())
+    kept = posts.where(F.col("place").isNotNull()).where(is_travel_post(phrases))
+    return label_country_posts(kept, codes).where(F.col("label").isNotNull())

@@ -199,3 +199,138 @@ def clean_text_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("clean") == "").alias("empty_after_clean"),
         F.count_distinct("clean").alias("distinct_clean"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The same results stated in DuckDB SQL over the landed tables registered as
+# views under their own names; the tests compare each job with its statement.
+
+DECIMAL_SQL_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def sql_double(expr: str) -> str:
+    """SQL for a finite double when the whole field is a decimal number, else null."""
+    return (
+        f"(case when regexp_full_match({expr}, '{DECIMAL_SQL_PATTERN}') and isfinite(try_cast({expr} as double)) "
+        f"then try_cast({expr} as double) end)"
+    )
+
+
+def sql_long(expr: str) -> str:
+    """SQL for a long when the whole field is a base-10 integer that fits, else null."""
+    return f"(case when regexp_full_match({expr}, '[+-]?[0-9]+') then try_cast({expr} as bigint) end)"
+
+
+SQL_MARKER_LINE = "(starts_with({x}, 'collected') or starts_with({x}, 'Collected'))"
+SQL_TAR_RECORD = "rtrim(case when starts_with(line, 'collected-') then substr(line, 513) else line end, chr(0))"
+
+TEXT_ARCHIVE_RECORDS_SQL = f"""
+select count(*) filter (where not {SQL_MARKER_LINE.format(x="line")}) as records
+from text_archive
+"""
+
+COUNTRY_ARCHIVE_RECORDS_SQL = f"""
+select count(*) filter (where not {SQL_MARKER_LINE.format(x="r")}) as records
+from (select {SQL_TAR_RECORD} as r from country_archive)
+"""
+
+GEO_ARCHIVE_LINES_SQL = "select count(*) as records from geo_archive"
+
+UNPACKED_COUNTRY_RECORDS_SQL = f"select file, line_no, {SQL_TAR_RECORD} as record from country_archive"
+
+PARSED_GEO_LINES_SQL = f"""
+with f as (
+  select file, line_no, line,
+         regexp_matches(line, '^[^,]*,[^,]*,[^,]*,') as enough,
+         split_part(line, ',', 1) as f_lat, split_part(line, ',', 2) as f_lon, split_part(line, ',', 3) as f_ms,
+         regexp_extract(line, '^[^,]*,[^,]*,[^,]*,(.*)$', 1) as raw_text
+  from geo_archive),
+p as (
+  select file, line_no, line, enough, raw_text,
+         {sql_double("f_lat")} as lat, {sql_double("f_lon")} as lon, {sql_long("f_ms")} as created_at_ms
+  from f)
+select file, line_no, lat, lon, created_at_ms, raw_text
+from p where enough and lat is not null and lon is not null and created_at_ms is not null
+"""
+
+PARSED_HAPPINESS_POINTS_SQL = f"""
+with f as (select file, line_no, string_split(line, ',') as parts from happiness_lines),
+p as (
+  select file, line_no, len(parts) as n, {sql_double("parts[1]")} as lat, {sql_double("parts[2]")} as lon,
+         parts[3] as cycle, {sql_double("parts[4]")} as polarity
+  from f)
+select file, line_no, lat, lon, cycle, polarity
+from p
+where n = 4 and lat is not null and lon is not null and regexp_full_match(cycle, '[0-9]{{10}}') and polarity is not null
+"""
+
+SQL_POLARITY_FIELDS = f"""
+  select file, line, fields, fields[6] as raw_text, {sql_double("fields[1]")} as polarity,
+         contains(line, '","') and list_bool_and(list_transform(fields, lambda x: x <> '')) and len(fields) >= 6 as ok
+  from (select file, line, list_transform(string_split(line, '","'), lambda x: replace(x, '"', '')) as fields
+        from polarity_lines)
+"""
+
+POLARITY_CORPUS_SQL = f"""
+select raw_text, polarity / 4 as label, case when contains(file, '/test') then 'test' else 'train' end as split
+from ({SQL_POLARITY_FIELDS})
+where ok and polarity is not null and polarity <> 2
+"""
+
+MALFORMED_LINES_SQL = f"""
+with country as (
+  select 'country' as archive, file,
+         not regexp_matches({SQL_TAR_RECORD}, '(?s)\\|\\|.*\\|\\|') as bad
+  from country_archive),
+geo as (
+  select 'geo' as archive, g.file, p.file is null as bad
+  from geo_archive g left join ({PARSED_GEO_LINES_SQL}) p on p.file = g.file and p.line_no = g.line_no),
+polarity as (
+  select 'polarity' as archive, file, not (ok and polarity is not null) as bad from ({SQL_POLARITY_FIELDS}))
+select archive, file, count(*) as lines, count(*) filter (where bad) as malformed
+from (select * from country union all select * from geo union all select * from polarity)
+group by archive, file
+"""
+
+
+def sql_strip_retweet(expr: str) -> str:
+    """SQL: one leading 'RT' removed, then characters up to U+0020 trimmed at both ends."""
+    return f"regexp_replace(regexp_replace({expr}, '^RT', ''), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _sql_any(expr: str, markers) -> str:
+    return "(" + " or ".join(f"contains({expr}, '{m}')" for m in markers) + ")"
+
+
+def sql_emoticon_label(expr: str) -> str:
+    """SQL: 1.0 for only positive markers, 0.0 for only negative ones, else null."""
+    from moodgrid.functions.lexicons import NEGATIVE_MARKERS, POSITIVE_MARKERS
+
+    pos, neg = _sql_any(expr, POSITIVE_MARKERS), _sql_any(expr, NEGATIVE_MARKERS)
+    return f"(case when {pos} and not {neg} then 1.0::double when {neg} and not {pos} then 0.0::double end)"
+
+
+EMOTICON_CORPUS_SQL = f"""
+select raw_text, label
+from (select raw_text, {sql_emoticon_label("raw_text")} as label
+      from (select distinct {sql_strip_retweet("line")} as raw_text from text_archive)
+      where not {SQL_MARKER_LINE.format(x="raw_text")})
+where label is not null
+"""
+
+SQL_COUNTRY_RECORDS = f"""
+  select record,
+         regexp_matches(record, '(?s)\\|\\|.*\\|\\|') as well_formed,
+         split_part(record, '||', 1) as country_code,
+         coalesce({sql_long("regexp_replace(split_part(record, '||', 2), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')")}, 0) as time_stamp,
+         regexp_extract(record, '(?s)^(.*?)\\|\\|(.*?)\\|\\|(.*)$', 3) as raw_text
+  from (select distinct {sql_strip_retweet(SQL_TAR_RECORD)} as record from country_archive)
+  where not {SQL_MARKER_LINE.format(x="record")}
+"""
+
+COUNTRY_CORPUS_SQL = f"""
+select country_code, time_stamp, raw_text, label
+from (select *, {sql_emoticon_label("raw_text")} as label from ({SQL_COUNTRY_RECORDS}) where well_formed)
+where label is not null
+"""

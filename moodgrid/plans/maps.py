@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodgrid.functions.geo import mercator_cell
 from moodgrid.functions.time import frame_title
 from moodgrid.operators.raster import fold_polarity
-from moodgrid.plans.corpora import happiness_points
+from moodgrid.plans.corpora import PARSED_HAPPINESS_POINTS_SQL, happiness_points
 from moodgrid.session import work_path
 from moodgrid.sources.sinks import write_table
 
@@ -39,3 +39,12 @@ def cycle_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(pts.select("cycle", "lat", "lon", "polarity"), path, partition_by=["cycle"])
     frames = pts.groupBy("cycle").agg(F.count(F.lit(1)).alias("points"), F.avg("polarity").alias("mean_polarity"))
     return frames.select("cycle", frame_title("cycle").alias("title"), "points", "mean_polarity")
+
+
+# Reference SQL (DuckDB, landed tables as views): one frame per cycle.
+CYCLE_FRAMES_SQL = f"""
+select cycle, substr(cycle, 1, 4) || '-' || substr(cycle, 5, 2) || '-' || substr(cycle, 7, 2) || ' H' || substr(cycle, 9, 2) as title,
+       count(*) as points, avg(polarity) as mean_polarity
+from ({PARSED_HAPPINESS_POINTS_SQL})
+group by cycle
+"""

@@ -126,9 +126,11 @@ def naive_bayes_parameters(spark: SparkSession, data_dir: str, smoothing: float
 
 
 def _post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post once with its retweet-stripped text as raw_text."""
-    src = posts(spark, data_dir).select("post_id", "text").dropDuplicates(["post_id"])
-    return src.select("post_id", F.coalesce(strip_retweet("text"), F.lit("")).alias("raw_text"))
+    """Each post once (its earliest delivery) with its retweet-stripped text as raw_text."""
+    from moodgrid.plans.posts import first_posts
+
+    once = first_posts(spark, data_dir, "text")
+    return once.select("post_id", F.coalesce(strip_retweet("text"), F.lit("")).alias("raw_text"))
 
 
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:

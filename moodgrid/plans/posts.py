@@ -19,7 +19,7 @@ from moodgrid.functions.geo import approx_location, location_source, mercator_ce
 from moodgrid.functions.lexicons import EUROPE_BOX, NEGATIVE_MARKERS, POSITIVE_MARKERS, TRAVEL_PHRASES
 from moodgrid.functions.text import emoticon_label, keyword_tokens, matched_phrases, strip_retweet
 from moodgrid.functions.time import HOUR_MS, cycle_text, utc_day
-from moodgrid.operators.posts import attach_iso3, labelled_country_posts
+from moodgrid.operators.posts import attach_iso3, delivery_order, first_delivery, labelled_country_posts
 from moodgrid.sources.tables import country_codes, posts
 
 
@@ -27,16 +27,27 @@ def _share(positive: str = "positive", labelled: str = "labelled"):
     return (F.col(positive).cast("double") / F.col(labelled)).alias("share")
 
 
+def first_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each post once (its earliest delivery), with ``columns`` only."""
+    src = posts(spark, data_dir)
+    return first_delivery(src.select("post_id", delivery_order(), *columns), columns)
+
+
+def _labelled_country_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post once; English travel posts with a place, labelled by emoticons, with alpha-3 country."""
+    once = first_posts(spark, data_dir, "created_at_ms", "lang", "place", "text")
+    return labelled_country_posts(once, country_codes(spark, data_dir))
+
+
 def country_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How positive English travel posts are in each country.
 
-    Labelled posts are English, carry a place and match a travel phrase; their
-    retweet-stripped text gets an emoticon label, and a text repeated within a
-    country counts once (which also counts each post once). Per country:
-    labelled posts, positive posts and the positive share.
+    Each post counts once (its earliest delivery). Labelled posts are English,
+    carry a place and match a travel phrase; their retweet-stripped text gets an
+    emoticon label, and a text repeated within a country counts once. Per
+    country: labelled posts, positive posts and the positive share.
     """
-    src = posts(spark, data_dir).select("lang", "place", "text")
-    labelled = labelled_country_posts(src, country_codes(spark, data_dir))
+    labelled = _labelled_country_posts(spark, data_dir)
     distinct = labelled.select("country_code", "raw_text", "label").dropDuplicates(["country_code", "raw_text"])
     counts = distinct.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("label") == 1.0).alias("positive")
@@ -46,10 +57,8 @@ def country_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily positive share of English travel posts per country, by UTC day of creation."""
-    src = posts(spark, data_dir).select("post_id", "created_at_ms", "lang", "place", "text")
-    labelled = labelled_country_posts(src, country_codes(spark, data_dir))
-    once = labelled.select("post_id", "country_code", "created_at_ms", "label").dropDuplicates(["post_id"])
-    counts = once.groupBy("country_code", utc_day("created_at_ms").alias("day")).agg(
+    labelled = _labelled_country_posts(spark, data_dir)
+    counts = labelled.groupBy("country_code", utc_day("created_at_ms").alias("day")).agg(
         F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("label") == 1.0).alias("positive")
     )
     return counts.select("country_code", "day", "labelled", "positive", _share())
@@ -57,11 +66,10 @@ def country_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_sentiment(spark: SparkSession, data_dir: str, phrases: Sequence[str] = TRAVEL_PHRASES) -> DataFrame:
     """Per travel phrase: English posts matching it, and how many are labelled and positive."""
-    src = posts(spark, data_dir).where(F.col("lang") == "en").select("post_id", "text")
-    hits = src.withColumn("phrases", matched_phrases(keyword_tokens("text"), phrases)).where(F.size("phrases") > 0)
-    once = hits.dropDuplicates(["post_id"])
-    once = once.withColumn("label", emoticon_label(strip_retweet("text")))
-    per_phrase = once.select(F.explode("phrases").alias("phrase"), "label").groupBy("phrase").agg(
+    once = first_posts(spark, data_dir, "lang", "text").where(F.col("lang") == "en")
+    hits = once.withColumn("phrases", matched_phrases(keyword_tokens("text"), phrases)).where(F.size("phrases") > 0)
+    hits = hits.withColumn("label", emoticon_label(strip_retweet("text")))
+    per_phrase = hits.select(F.explode("phrases").alias("phrase"), "label").groupBy("phrase").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count("label").alias("labelled"),
         F.count_if(F.col("label") == 1.0).alias("positive"),
@@ -75,16 +83,16 @@ def keyword_sentiment(spark: SparkSession, data_dir: str, phrases: Sequence[str]
 
 
 def marker_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sentiment marker: distinct posts whose text contains it (case-sensitive substring).
+    """Per sentiment marker: posts (earliest delivery of each id) whose text contains it.
 
-    Each delivery emits (marker, post_id) pairs for the markers its text holds;
-    only these small pairs are shuffled and counted distinct per marker.
+    Each post emits one (marker) row per marker its text holds; the 118 counts
+    are one grouped aggregate, and markers nobody used are filled in as 0.
     """
     markers = list(POSITIVE_MARKERS) + list(NEGATIVE_MARKERS)
     marker_array = F.array(*[F.lit(m) for m in markers])
-    src = posts(spark, data_dir).select("post_id", "text")
-    found = src.select("post_id", F.explode(F.filter(marker_array, lambda m: F.instr(F.col("text"), m) > 0)).alias("marker"))
-    counts = found.groupBy("marker").agg(F.count_distinct("post_id").alias("posts"))
+    once = first_posts(spark, data_dir, "text")
+    found = once.select(F.explode(F.filter(marker_array, lambda m: F.instr(F.col("text"), m) > 0)).alias("marker"))
+    counts = found.groupBy("marker").agg(F.count(F.lit(1)).alias("posts"))
     sides = [(m, "positive") for m in POSITIVE_MARKERS] + [(m, "negative") for m in NEGATIVE_MARKERS]
     catalog = spark.createDataFrame(sides, "marker string, side string")
     joined = catalog.join(F.broadcast(counts), "marker", "left")
@@ -103,29 +111,32 @@ def located(df: DataFrame) -> DataFrame:
     )
 
 
+def _first_locations(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """Each post once with lat, lon and source; the location is computed per delivery so rings are never shuffled."""
+    src = posts(spark, data_dir).select("post_id", delivery_order(), *extra, "geo", "place")
+    per_delivery = located(src).drop("geo", "place")
+    return first_delivery(per_delivery, [*extra, "lat", "lon", "source"])
+
+
 def located_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per post: approximate location, its source and whether it is in the Europe box."""
-    src = posts(spark, data_dir).select("post_id", "geo", "place")
-    out = located(src).select("post_id", "lat", "lon", "source")
-    out = out.dropDuplicates(["post_id"])
-    return out.withColumn("in_box", point_in_box("lat", "lon", EUROPE_BOX))
+    out = _first_locations(spark, data_dir)
+    return out.select("post_id", "lat", "lon", "source", point_in_box("lat", "lon", EUROPE_BOX).alias("in_box"))
 
 
 def located_post_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts with a location, once each: post_id, created_at_ms, lat, lon."""
-    src = posts(spark, data_dir).select("post_id", "created_at_ms", "geo", "place")
-    out = located(src).where(F.col("lat").isNotNull()).select("post_id", "created_at_ms", "lat", "lon")
-    return out.dropDuplicates(["post_id"])
+    out = _first_locations(spark, data_dir, "created_at_ms")
+    return out.where(F.col("lat").isNotNull()).select("post_id", "created_at_ms", "lat", "lon")
 
 
 def grid_cell_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Located posts per six-hour cycle and map cell (cells off the raster are dropped)."""
-    src = posts(spark, data_dir).select("post_id", "created_at_ms", "geo", "place")
-    pts = located(src).where(F.col("lat").isNotNull())
+    pts = located_post_points(spark, data_dir)
     cy, cx = mercator_cell("lat", "lon")
-    cells = pts.select("post_id", cycle_text("created_at_ms").alias("cycle"), cy.alias("cell_y"), cx.alias("cell_x"))
+    cells = pts.select(cycle_text("created_at_ms").alias("cycle"), cy.alias("cell_y"), cx.alias("cell_x"))
     cells = cells.where(F.col("cell_y").isNotNull())
-    return cells.groupBy("cycle", "cell_y", "cell_x").agg(F.count_distinct("post_id").alias("posts"))
+    return cells.groupBy("cycle", "cell_y", "cell_x").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str, late_after_ms: int = HOUR_MS) -> DataFrame:
@@ -144,21 +155,24 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_after_ms: int =
 
 
 def country_code_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place country code seen, its alpha-3 code ('' when unknown) and its posts."""
+    """Every place country code seen, its alpha-3 code ('' when unknown) and its posts.
+
+    Among deliveries that carry a place, each post counts once (its earliest).
+    """
     src = posts(spark, data_dir).where(F.col("place").isNotNull())
-    per_code = src.select("post_id", F.col("place.country_code").alias("country_code")).groupBy("country_code").agg(
-        F.count_distinct("post_id").alias("posts")
-    )
+    src = src.select("post_id", delivery_order(), F.col("place.country_code").alias("country_code"))
+    per_code = first_delivery(src, ["country_code"]).groupBy("country_code").agg(F.count(F.lit(1)).alias("posts"))
     mapped = attach_iso3(per_code, country_codes(spark, data_dir), "country_code", "iso3")
     return mapped.select("country_code", "iso3", "posts")
 
 
 def language_mix_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts with a place per alpha-3 country and language tag (null tags kept)."""
-    src = posts(spark, data_dir).where(F.col("place").isNotNull())
-    per_code = src.select("post_id", F.col("place.country_code").alias("iso2"), "lang").groupBy("iso2", "lang").agg(
-        F.count_distinct("post_id").alias("posts")
+    """Posts with a place (earliest delivery of each) per alpha-3 country and language tag, null tags kept."""
+    src = posts(spark, data_dir).select(
+        "post_id", delivery_order(), F.col("place").isNotNull().alias("has_place"), F.col("place.country_code").alias("iso2"), "lang"
     )
+    once = first_delivery(src, ["has_place", "iso2", "lang"]).where("has_place")
+    per_code = once.groupBy("iso2", "lang").agg(F.count(F.lit(1)).alias("posts"))
     mapped = attach_iso3(per_code, country_codes(spark, data_dir), "iso2", "country_code")
     return mapped.groupBy("country_code", "lang").agg(F.sum("posts").alias("posts"))
 
@@ -195,3 +209,87 @@ def merge_posts_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = posts(spark, data_dir)
     merged = merge_batch(spark, work_path(spark, "tables", "posts_by_id", data_dir), batch, table_path(data_dir, "post_stream"))
     return merged.select("post_id", "created_at_ms", "received_at", "user_id", "lang", "text", "deliveries")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of the same results over the landed tables as views; the
+# tests compare each report with its statement.
+
+
+# Each post once: its earliest delivery, ties broken as in ``delivery_order``.
+SQL_FIRST_POSTS = (
+    "(select * from post_stream {where} qualify row_number() over (partition by post_id order by "
+    "received_at, created_at_ms, user_id, lang nulls first, place is not null, place.country_code nulls first, "
+    "geo is not null, geo.lat nulls first, geo.lon nulls first, len(place.ring) nulls first, length(text)) = 1)"
+)
+
+
+def sql_keyword_match(text_expr: str) -> str:
+    """SQL: some travel phrase has all its words among the lowercased letter/digit tokens."""
+    tokens = f"regexp_split_to_array(lower({text_expr}), '[^\\p{{L}}\\p{{Nd}}]+')"
+    phrases = [" and ".join(f"list_contains({tokens}, '{w}')" for w in p.lower().split()) for p in TRAVEL_PHRASES]
+    return "(" + " or ".join(f"({p})" for p in phrases) + ")"
+
+
+def _sql_labelled_country_posts() -> str:
+    from moodgrid.plans.corpora import sql_emoticon_label, sql_strip_retweet
+
+    return f"""
+  select post_id, created_at_ms, coalesce(c.iso3, '') as country_code, raw_text, {sql_emoticon_label("raw_text")} as label
+  from (select post_id, created_at_ms, place.country_code as cc, {sql_strip_retweet("text")} as raw_text
+        from {SQL_FIRST_POSTS.format(where="")}
+        where lang = 'en' and place is not null and {sql_keyword_match("text")}) p
+  left join country_codes c on c.iso2 = p.cc
+"""
+
+
+COUNTRY_SENTIMENT_SHARE_SQL = f"""
+select country_code, count(*) as labelled, count(*) filter (where label = 1.0) as positive,
+       (count(*) filter (where label = 1.0))::double / count(*) as share
+from (select distinct country_code, raw_text, label from ({_sql_labelled_country_posts()}) where label is not null)
+group by country_code
+"""
+
+COUNTRY_DAILY_SENTIMENT_SQL = f"""
+select country_code, day, count(*) as labelled, count(*) filter (where label = 1.0) as positive,
+       (count(*) filter (where label = 1.0))::double / count(*) as share
+from (select country_code, cast(epoch_ms(created_at_ms) as date) as day, label
+      from ({_sql_labelled_country_posts()}) where label is not null)
+group by country_code, day
+"""
+
+LATE_ARRIVALS_SQL = """
+select cast(epoch_ms(created_at_ms) as date) as day, count(*) as deliveries,
+       count(*) filter (where epoch_ms(received_at) - created_at_ms > 3600000) as late,
+       max(epoch_ms(received_at) - created_at_ms) as max_delay_ms
+from post_stream
+group by 1
+"""
+
+COUNTRY_CODE_POSTS_SQL = f"""
+select p.place.country_code as country_code, coalesce(c.iso3, '') as iso3, count(*) as posts
+from {SQL_FIRST_POSTS.format(where="where place is not null")} p
+left join country_codes c on c.iso2 = p.place.country_code
+group by 1, 2
+"""
+
+LANGUAGE_MIX_SQL = f"""
+select coalesce(c.iso3, '') as country_code, p.lang, count(*) as posts
+from {SQL_FIRST_POSTS.format(where="")} p
+left join country_codes c on c.iso2 = p.place.country_code
+where p.place is not null
+group by 1, 2
+"""
+
+SQL_RING_MEAN = (
+    "(case when geo is not null then geo.{c} when len(place.ring) > 0 then "
+    "list_reduce(list_transform(place.ring, lambda p: p.{c}), lambda a, b: a + b) / len(place.ring) end)"
+)
+
+LOCATED_POSTS_SQL = f"""
+select post_id, lat, lon, source, coalesce(lat between 33 and 73 and lon between -27 and 45, false) as in_box
+from (select post_id, {SQL_RING_MEAN.format(c="lat")} as lat, {SQL_RING_MEAN.format(c="lon")} as lon,
+             case when geo is not null then 'point' when len(place.ring) > 0 then 'place' else 'none' end as source
+      from {SQL_FIRST_POSTS.format(where="")})
+"""

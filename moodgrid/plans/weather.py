@@ -20,8 +20,8 @@ from moodgrid.functions.lexicons import EUROPE_BOX, GRID_COLS, GRID_ROWS, WEATHE
 from moodgrid.functions.text import emoticon_label
 from moodgrid.functions.time import CYCLE_MS, cycle_text, forecast_request_url
 from moodgrid.operators.weather import GRID_KEYS, add_grid_keys, attach_weather, distinct_grid
-from moodgrid.plans.corpora import distinct_geo_posts, parsed_geo_lines
-from moodgrid.plans.posts import located_post_points
+from moodgrid.plans.corpora import PARSED_GEO_LINES_SQL, distinct_geo_posts, parsed_geo_lines
+from moodgrid.plans.posts import SQL_FIRST_POSTS, SQL_RING_MEAN, located_post_points
 from moodgrid.session import work_path
 from moodgrid.sources.sinks import write_csv
 from moodgrid.sources.tables import weather_grid
@@ -171,3 +171,53 @@ def scale_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     ).fit(rows)
     scaled = model.transform(rows).withColumn("_s", vector_to_array("_scaled"))
     return scaled.select("lat", "lon", "created_at_ms", *[F.col("_s")[i].alias(m) for i, m in enumerate(WEATHER_METRICS)])
+
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of the same results over the landed tables as views.
+
+SQL_CYCLE_START = "({t} - (({t} % 21600000) + 21600000) % 21600000)"
+
+GRID_CYCLE_AUDIT_SQL = f"""
+with span as (select {SPAN_START_MS} + i * {CYCLE_MS} as cycle_ms from range({SPAN_CYCLES}) t(i)),
+g as (
+  select cycle_ms, count(*) as rows, count(distinct y::varchar || ',' || x::varchar) as nodes,
+         count(*) filter (where humidity is null) as null_humidity,
+         count(*) filter (where temperature is null or pressure is null or humidity is null) as null_any
+  from weather_grid group by cycle_ms)
+select s.cycle_ms, coalesce(g.rows, 0) as rows, coalesce(g.nodes, 0) as nodes,
+       coalesce(g.null_humidity, 0) as null_humidity,
+       coalesce(g.nodes, 0) = {GRID_ROWS * GRID_COLS} and coalesce(g.null_any, 0) = 0 as complete
+from span s left join g on g.cycle_ms = s.cycle_ms
+"""
+
+WEATHER_MANIFEST_SQL = f"""
+select strftime(epoch_ms(c), '%Y%m%d%H') as cycle,
+       'http://nomads.ncep.noaa.gov/cgi-bin/filter_gfs_0p25.pl?file=gfs.t' || strftime(epoch_ms(c), '%H')
+       || 'z.pgrb2.0p25.f000&lev_2_m_above_ground=on&lev_surface=on&var_PRES=on&var_TMP=on&var_RH=on&subregion='
+       || '&leftlon=-27&rightlon=45&toplat=73&bottomlat=33&dir=%2Fgfs.' || strftime(epoch_ms(c), '%Y%m%d%H') as url,
+       count(*) as posts
+from (select {SQL_CYCLE_START.format(t="created_at_ms")} as c from ({PARSED_GEO_LINES_SQL}))
+group by c
+"""
+
+POST_WEATHER_SQL = f"""
+with l as (
+  select post_id, created_at_ms, {SQL_RING_MEAN.format(c="lat")} as lat, {SQL_RING_MEAN.format(c="lon")} as lon
+  from {SQL_FIRST_POSTS.format(where="")}),
+k as (
+  select post_id, lat, lon, {SQL_CYCLE_START.format(t="created_at_ms")} as cycle_ms,
+         cast(floor(lat - 33 + 0.5) as bigint) as y, cast(floor(lon + 27 + 0.5) as bigint) as x
+  from l where lat is not null),
+g as (select distinct cycle_ms, y, x, temperature, pressure, humidity from weather_grid)
+select k.post_id, k.lat, k.lon, k.cycle_ms, k.y, k.x, g.temperature, g.pressure, g.humidity
+from k left join g on g.cycle_ms = k.cycle_ms and g.y = k.y and g.x = k.x
+"""
+
+CYCLE_POST_VOLUME_SQL = f"""
+select cycle_ms, count(*) as located, count(temperature) as with_weather
+from ({POST_WEATHER_SQL})
+group by cycle_ms
+"""
