@@ -180,7 +180,10 @@ def emoticon_label(
     pos_single, neg_single = _single_marker_flags(text, positive, negative)
     pos = _any_of(([pos_single] if pos_single is not None else []) + [text.contains(m) for m in positive if len(m) > 1])
     neg = _any_of(([neg_single] if neg_single is not None else []) + [text.contains(m) for m in negative if len(m) > 1])
-    return F.when(pos & ~neg, F.lit(1.0)).when(neg & ~pos, F.lit(0.0))
+    # Exactly one side present: the label is that side. Each test appears once,
+    # so a filter on the label (which gets no common-subexpression elimination)
+    # evaluates each marker test once.
+    return F.when(pos != neg, pos.cast("double"))
 
 
 def is_marker_line(text: Column | str, prefixes: Sequence[str] = MARKER_LINE_PREFIXES) -> Column:

@@ -9,6 +9,7 @@ column expressions, so scoring stays in the JVM on batch and streaming data.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
@@ -24,7 +25,6 @@ from moodgrid.functions.text import reduce_features, sanitize_text
 NUM_FEATURES = 1 << 18
 SMOOTHING = 0.5
 STOP_WORDS_LOCALE = "en_US"
-_WORK_COLS = ("_reduced", "_clean", "_raw_words", "_terms", "_features", "_raw_pred", "_probability", "_nb_prediction")
 
 
 class FeatureReducer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -101,8 +101,13 @@ def require_both_classes(df: DataFrame, label_col: str = "label") -> None:
 
 
 def fit_sentiment_model(train: DataFrame, input_col: str = "raw_text", label_col: str = "label") -> PipelineModel:
-    require_both_classes(train, label_col)
-    return sentiment_pipeline(input_col, label_col).fit(train)
+    """Fit the seven-stage model; the input is persisted while the fit makes its passes over it."""
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        require_both_classes(cached, label_col)
+        return sentiment_pipeline(input_col, label_col).fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -113,10 +118,10 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out.withColumn("prediction", F.when(F.col("polarity") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
-def save_model(model: PipelineModel, path: str) -> PipelineModel:
-    """Save, replacing any old model at ``path``, and return the model loaded back."""
+def save_model(model: PipelineModel, path: str, reload: bool = True) -> PipelineModel:
+    """Save, replacing any old model at ``path``; return the model loaded back (or as given)."""
     model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    return PipelineModel.load(path) if reload else model
 
 
 def tokenize(df: DataFrame, text_col: str = "text") -> DataFrame:

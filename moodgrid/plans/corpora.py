@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from moodgrid.functions.text import clean_text, emoticon_label, is_marker_line, strip_retweet
+from moodgrid.operators.dedupe import distinct_values
 from moodgrid.session import work_path
 from moodgrid.sources.archives import (
     parse_country_record,
@@ -154,7 +155,7 @@ def polarity_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def emoticon_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct retweet-stripped archive texts with an emoticon label (no write)."""
     lines = archive_lines(spark, data_dir, "text_archive")
-    texts = lines.select(strip_retweet("line").alias("raw_text")).distinct()
+    texts = distinct_values(lines, strip_retweet("line"), "raw_text")
     texts = texts.where(~is_marker_line("raw_text"))
     return texts.withColumn("label", emoticon_label("raw_text")).where(F.col("label").isNotNull())
 
@@ -169,7 +170,7 @@ def emoticon_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stripped country records (markers dropped), parsed, with a well_formed flag."""
     lines = archive_lines(spark, data_dir, "country_archive")
-    records = lines.select(strip_retweet(unpack_tar_record("line")).alias("record")).distinct()
+    records = distinct_values(lines, strip_retweet(unpack_tar_record("line")), "record")
     records = records.where(~is_marker_line("record"))
     return parse_country_record(records)
 

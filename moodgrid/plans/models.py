@@ -55,8 +55,8 @@ def _model_path(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def _train_text_model(spark: SparkSession, name: str, data_dir: str, train: DataFrame, test: DataFrame) -> DataFrame:
-    """Fit on ``train``, save and reload, evaluate on ``test``; one row of metrics."""
-    model = save_model(fit_sentiment_model(train), _model_path(spark, name, data_dir))
+    """Fit on ``train``, save (replacing the old model), evaluate on ``test``; one row of metrics."""
+    model = save_model(fit_sentiment_model(train), _model_path(spark, name, data_dir), reload=False)
     train_rows = train.count()
     m = binary_metrics(score(model, test)).first()
     log.info("%s model: train %s, test %s, accuracy %s, roc %s, pr %s", name, train_rows, m["rows"], m["accuracy"], m["roc_area"], m["pr_area"])
@@ -122,7 +122,7 @@ def emoticon_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def naive_bayes_parameters(spark: SparkSession, data_dir: str, smoothing: float = 0.5) -> DataFrame:
     """Exact multinomial naive Bayes parameters of the emoticon corpus over its full vocabulary."""
     corpus = tokenize(corpora.emoticon_labelled(spark, data_dir), "raw_text").select("label", "terms")
-    return term_weights(corpus, "label", "terms", smoothing)
+    return term_weights(corpus, "label", "terms", smoothing, work_path(spark, "tables", "term_counts", data_dir))
 
 
 def _post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
