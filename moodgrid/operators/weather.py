@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodgrid.functions.geo import grid_node
-from moodgrid.functions.lexicons import GRID_LAT0, GRID_LON0, GRID_STEP, WEATHER_METRICS
-from moodgrid.functions.time import cycle_start_ms
+from moodgrid.functions.lexicons import GRID_LAT0, GRID_LON0, GRID_STEP, WEATHER_METRICS, Box
+from moodgrid.functions.time import cycle_start_ms, forecast_request_url
 
 GRID_KEYS = ("cycle_ms", "y", "x")
 
@@ -96,3 +96,29 @@ class WeatherJoiner(Transformer, DefaultParamsReadable, DefaultParamsWritable):
             dataset, grid, self.getOrDefault(self.latitudeCol), self.getOrDefault(self.longitudeCol),
             self.getOrDefault(self.timeCol), self.getOrDefault(self.metrics), lat0, lon0, step,
         )
+
+
+class ForecastUrlGenerator(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage adding the forecast request URL of each row's six-hour cycle.
+
+    The box is given as (south, west, north, east); its edges are truncated to
+    whole degrees in the request. The default box is the whole globe.
+    """
+
+    inputCol = Param(Params._dummy(), "inputCol", "epoch-ms time column", TypeConverters.toString)
+    outputCol = Param(Params._dummy(), "outputCol", "URL column", TypeConverters.toString)
+    box = Param(Params._dummy(), "box", "south, west, north, east", TypeConverters.toListFloat)
+
+    def __init__(self, inputCol: str = "created_at_ms", outputCol: str = "forecast_url", box: Sequence[float] = (-90.0, -180.0, 90.0, 180.0)):
+        super().__init__()
+        self._setDefault(inputCol="created_at_ms", outputCol="forecast_url", box=[-90.0, -180.0, 90.0, 180.0])
+        self._set(inputCol=inputCol, outputCol=outputCol, box=list(box))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        source = self.getOrDefault(self.inputCol)
+        kind = dataset.schema[source].dataType.simpleString()
+        if kind != "bigint":
+            raise TypeError(f"{source} must be an epoch-ms bigint, not {kind}")
+        south, west, north, east = self.getOrDefault(self.box)
+        url = forecast_request_url(F.col(source), Box(south, west, north, east))
+        return dataset.withColumn(self.getOrDefault(self.outputCol), url)

@@ -63,3 +63,28 @@ def test_weather_join_rejects_bad_input(spark):
         attach_weather(pts, grid)
     with pytest.raises(ValueError):
         attach_weather(pts.drop("temperature"), grid, metrics=["wind"])
+
+
+def test_pipeline_stages_save_and_load(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from moodgrid.operators.text_model import ColumnDropper, FeatureReducer, StringSanitizer
+    from moodgrid.operators.weather import ForecastUrlGenerator, WeatherJoiner
+
+    grid_path = str(tmp_path / "grid")
+    spark.createDataFrame([(1451606400000, 18, 27, 280.0, 1e5, 50.0)], GRID).write.parquet(grid_path)
+    rows = spark.createDataFrame([(51.0, 0.1, 1451606400000, "Sooo GOOD @x http://a.b :)")], "lat double, lon double, created_at_ms bigint, raw_text string")
+    pipe = Pipeline(
+        stages=[
+            FeatureReducer(inputCol="raw_text", outputCol="reduced"),
+            StringSanitizer(inputCol="reduced", outputCol="clean"),
+            ForecastUrlGenerator(inputCol="created_at_ms", outputCol="url", box=(33.0, -27.9, 73.0, 45.0)),
+            WeatherJoiner(gridPath=grid_path),
+            ColumnDropper(columns=["reduced"]),
+        ]
+    ).fit(rows)
+    pipe.write().overwrite().save(str(tmp_path / "stages"))
+    out = PipelineModel.load(str(tmp_path / "stages")).transform(rows).first()
+    assert out.clean == "soo good" and "reduced" not in out.asDict()
+    assert "&leftlon=-27&" in out.url and out.url.endswith("dir=%2Fgfs.2016010100")
+    assert (out.y, out.x, out.temperature) == (18, 27, 280.0)
