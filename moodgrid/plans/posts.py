@@ -19,7 +19,8 @@ from moodgrid.functions.geo import approx_location, location_source, mercator_ce
 from moodgrid.functions.lexicons import EUROPE_BOX, NEGATIVE_MARKERS, POSITIVE_MARKERS, TRAVEL_PHRASES
 from moodgrid.functions.text import emoticon_label, keyword_tokens, matched_phrases, strip_retweet
 from moodgrid.functions.time import HOUR_MS, cycle_text, utc_day
-from moodgrid.operators.posts import attach_iso3, delivery_order, first_delivery, labelled_country_posts
+from moodgrid.operators.posts import ORDER_COL, attach_iso3, delivery_order, first_delivery, is_travel_post
+from moodgrid.plans.corpora import sql_emoticon_label, sql_strip_retweet
 from moodgrid.sources.tables import country_codes, posts
 
 
@@ -34,9 +35,25 @@ def first_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _labelled_country_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post once; English travel posts with a place, labelled by emoticons, with alpha-3 country."""
-    once = first_posts(spark, data_dir, "created_at_ms", "lang", "place", "text")
-    return labelled_country_posts(once, country_codes(spark, data_dir))
+    """Each post once; English travel posts with a place, labelled by emoticons, with alpha-3 country.
+
+    The filters and the label are computed per delivery and only the earliest
+    delivery's values are kept, so the shuffle carries the stripped text of
+    candidate posts only, never the text of the rest.
+    """
+    src = posts(spark, data_dir).select("post_id", delivery_order(), "created_at_ms", "lang", "place", "text")
+    candidate = F.col("place").isNotNull() & is_travel_post()
+    raw_text = strip_retweet("text")
+    per_delivery = src.select(
+        "post_id", ORDER_COL, "created_at_ms",
+        candidate.alias("candidate"),
+        F.when(candidate, F.col("place.country_code")).alias("iso2"),
+        F.when(candidate, raw_text).alias("raw_text"),
+        F.when(candidate, emoticon_label(raw_text)).alias("label"),
+    )
+    once = first_delivery(per_delivery, ["created_at_ms", "candidate", "iso2", "raw_text", "label"])
+    kept = once.where(F.col("candidate") & F.col("label").isNotNull())
+    return attach_iso3(kept, country_codes(spark, data_dir), "iso2", "country_code")
 
 
 def country_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +82,20 @@ def country_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_sentiment(spark: SparkSession, data_dir: str, phrases: Sequence[str] = TRAVEL_PHRASES) -> DataFrame:
-    """Per travel phrase: English posts matching it, and how many are labelled and positive."""
-    once = first_posts(spark, data_dir, "lang", "text").where(F.col("lang") == "en")
-    hits = once.withColumn("phrases", matched_phrases(keyword_tokens("text"), phrases)).where(F.size("phrases") > 0)
-    hits = hits.withColumn("label", emoticon_label(strip_retweet("text")))
-    per_phrase = hits.select(F.explode("phrases").alias("phrase"), "label").groupBy("phrase").agg(
+    """Per travel phrase: English posts matching it, and how many are labelled and positive.
+
+    Matched phrases and the label are computed per delivery; the shuffle that
+    keeps each post's earliest delivery carries only those small values.
+    """
+    src = posts(spark, data_dir).select("post_id", delivery_order(), "lang", "text")
+    english = F.coalesce(F.col("lang") == "en", F.lit(False))
+    per_delivery = src.select(
+        "post_id", ORDER_COL,
+        F.when(english, matched_phrases(keyword_tokens("text"), phrases)).alias("phrases"),
+        F.when(english, emoticon_label(strip_retweet("text"))).alias("label"),
+    )
+    once = first_delivery(per_delivery, ["phrases", "label"]).where(F.size("phrases") > 0)
+    per_phrase = once.select(F.explode("phrases").alias("phrase"), "label").groupBy("phrase").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count("label").alias("labelled"),
         F.count_if(F.col("label") == 1.0).alias("positive"),
@@ -85,14 +111,16 @@ def keyword_sentiment(spark: SparkSession, data_dir: str, phrases: Sequence[str]
 def marker_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sentiment marker: posts (earliest delivery of each id) whose text contains it.
 
-    Each post emits one (marker) row per marker its text holds; the 118 counts
-    are one grouped aggregate, and markers nobody used are filled in as 0.
+    The markers a text holds are found per delivery, so the shuffle that keeps
+    each post's earliest delivery carries short marker lists, not texts; the
+    118 counts are then one grouped aggregate, with unused markers as 0.
     """
     markers = list(POSITIVE_MARKERS) + list(NEGATIVE_MARKERS)
     marker_array = F.array(*[F.lit(m) for m in markers])
-    once = first_posts(spark, data_dir, "text")
-    found = once.select(F.explode(F.filter(marker_array, lambda m: F.instr(F.col("text"), m) > 0)).alias("marker"))
-    counts = found.groupBy("marker").agg(F.count(F.lit(1)).alias("posts"))
+    src = posts(spark, data_dir).select("post_id", delivery_order(), "text")
+    per_delivery = src.select("post_id", ORDER_COL, F.filter(marker_array, lambda m: F.instr(F.col("text"), m) > 0).alias("found"))
+    once = first_delivery(per_delivery, ["found"])
+    counts = once.select(F.explode("found").alias("marker")).groupBy("marker").agg(F.count(F.lit(1)).alias("posts"))
     sides = [(m, "positive") for m in POSITIVE_MARKERS] + [(m, "negative") for m in NEGATIVE_MARKERS]
     catalog = spark.createDataFrame(sides, "marker string, side string")
     joined = catalog.join(F.broadcast(counts), "marker", "left")
@@ -233,8 +261,6 @@ def sql_keyword_match(text_expr: str) -> str:
 
 
 def _sql_labelled_country_posts() -> str:
-    from moodgrid.plans.corpora import sql_emoticon_label, sql_strip_retweet
-
     return f"""
   select post_id, created_at_ms, coalesce(c.iso3, '') as country_code, raw_text, {sql_emoticon_label("raw_text")} as label
   from (select post_id, created_at_ms, place.country_code as cc, {sql_strip_retweet("text")} as raw_text
@@ -293,3 +319,35 @@ from (select post_id, {SQL_RING_MEAN.format(c="lat")} as lat, {SQL_RING_MEAN.for
              case when geo is not null then 'point' when len(place.ring) > 0 then 'place' else 'none' end as source
       from {SQL_FIRST_POSTS.format(where="")})
 """
+
+
+def _sql_values(rows) -> str:
+    return ", ".join("(" + ", ".join(f"'{v}'" for v in row) + ")" for row in rows)
+
+
+KEYWORD_SENTIMENT_SQL = f"""
+with phrases as (
+  select phrase, string_split(lower(phrase), ' ') as words
+  from (values {_sql_values([(p,) for p in TRAVEL_PHRASES])}) t(phrase)),
+p as (
+  select regexp_split_to_array(lower(text), '[^\\p{{L}}\\p{{Nd}}]+') as tokens,
+         {sql_emoticon_label(sql_strip_retweet("text"))} as label
+  from {SQL_FIRST_POSTS.format(where="")}
+  where lang = 'en')
+select phrases.phrase,
+       count(p.tokens) as matches,
+       count(p.label) as labelled,
+       count(*) filter (where p.label = 1.0) as positive
+from phrases left join p on list_has_all(p.tokens, phrases.words)
+group by phrases.phrase
+"""
+
+MARKER_FREQUENCIES_SQL = f"""
+with markers as (
+  select * from (values {_sql_values([(m, "positive") for m in POSITIVE_MARKERS] + [(m, "negative") for m in NEGATIVE_MARKERS])}) t(marker, side)),
+p as (select text from {SQL_FIRST_POSTS.format(where="")})
+select markers.marker, markers.side, count(p.text) as posts
+from markers left join p on contains(p.text, markers.marker)
+group by markers.marker, markers.side
+"""
+
