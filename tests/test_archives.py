@@ -118,3 +118,21 @@ def test_read_tar_lines(spark, tmp_path):
         ("collected-1/part-00001", 1, "DEU||3||c"),
         ("collected-1/part-00001", 2, "ESP||4||d"),
     ]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+# Made-up record fields for the round-trip property.
+_TEXT = st.text(alphabet=st.sampled_from(list("ab |:,)(😍\t")), max_size=12)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.floats(-90, 90, allow_nan=False), st.floats(-180, 180, allow_nan=False), st.integers(0, 2**41), _TEXT, st.sampled_from(["GBR", "", "NAM"]))
+def test_record_formats_round_trip(spark, lat, lon, ms, text, iso3):
+    df = spark.createDataFrame([(lat, lon, ms, text)], "lat double, lon double, ms bigint, text string")
+    geo = parse_geo_line(df.select(format_geo_line(F.col("lat"), F.col("lon"), F.col("ms"), F.col("text")).alias("line"))).first()
+    assert (geo.well_formed, geo.lat, geo.lon, geo.created_at_ms, geo.raw_text) == (True, lat, lon, ms, text)
+    rec = df.select(format_country_line(F.lit(iso3), F.col("ms"), F.col("text")).alias("record"))
+    back = parse_country_record(rec).first()
+    assert (back.well_formed, back.country_code, back.time_stamp, back.raw_text) == (True, iso3, ms, text)

@@ -187,3 +187,17 @@ def test_weather_pipeline_round_trip(spark, tmp_path):
     model.write().overwrite().save(str(tmp_path / "weather"))
     again = PipelineModel.load(str(tmp_path / "weather"))
     assert [r.output for r in model.transform(df).collect()] == [r.output for r in again.transform(df).collect()]
+
+
+def test_weather_model_beats_the_mean_predictor(spark, sf001):
+    """End to end at sf0.01: the held-out error is no worse than predicting the training mean (+0.005)."""
+    from moodgrid.functions.lexicons import WEATHER_METRICS
+    from moodgrid.plans.models import train_weather_model, weather_training_table
+
+    got = train_weather_model(spark, sf001).first()
+    rows = weather_training_table(spark, sf001).dropna(subset=["polarity", *WEATHER_METRICS])
+    train, test = split_frames(rows, ["lat", "lon", "created_at_ms", "polarity", *WEATHER_METRICS])
+    assert got.train_rows + got.test_rows == rows.count()
+    mean = train.agg(F.avg("polarity")).first()[0]
+    base = rmse(test.withColumn("m", F.lit(mean)), "polarity", "m").first()["rmse"]
+    assert got.rmse <= base + 0.005
