@@ -20,15 +20,15 @@ ORDER_COL = "_delivery_order"
 def delivery_order() -> Column:
     """Sort key of a post's deliveries: earliest received first.
 
-    Ties are broken by cheap columns only (never the text itself), so the key
-    stays small in the shuffle: creation time, user, language tag, whether a
-    place and a point exist, country code, coordinates, ring size and text
-    length, with nulls first.
+    Ties are broken by narrow columns only (never the text or the ring), so
+    the key stays small in the shuffle and reading it does not force the wide
+    columns off disk: creation time, user, language tag, whether a place and a
+    point exist, country code and coordinates, with nulls first.
     """
     return F.struct(
         F.col("received_at"), F.col("created_at_ms"), F.col("user_id"), F.col("lang"),
         F.col("place").isNotNull(), F.col("place.country_code"), F.col("geo").isNotNull(),
-        F.col("geo.lat"), F.col("geo.lon"), F.size(F.col("place.ring")), F.length(F.col("text")),
+        F.col("geo.lat"), F.col("geo.lon"),
     ).alias(ORDER_COL)
 
 

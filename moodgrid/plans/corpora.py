@@ -26,7 +26,7 @@ from moodgrid.sources.archives import (
     unpack_tar_record,
 )
 from moodgrid.sources.sinks import write_table
-from moodgrid.sources.tables import archive_lines
+from moodgrid.sources.tables import archive_lines, spread_small
 
 log = logging.getLogger("moodgrid")
 
@@ -154,7 +154,7 @@ def polarity_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emoticon_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct retweet-stripped archive texts with an emoticon label (no write)."""
-    lines = archive_lines(spark, data_dir, "text_archive")
+    lines = spread_small(archive_lines(spark, data_dir, "text_archive").select("line"))
     texts = distinct_values(lines, strip_retweet("line"), "raw_text")
     texts = texts.where(~is_marker_line("raw_text"))
     return texts.withColumn("label", emoticon_label("raw_text")).where(F.col("label").isNotNull())
@@ -169,7 +169,7 @@ def emoticon_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stripped country records (markers dropped), parsed, with a well_formed flag."""
-    lines = archive_lines(spark, data_dir, "country_archive")
+    lines = spread_small(archive_lines(spark, data_dir, "country_archive").select("line"))
     records = distinct_values(lines, strip_retweet(unpack_tar_record("line")), "record")
     records = records.where(~is_marker_line("record"))
     return parse_country_record(records)

@@ -21,7 +21,7 @@ from moodgrid.functions.text import emoticon_label, keyword_tokens, matched_phra
 from moodgrid.functions.time import HOUR_MS, cycle_text, utc_day
 from moodgrid.operators.posts import ORDER_COL, attach_iso3, delivery_order, first_delivery, is_travel_post
 from moodgrid.plans.corpora import sql_emoticon_label, sql_strip_retweet
-from moodgrid.sources.tables import country_codes, posts
+from moodgrid.sources.tables import country_codes, posts, spread_small
 
 
 def _share(positive: str = "positive", labelled: str = "labelled"):
@@ -41,13 +41,17 @@ def _labelled_country_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery's values are kept, so the shuffle carries the stripped text of
     candidate posts only, never the text of the rest.
     """
-    src = posts(spark, data_dir).select("post_id", delivery_order(), "created_at_ms", "lang", "place", "text")
-    candidate = F.col("place").isNotNull() & is_travel_post()
+    src = posts(spark, data_dir).select(
+        "post_id", delivery_order(), "created_at_ms", "lang",
+        F.col("place").isNotNull().alias("has_place"), F.col("place.country_code").alias("place_code"), "text",
+    )
+    src = spread_small(src)
+    candidate = F.col("has_place") & is_travel_post()
     raw_text = strip_retweet("text")
     per_delivery = src.select(
         "post_id", ORDER_COL, "created_at_ms",
         candidate.alias("candidate"),
-        F.when(candidate, F.col("place.country_code")).alias("iso2"),
+        F.when(candidate, F.col("place_code")).alias("iso2"),
         F.when(candidate, raw_text).alias("raw_text"),
         F.when(candidate, emoticon_label(raw_text)).alias("label"),
     )
@@ -87,7 +91,7 @@ def keyword_sentiment(spark: SparkSession, data_dir: str, phrases: Sequence[str]
     Matched phrases and the label are computed per delivery; the shuffle that
     keeps each post's earliest delivery carries only those small values.
     """
-    src = posts(spark, data_dir).select("post_id", delivery_order(), "lang", "text")
+    src = spread_small(posts(spark, data_dir).select("post_id", delivery_order(), "lang", "text"))
     english = F.coalesce(F.col("lang") == "en", F.lit(False))
     per_delivery = src.select(
         "post_id", ORDER_COL,
@@ -117,7 +121,7 @@ def marker_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     markers = list(POSITIVE_MARKERS) + list(NEGATIVE_MARKERS)
     marker_array = F.array(*[F.lit(m) for m in markers])
-    src = posts(spark, data_dir).select("post_id", delivery_order(), "text")
+    src = spread_small(posts(spark, data_dir).select("post_id", delivery_order(), "text"))
     per_delivery = src.select("post_id", ORDER_COL, F.filter(marker_array, lambda m: F.instr(F.col("text"), m) > 0).alias("found"))
     once = first_delivery(per_delivery, ["found"])
     counts = once.select(F.explode("found").alias("marker")).groupBy("marker").agg(F.count(F.lit(1)).alias("posts"))
@@ -249,7 +253,7 @@ def merge_posts_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 SQL_FIRST_POSTS = (
     "(select * from post_stream {where} qualify row_number() over (partition by post_id order by "
     "received_at, created_at_ms, user_id, lang nulls first, place is not null, place.country_code nulls first, "
-    "geo is not null, geo.lat nulls first, geo.lon nulls first, len(place.ring) nulls first, length(text)) = 1)"
+    "geo is not null, geo.lat nulls first, geo.lon nulls first) = 1)"
 )
 
 

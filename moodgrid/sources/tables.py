@@ -71,12 +71,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A small table stored as one Parquet row group is read by a single task, so
-    every per-row expression on it would run on one core. Large inputs already
-    have enough splits and are returned untouched, without a shuffle.
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin a narrow projection over the cores when its scan yields fewer partitions.
+
+    A small table stored as one Parquet row group is read by one task, so
+    per-row text work on it would use one core. Call this after selecting the
+    needed columns (the repartition sits above the projection, so the scan is
+    still pruned); inputs that already have enough splits are returned as they
+    are, without a shuffle.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
@@ -86,7 +88,7 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed Parquet table; known tables are projected onto their schema."""
-    df = spread_small_scan(spark.read.parquet(table_path(data_dir, name)))
+    df = spark.read.parquet(table_path(data_dir, name))
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
