@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from moodgrid.functions.geo import approx_location, location_source, mercator_cell, point_in_box
 from moodgrid.functions.lexicons import EUROPE_BOX, NEGATIVE_MARKERS, POSITIVE_MARKERS, TRAVEL_PHRASES
 from moodgrid.functions.text import emoticon_label, keyword_tokens, matched_phrases, strip_retweet
-from moodgrid.functions.time import HOUR_MS, cycle_text, utc_day
+from moodgrid.functions.time import HOUR_MS, cycle_text, utc_day, utc_hour
 from moodgrid.operators.posts import ORDER_COL, attach_iso3, delivery_order, first_delivery, is_travel_post
 from moodgrid.plans.corpora import sql_emoticon_label, sql_strip_retweet
 from moodgrid.sources.tables import country_codes, posts, spread_small
@@ -85,6 +85,20 @@ def country_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("country_code", "day", "labelled", "positive", _share())
 
 
+def hourly_sentiment_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive share of English travel posts per country and UTC hour of day (0-23) of creation.
+
+    Separates the daily rhythm of mood from the weather: the same labelled
+    posts as the country share, each post once, grouped by the hour it was
+    written.
+    """
+    labelled = _labelled_country_posts(spark, data_dir)
+    counts = labelled.groupBy("country_code", utc_hour("created_at_ms").alias("hour")).agg(
+        F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("label") == 1.0).alias("positive")
+    )
+    return counts.select("country_code", "hour", "labelled", "positive", _share())
+
+
 def keyword_sentiment(spark: SparkSession, data_dir: str, phrases: Sequence[str] = TRAVEL_PHRASES) -> DataFrame:
     """Per travel phrase: English posts matching it, and how many are labelled and positive.
 
@@ -171,6 +185,27 @@ def grid_cell_post_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.groupBy("cycle", "cell_y", "cell_x").agg(F.count(F.lit(1)).alias("posts"))
 
 
+def account_concentration(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The ``top`` accounts by posts (earliest delivery of each), with distinct texts and share of all posts.
+
+    One promotional account can hold a large share of all posts with few
+    distinct texts; this report sizes that before any sentiment share is read.
+    Distinct texts are counted per account by a two-level aggregation keyed by
+    (account, text) first, so a hot account is collapsed map-side; the top
+    accounts are taken per partition and merged, and the total is one scalar.
+    """
+    once = first_posts(spark, data_dir, "user_id", "text")
+    per_user = once.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("text").alias("distinct_texts")
+    )
+    total = once.count()
+    ranked = per_user.orderBy(F.col("posts").desc(), F.col("user_id").asc()).limit(top)
+    return ranked.select(
+        "user_id", "posts", "distinct_texts",
+        (F.col("posts").cast("double") / F.lit(float(max(total, 1)))).alias("share"),
+    )
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str, late_after_ms: int = HOUR_MS) -> DataFrame:
     """Per UTC day of creation: deliveries, deliveries later than an hour, and the largest delay."""
     src = posts(spark, data_dir).select("created_at_ms", "received_at")
@@ -355,3 +390,20 @@ from markers left join p on contains(p.text, markers.marker)
 group by markers.marker, markers.side
 """
 
+
+ACCOUNT_CONCENTRATION_SQL = f"""
+select user_id, count(*) as posts, count(distinct text) as distinct_texts,
+       count(*)::double / (select count(*) from {SQL_FIRST_POSTS.format(where="")}) as share
+from {SQL_FIRST_POSTS.format(where="")}
+group by user_id
+order by posts desc, user_id asc
+limit 20
+"""
+
+HOURLY_SENTIMENT_SQL = f"""
+select country_code, hour, count(*) as labelled, count(*) filter (where label = 1.0) as positive,
+       (count(*) filter (where label = 1.0))::double / count(*) as share
+from (select country_code, cast(((created_at_ms % 86400000) + 86400000) % 86400000 // 3600000 as integer) as hour, label
+      from ({_sql_labelled_country_posts()}) where label is not null)
+group by country_code, hour
+"""

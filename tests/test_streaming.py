@@ -121,3 +121,12 @@ def test_union_keeps_every_row(spark, sf001):
     merged = union_feeds([df, df, df])
     assert merged.count() == 3 * df.count()
     assert {r.feed: r.n for r in merged.groupBy("feed").agg(F.count(F.lit(1)).alias("n")).collect()} == {k: df.count() for k in range(3)}
+
+
+def test_continuous_collector_stops_after_timeout(spark, landing, tmp_path):
+    landing_dir, _ = landing
+    stream = read_post_stream(spark, str(landing_dir))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    query = run_stream(keyword_lines(stream).writeStream.format("text").option("path", out), ck, timeout_s=8, available_now=False)
+    assert not query.isActive
+    assert spark.read.text(out).count() > 0
