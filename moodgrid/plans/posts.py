@@ -274,7 +274,7 @@ def merge_posts_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     from moodgrid.sources.tables import table_path
 
     batch = posts(spark, data_dir)
-    merged = merge_batch(spark, work_path(spark, "tables", "posts_by_id", data_dir), batch, table_path(data_dir, "post_stream"))
+    merged = merge_batch(spark, work_path(spark, "tables", "posts_by_id", data_dir, per_run=False), batch, table_path(data_dir, "post_stream"))
     return merged.select("post_id", "created_at_ms", "received_at", "user_id", "lang", "text", "deliveries")
 
 

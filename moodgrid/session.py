@@ -73,9 +73,22 @@ def dataset_tag(data_dir: str) -> str:
     return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:12]
 
 
-def work_path(spark: SparkSession, kind: str, name: str, data_dir: str) -> str:
-    """``<work root>/<kind>/<name>/<input tag>``: where a job keeps what it derives from one input."""
-    return os.path.join(work_root(spark), kind, name, dataset_tag(data_dir))
+def run_tag(spark: SparkSession) -> str:
+    """Name of this run: the Spark application id, safe for paths."""
+    return "".join(c if c.isalnum() or c in "-_" else "_" for c in spark.sparkContext.applicationId)
+
+
+def work_path(spark: SparkSession, kind: str, name: str, data_dir: str, per_run: bool = True) -> str:
+    """Where a job keeps what it derives from one input.
+
+    Batch outputs go to ``<work root>/<kind>/<name>/<input tag>/<run>``, so
+    replacing an output only ever removes files this run wrote; earlier runs'
+    outputs stay until a retention policy outside the library removes them.
+    Streams and incrementally merged tables use the stable folder without the
+    run, because a restart must find its checkpoint; they only append.
+    """
+    base = os.path.join(work_root(spark), kind, name, dataset_tag(data_dir))
+    return os.path.join(base, run_tag(spark)) if per_run else base
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

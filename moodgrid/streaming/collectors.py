@@ -48,7 +48,7 @@ def geo_lines(posts: DataFrame, box: Box = EUROPE_BOX, languages: Sequence[str]
 
 
 def _archive(spark: SparkSession, name: str, data_dir: str, lines: DataFrame, timeout_s: float | None) -> DataFrame:
-    output, checkpoint = stream_paths(work_path(spark, "streams", name, data_dir))
+    output, checkpoint = stream_paths(work_path(spark, "streams", name, data_dir, per_run=False))
     run_stream(lines.writeStream.format("text").option("path", output), checkpoint, timeout_s)
     return spark.read.text(output).withColumnRenamed("value", "line")
 

@@ -9,6 +9,7 @@ restart continues counts without counting a post twice.
 from __future__ import annotations
 
 import contextlib
+import os
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,7 @@ def state_store(spark: SparkSession, provider: str | None) -> Iterator[None]:
 
 
 def _parquet_sink(spark: SparkSession, name: str, data_dir: str, df: DataFrame, timeout_s: float | None, provider: str | None = None) -> DataFrame:
-    output, checkpoint = stream_paths(work_path(spark, "streams", name, data_dir))
+    output, checkpoint = stream_paths(work_path(spark, "streams", name, data_dir, per_run=False))
     with state_store(spark, provider):
         run_stream(df.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, timeout_s)
     return spark.read.parquet(output)
@@ -88,6 +89,26 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str, timeout_s: float | N
     return _parquet_sink(spark, "deduped_posts", data_dir, src.dropDuplicates(["post_id"]), timeout_s, provider)
 
 
+def snapshot_writer(output: str):
+    """foreachBatch function writing each micro-batch's complete result as ``epoch=<n>``.
+
+    A replayed epoch rewrites only its own folder; nothing else is removed, so
+    readers of the newest complete epoch always see a consistent table.
+    """
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(output, f"epoch={epoch:012d}"))
+
+    return publish
+
+
+def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
+    """The newest snapshot written by :func:`snapshot_writer`."""
+    snapshots = spark.read.parquet(output)
+    newest = snapshots.agg(F.max("epoch")).first()[0]
+    return snapshots.where(F.col("epoch") == newest).drop("epoch")
+
+
 def country_sentiment_counts(posts: DataFrame, codes: DataFrame) -> DataFrame:
     """Batch or stream: labelled and positive English travel posts per country, each post once."""
     labelled = labelled_country_posts(posts, codes).select("post_id", "country_code", "label")
@@ -105,15 +126,11 @@ def stream_country_sentiment(spark: SparkSession, data_dir: str, timeout_s: floa
     """
     src = landed_posts_stream(spark, data_dir).select("post_id", "lang", "place", "text")
     counts = country_sentiment_counts(src, country_codes(spark, data_dir))
-    root = work_path(spark, "streams", "country_sentiment", data_dir)
+    root = work_path(spark, "streams", "country_sentiment", data_dir, per_run=False)
     output, checkpoint = stream_paths(root)
-
-    def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
     with state_store(spark, provider):
-        run_stream(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, timeout_s)
-    return spark.read.parquet(output)
+        run_stream(counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(output)), checkpoint, timeout_s)
+    return latest_snapshot(spark, output)
 
 
 def stream_score_posts(spark: SparkSession, data_dir: str, timeout_s: float | None = None) -> DataFrame:

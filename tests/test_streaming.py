@@ -11,7 +11,7 @@ from moodgrid.functions.lexicons import TRAVEL_PHRASES
 from moodgrid.sources.tables import country_codes, posts
 from moodgrid.streaming.collectors import country_lines, geo_lines, keyword_lines
 from moodgrid.streaming.feeds import post_filter, read_post_stream, run_stream, sample_filter, union_feeds
-from moodgrid.streaming.jobs import ROCKSDB_STATE_STORE, country_sentiment_counts, state_store
+from moodgrid.streaming.jobs import ROCKSDB_STATE_STORE, country_sentiment_counts, latest_snapshot, snapshot_writer, state_store
 
 
 @pytest.fixture(scope="module")
@@ -90,10 +90,7 @@ def test_country_counts_stream_continue_after_restart(spark, sf001, landing, tmp
     def run():
         counts = country_sentiment_counts(read_post_stream(spark, str(partial)), codes)
         with state_store(spark, ROCKSDB_STATE_STORE):
-            run_stream(
-                counts.writeStream.outputMode("complete").foreachBatch(lambda b, e: b.write.mode("overwrite").parquet(result)),
-                str(tmp_path / "ck"),
-            )
+            run_stream(counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(result)), str(tmp_path / "ck"))
 
     for name in files[:3]:
         os.link(os.path.join(landing_dir, name), partial / name)
@@ -101,7 +98,7 @@ def test_country_counts_stream_continue_after_restart(spark, sf001, landing, tmp
     for name in files[3:]:
         os.link(os.path.join(landing_dir, name), partial / name)
     run()
-    got = {r.country_code: (r.labelled, r.positive) for r in spark.read.parquet(result).collect()}
+    got = {r.country_code: (r.labelled, r.positive) for r in latest_snapshot(spark, result).collect()}
     batch = country_sentiment_counts(spark.read.parquet(str(landing_dir)), codes)
     assert got == {r.country_code: (r.labelled, r.positive) for r in batch.collect()}
 
