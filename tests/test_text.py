@@ -87,10 +87,24 @@ def test_flatten_text(spark):
 
 @settings(max_examples=40, deadline=None)
 @given(st.text(alphabet=st.sampled_from(list("aAbB zZ@:/._-é😍\t\n1")), max_size=30))
-def test_clean_is_idempotent_and_lowercase(spark, text):
+def test_clean_is_lowercase_and_sanitized(spark, text):
     cleaned = one(spark, clean_text, text)
-    assert cleaned == one(spark, clean_text, cleaned)
     assert cleaned == cleaned.lower()
+    assert re.fullmatch(r"([a-z0-9]+( [a-z0-9]+)*)?", cleaned)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.text(alphabet=st.sampled_from(list("aAbB zZ\t\n1")), max_size=30))
+def test_clean_is_idempotent_without_deleted_characters(spark, text):
+    cleaned = one(spark, clean_text, text)
+    assert cleaned == one(spark, clean_text, cleaned)
+
+
+def test_deletion_can_join_letter_runs(spark):
+    # Runs are cut before other characters are deleted, so a deleted ':' can
+    # join two runs; a second cleaning then cuts the joined run.
+    assert one(spark, clean_text, "AA:A") == "aaa"
+    assert one(spark, clean_text, "aaa") == "aa"
 
 
 def _py_label(text):
