@@ -268,7 +268,7 @@ where n = 4 and lat is not null and lon is not null and regexp_full_match(cycle,
 
 SQL_POLARITY_FIELDS = f"""
   select file, line, fields, fields[6] as raw_text, {sql_double("fields[1]")} as polarity,
-         contains(line, '","') and list_bool_and(list_transform(fields, lambda x: x <> '')) and len(fields) >= 6 as ok
+         contains(line, '","') and list_bool_and(list_transform(fields, lambda x: x <> '')) as ok
   from (select file, line, list_transform(string_split(line, '","'), lambda x: replace(x, '"', '')) as fields
         from polarity_lines)
 """

@@ -108,21 +108,41 @@ def parse_geo_line(df: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+def plain_decimal(value: Column) -> Column:
+    """A double as its shortest round-trip digits in plain decimal notation.
+
+    Spark writes doubles below 1e-3 or from 1e7 in magnitude in scientific
+    notation (``5.0E-4``); those are expanded to plain digits (``0.0005``).
+    """
+    text = value.cast("string")
+    parts = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, parts, 1)
+    digits = F.regexp_replace(F.concat(F.regexp_extract(text, parts, 2), F.regexp_extract(text, parts, 3)), "0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    exponent = F.regexp_extract(text, parts, 4).cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.length(digits) - 1 <= exponent
+    large = F.when(
+        whole, F.concat(sign, digits, F.repeat(F.lit("0"), exponent - F.length(digits) + 1), F.lit(".0"))
+    ).otherwise(F.concat(sign, F.substr(digits, F.lit(1), exponent + 1), F.lit("."), F.substr(digits, exponent + 2)))
+    return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)
+
+
 def format_geo_line(lat: Column, lon: Column, created_at_ms: Column, text: Column) -> Column:
-    """``lat,lon,epoch_ms,text`` with the numbers in their shortest decimal form."""
-    return F.concat_ws(",", lat.cast("string"), lon.cast("string"), created_at_ms.cast("string"), text)
+    """``lat,lon,epoch_ms,text`` with the numbers in their shortest plain decimal form."""
+    return F.concat_ws(",", plain_decimal(lat), plain_decimal(lon), created_at_ms.cast("string"), text)
 
 
 # ---------------------------------------------------------------- polarity CSV
 
 
 def parse_polarity_line(df: DataFrame, line: str = "line") -> DataFrame:
-    """Parse a six-field quoted polarity record.
+    """Parse a quoted polarity record (polarity, id, date, query, user, text).
 
     Fields are split at every ``","`` and stripped of quotes, so text holding an
-    embedded ``","`` is cut there. Adds polarity, raw_text (field 5) and
-    well_formed: the separator occurs, no field is empty, there are six fields and
-    field 0 is a number.
+    embedded ``","`` is cut there. Adds polarity, raw_text (field 5, null when
+    the record is shorter) and well_formed: the separator occurs, no field is
+    empty and field 0 is a number.
     """
     fields = F.transform(F.split(F.col(line), '","'), lambda f: F.replace(f, F.lit('"'), F.lit("")))
     return (
@@ -133,7 +153,6 @@ def parse_polarity_line(df: DataFrame, line: str = "line") -> DataFrame:
             "well_formed",
             F.col(line).contains('","')
             & F.forall("_fields", lambda f: f != F.lit(""))
-            & (F.size("_fields") >= 6)
             & F.col("polarity").isNotNull(),
         )
         .drop("_fields")

@@ -35,6 +35,7 @@ def test_polarity_lines(spark):
                 '"0","1","d","q","u","bad","extra"',
                 '"x","1","d","q","u","text"',
                 "4,1,d,q,u,unquoted",
+                '"4","short"',
             ],
         )
     ).collect()
@@ -43,6 +44,7 @@ def test_polarity_lines(spark):
     assert (rows[2].well_formed, rows[2].raw_text) == (True, "bad")
     assert rows[3].well_formed is False
     assert rows[4].well_formed is False
+    assert (rows[5].well_formed, rows[5].raw_text) == (True, None)
 
 
 def test_country_records(spark):
@@ -136,3 +138,13 @@ def test_record_formats_round_trip(spark, lat, lon, ms, text, iso3):
     rec = df.select(format_country_line(F.lit(iso3), F.col("ms"), F.col("text")).alias("record"))
     back = parse_country_record(rec).first()
     assert (back.well_formed, back.country_code, back.time_stamp, back.raw_text) == (True, iso3, ms, text)
+
+
+def test_plain_decimal(spark):
+    from moodgrid.sources.archives import plain_decimal
+
+    values = [48.85, -0.1271, 0.0005, -0.00001234, 0.0, 1.0, 12345678.9, 1.5e20, 51.00000000000001]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(plain_decimal(F.col("v"))).collect()]
+    assert got == ["48.85", "-0.1271", "0.0005", "-0.00001234", "0.0", "1.0", "12345678.9", "150000000000000000000.0", "51.00000000000001"]
+    assert [float(g) for g in got] == values
