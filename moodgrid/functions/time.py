@@ -35,14 +35,10 @@ def utc_day(ms: Column | str) -> Column:
 
 
 def utc_hour(ms: Column | str) -> Column:
+    """UTC hour of day (0-23) of an epoch-ms time."""
     return (F.pmod(_col(ms), F.lit(DAY_MS)) / F.lit(HOUR_MS)).cast("int")
 
 
-def cycle_hour_text(ms: Column | str) -> Column:
-    """'00', '06', '12' or '18': the cycle hour of an epoch-ms time."""
-    return F.lpad(utc_hour(cycle_start_ms(ms)).cast("string"), 2, "0")
-
-
 def cycle_text(ms: Column | str) -> Column:
     """Six-hour cycle of an epoch-ms time as yyyyMMddHH in UTC."""
     start = cycle_start_ms(ms)

@@ -66,11 +66,6 @@ def attach_iso3(df: DataFrame, codes: DataFrame, code_col: str = "iso2", out_col
     return joined.withColumn(out_col, F.coalesce(F.col("_iso3"), F.lit(""))).drop("_iso2", "_iso3")
 
 
-def travel_posts(posts: DataFrame, phrases: Sequence[str] = TRAVEL_PHRASES, languages: Sequence[str] = DEFAULT_LANGUAGES) -> DataFrame:
-    """Posts in one of ``languages`` (exact tag, null fails) whose text matches a travel phrase."""
-    return posts.where(is_travel_post(phrases, languages))
-
-
 def is_travel_post(phrases: Sequence[str] = TRAVEL_PHRASES, languages: Sequence[str] = DEFAULT_LANGUAGES):
     return F.coalesce(F.col("lang").isin(*languages), F.lit(False)) & matches_any_phrase(keyword_tokens("text"), phrases)
 

@@ -89,14 +89,3 @@ def work_path(spark: SparkSession, kind: str, name: str, data_dir: str, per_run:
     """
     base = os.path.join(work_root(spark), kind, name, dataset_tag(data_dir))
     return os.path.join(base, run_tag(spark)) if per_run else base
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = work_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    return spark.sparkContext.getCheckpointDir()

@@ -148,3 +148,16 @@ def test_plain_decimal(spark):
     got = [r[0] for r in df.select(plain_decimal(F.col("v"))).collect()]
     assert got == ["48.85", "-0.1271", "0.0005", "-0.00001234", "0.0", "1.0", "12345678.9", "150000000000000000000.0", "51.00000000000001"]
     assert [float(g) for g in got] == values
+
+
+def test_read_lines_plain_and_gzip(spark, tmp_path):
+    import gzip
+
+    from moodgrid.sources.tables import read_lines
+
+    (tmp_path / "a.text").write_text("RT one :)\ntwo\n", encoding="utf-8")
+    with gzip.open(tmp_path / "b.gz", "wt", encoding="utf-8") as handle:
+        handle.write("three 😍\r\nfour\n")
+    rows = read_lines(spark, str(tmp_path / "*")).collect()
+    assert sorted(r.line for r in rows) == ["RT one :)", "four", "three 😍", "two"]
+    assert all(r.file.endswith(("a.text", "b.gz")) for r in rows)

@@ -135,3 +135,11 @@ def test_text_expressions_match_brute_force(spark, sf001):
         if sorted(phrases) != sorted(r.ph) or bool(phrases) != r.m or _py_label(st_text) != r.lab or st_text != r.st:
             bad += 1
     assert bad == 0
+
+
+def test_contains_any(spark):
+    from moodgrid.functions.text import contains_any
+
+    markers = ["😍", ":)", "❤"]
+    got = [one(spark, lambda c: contains_any(c, markers), t) for t in ["a 😍", "x:)", "❤️", "none", ":"]]
+    assert got == [True, True, True, False, False]
