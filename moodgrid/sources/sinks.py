@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 
 
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path``."""
     writer = df.write.mode("overwrite")
