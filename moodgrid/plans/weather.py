@@ -160,9 +160,11 @@ def export_weather(spark: SparkSession, data_dir: str, single_file: bool = False
 def scale_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported weather rows with all metrics known, each metric scaled to [0, 1] by its min and max.
 
-    A metric whose min equals its max scales to 0.5.
+    A metric whose min equals its max scales to 0.5. The rows are those of
+    the written weather export, so the join behind them runs once and both the
+    scaler fit and the scaling read the small export.
     """
-    rows = weather_export_rows(spark, data_dir).dropna(subset=list(WEATHER_METRICS))
+    rows = export_weather(spark, data_dir).dropna(subset=list(WEATHER_METRICS))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(WEATHER_METRICS), outputCol="_raw"),
