@@ -43,3 +43,19 @@ def rmse(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """One row: rows and root mean squared error."""
     err = F.col(label) - F.col(prediction)
     return df.agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
+
+
+def ranking_areas(df: DataFrame, label: str = "label", score: str = "polarity") -> tuple[float, float]:
+    """(area under ROC, area under PR) of a real-valued score, e.g. the model's polarity.
+
+    The hard-prediction areas of :func:`binary_metrics` reduce ROC area to
+    balanced accuracy; these rank rows by the score instead.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rows = df.select(F.col(label).cast("double").alias("label"), F.col(score).cast("double").alias("score"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label")
+    return (
+        evaluator.evaluate(rows, {evaluator.metricName: "areaUnderROC"}),
+        evaluator.evaluate(rows, {evaluator.metricName: "areaUnderPR"}),
+    )

@@ -26,9 +26,19 @@ log = logging.getLogger("moodgrid")
 SAMPLE_SEED = 7
 
 
-def read_post_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed posts under ``source_dir`` (Parquet files matching ``file_glob``) as a stream."""
-    reader = spark.readStream.schema(POSTS_SCHEMA).format("parquet").option("pathGlobFilter", file_glob)
+def read_post_stream(
+    spark: SparkSession,
+    source_dir: str,
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Landed posts under ``source_dir`` (files matching ``file_glob``) as a stream.
+
+    Parquet or JSON lines; either way the explicit post schema is applied, so
+    a malformed or partial file cannot change the stream's schema.
+    """
+    reader = spark.readStream.schema(POSTS_SCHEMA).format(file_format).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source_dir)

@@ -201,3 +201,13 @@ def test_weather_model_beats_the_mean_predictor(spark, sf001):
     mean = train.agg(F.avg("polarity")).first()[0]
     base = rmse(test.withColumn("m", F.lit(mean)), "polarity", "m").first()["rmse"]
     assert got.rmse <= base + 0.005
+
+
+def test_ranking_areas(spark):
+    from moodgrid.operators.metrics import ranking_areas
+
+    perfect = spark.createDataFrame([(1.0, 0.9), (1.0, 0.8), (0.0, 0.2), (0.0, 0.1)], "label double, polarity double")
+    roc, pr = ranking_areas(perfect)
+    assert roc == pytest.approx(1.0) and pr == pytest.approx(1.0)
+    reversed_scores = spark.createDataFrame([(1.0, 0.1), (0.0, 0.9)], "label double, polarity double")
+    assert ranking_areas(reversed_scores)[0] == pytest.approx(0.0)

@@ -127,3 +127,12 @@ def test_continuous_collector_stops_after_timeout(spark, landing, tmp_path):
     query = run_stream(keyword_lines(stream).writeStream.format("text").option("path", out), ck, timeout_s=8, available_now=False)
     assert not query.isActive
     assert spark.read.text(out).count() > 0
+
+
+def test_json_landing_folder_streams_like_parquet(spark, sf0001, tmp_path):
+    src = posts(spark, sf0001)
+    src.write.json(str(tmp_path / "json"))
+    stream = read_post_stream(spark, str(tmp_path / "json"), file_glob="*.json", file_format="json")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run_stream(keyword_lines(stream).writeStream.format("text").option("path", out), ck)
+    assert _bag(r[0] for r in spark.read.text(out).collect()) == _bag(r[0] for r in keyword_lines(src).collect())
