@@ -54,9 +54,22 @@ def _model_path(spark: SparkSession, name: str, data_dir: str) -> str:
 # ---------------------------------------------------------------- text models
 
 
+# Models this process saved or loaded, by path. Model paths belong to one run,
+# so an entry can only go stale when the same run retrains, which replaces it.
+_LOADED_MODELS: dict[str, PipelineModel] = {}
+
+
+def _load_model(path: str) -> PipelineModel:
+    if path not in _LOADED_MODELS:
+        _LOADED_MODELS[path] = PipelineModel.load(path)
+    return _LOADED_MODELS[path]
+
+
 def _train_text_model(spark: SparkSession, name: str, data_dir: str, train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit on ``train``, save (replacing the old model), evaluate on ``test``; one row of metrics."""
-    model = save_model(fit_sentiment_model(train), _model_path(spark, name, data_dir), reload=False)
+    path = _model_path(spark, name, data_dir)
+    model = save_model(fit_sentiment_model(train), path, reload=False)
+    _LOADED_MODELS[path] = model
     train_rows = train.count()
     m = binary_metrics(score(model, test)).first()
     log.info("%s model: train %s, test %s, accuracy %s, roc %s, pr %s", name, train_rows, m["rows"], m["accuracy"], m["roc_area"], m["pr_area"])
@@ -93,10 +106,10 @@ def emoticon_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved emoticon-trained text model, trained first when there is none yet."""
     path = _model_path(spark, "emoticon", data_dir)
     try:
-        return PipelineModel.load(path)
+        return _load_model(path)
     except Exception:
         train_emoticon_model(spark, data_dir)
-        return PipelineModel.load(path)
+        return _load_model(path)
 
 
 def split_train_test(spark: SparkSession, data_dir: str, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -218,7 +231,7 @@ def train_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = weather_pipeline().fit(train)
     path = _model_path(spark, "weather", data_dir)
     model.write().overwrite().save(path)
-    model = PipelineModel.load(path)
+    _LOADED_MODELS[path] = model
     train_rows = train.count()
     r = rmse(model.transform(test), "polarity", "output").first()
     log.info("weather model: train %s, test %s, rmse %s", train_rows, r["rows"], r["rmse"])
@@ -229,10 +242,10 @@ def train_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     path = _model_path(spark, "weather", data_dir)
     try:
-        return PipelineModel.load(path)
+        return _load_model(path)
     except Exception:
         train_weather_model(spark, data_dir)
-        return PipelineModel.load(path)
+        return _load_model(path)
 
 
 def weather_polarity_map(spark: SparkSession, data_dir: str) -> DataFrame:
