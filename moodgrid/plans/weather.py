@@ -20,7 +20,7 @@ from moodgrid.functions.lexicons import EUROPE_BOX, GRID_COLS, GRID_ROWS, WEATHE
 from moodgrid.functions.text import emoticon_label
 from moodgrid.functions.time import CYCLE_MS, cycle_text, forecast_request_url
 from moodgrid.operators.weather import GRID_KEYS, add_grid_keys, attach_weather, distinct_grid
-from moodgrid.plans.corpora import PARSED_GEO_LINES_SQL, distinct_geo_posts, parsed_geo_lines
+from moodgrid.plans.corpora import PARSED_GEO_LINES_SQL, distinct_geo_posts, parsed_geo_lines, sql_double, sql_emoticon_label, sql_long
 from moodgrid.plans.posts import SQL_FIRST_POSTS, SQL_RING_MEAN, located_post_points
 from moodgrid.session import work_path
 from moodgrid.sources.sinks import write_csv
@@ -223,3 +223,60 @@ select cycle_ms, count(*) as located, count(temperature) as with_weather
 from ({POST_WEATHER_SQL})
 group by cycle_ms
 """
+
+SQL_DISTINCT_GEO_POSTS = f"""
+  select lat, lon, created_at_ms, raw_text
+  from (select {sql_double("split_part(line, ',', 1)")} as lat, {sql_double("split_part(line, ',', 2)")} as lon,
+               {sql_long("split_part(line, ',', 3)")} as created_at_ms,
+               regexp_extract(line, '^[^,]*,[^,]*,[^,]*,(.*)$', 1) as raw_text,
+               regexp_matches(line, '^[^,]*,[^,]*,[^,]*,') as enough
+        from (select distinct line from geo_archive))
+  where enough and lat is not null and lon is not null and created_at_ms is not null
+"""
+
+SQL_GEO_WEATHER = f"""
+  select p.*, g.temperature, g.pressure, g.humidity, k_cycle as cycle_ms, k_y as y, k_x as x
+  from (select *, {SQL_CYCLE_START.format(t="created_at_ms")} as k_cycle,
+               cast(floor(lat - 33 + 0.5) as bigint) as k_y, cast(floor(lon + 27 + 0.5) as bigint) as k_x
+        from ({{rows}})) p
+  left join (select distinct cycle_ms, y, x, temperature, pressure, humidity from weather_grid) g
+    on g.cycle_ms = p.k_cycle and g.y = p.k_y and g.x = p.k_x
+"""
+
+SQL_LABELLED_GEO = f"""
+  select * from (select *, {sql_emoticon_label("raw_text")} as label from ({SQL_DISTINCT_GEO_POSTS})) where label is not null
+"""
+
+WEATHER_EXPORT_SQL = f"""
+select lat, lon, created_at_ms, temperature, pressure, humidity
+from ({SQL_GEO_WEATHER.format(rows=SQL_DISTINCT_GEO_POSTS)})
+"""
+
+GRID_NODE_SENTIMENT_SQL = f"""
+with p as (
+  select label, {SQL_CYCLE_START.format(t="created_at_ms")} as cycle_ms,
+         cast(floor(lat - 33 + 0.5) as bigint) as y, cast(floor(lon + 27 + 0.5) as bigint) as x
+  from ({SQL_LABELLED_GEO})),
+g as (select distinct cycle_ms, y, x, temperature, pressure, humidity from weather_grid)
+select g.cycle_ms, g.y, g.x, count(*) as labelled, count(*) filter (where p.label = 1.0) as positive,
+       any_value(g.temperature) as temperature, any_value(g.pressure) as pressure, any_value(g.humidity) as humidity
+from p join g on g.cycle_ms = p.cycle_ms and g.y = p.y and g.x = p.x
+group by g.cycle_ms, g.y, g.x
+"""
+
+TEMPERATURE_BAND_SQL = f"""
+select 2 * floor(temperature / 2) as band, count(*) as labelled, count(*) filter (where label = 1.0) as positive,
+       (count(*) filter (where label = 1.0))::double / count(*) as share
+from ({SQL_GEO_WEATHER.format(rows=SQL_LABELLED_GEO)})
+where temperature is not null
+group by 1
+"""
+
+WEATHER_CORRELATION_SQL = f"""
+with r as ({SQL_GEO_WEATHER.format(rows=SQL_LABELLED_GEO)})
+select 'temperature' as metric, count(temperature) as rows, corr(label, temperature) as correlation from r
+union all
+select 'pressure', count(pressure), corr(label, pressure) from r
+union all
+select 'humidity', count(humidity), corr(label, humidity) from r
+"""
