@@ -106,6 +106,13 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, timeout_s: float | Non
     return query
 
 
+# Version of the streaming queries' logic. A checkpoint only fits the query
+# that wrote it (stateful operators keep their state schema in it), so a change
+# to a query's logic bumps this and the query starts a new checkpoint.
+STREAM_LOGIC_VERSION = "v1"
+
+
 def stream_paths(root: str) -> tuple[str, str]:
-    """(output folder, checkpoint folder) under a job's work folder."""
-    return os.path.join(root, "output"), os.path.join(root, "checkpoint")
+    """(output folder, checkpoint folder) under a job's work folder, for this logic version."""
+    base = os.path.join(root, STREAM_LOGIC_VERSION)
+    return os.path.join(base, "output"), os.path.join(base, "checkpoint")
