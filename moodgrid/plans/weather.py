@@ -130,18 +130,39 @@ def temperature_band_sentiment(spark: SparkSession, data_dir: str, band_k: float
 
 
 def emoticon_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation between the emoticon label and each weather metric, over rows where it is known."""
-    rows = attach_weather(labelled_geo_posts(spark, data_dir), weather_grid(spark, data_dir))
-    aggs = []
+    """Pearson correlation between the emoticon label and each weather metric, over rows where it is known.
+
+    A node's weather is the same for all its posts, so the sums behind r come
+    from per-node counts: n posts and s positive labels per (cycle, node) give
+    sum(l) = s, sum(l^2) = s, sum(m) = n m, sum(m^2) = n m^2 and sum(l m) = s m.
+    Only one row per node meets the grid, and a hot node is collapsed before
+    the join. Correlation is null when either side is constant.
+    """
+    per_key = _labelled_per_key(spark, data_dir)
+    joined = per_key.join(distinct_grid(weather_grid(spark, data_dir)), list(GRID_KEYS), "inner")
+    parts = []
     for m in WEATHER_METRICS:
-        aggs.append(F.count(m).alias(f"{m}_rows"))
-        aggs.append(F.corr(F.col("label"), F.col(m)).alias(f"{m}_corr"))
-    stats = rows.agg(*aggs)
-    per_metric = F.explode(
-        F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"{m}_rows").alias("rows"), F.col(f"{m}_corr").alias("correlation")) for m in WEATHER_METRICS])
-    )
-    out = stats.select(per_metric.alias("s")).select("s.*")
-    return out.withColumn("correlation", F.when(~F.isnan("correlation"), F.col("correlation")))
+        known = F.col(m).isNotNull()
+        n = F.when(known, F.col("labelled")).otherwise(F.lit(0))
+        sl = F.when(known, F.col("positive")).otherwise(F.lit(0))
+        v = F.col(m)
+        sums = joined.agg(
+            F.sum(n).alias("n"), F.sum(sl).alias("sl"),
+            F.sum(F.when(known, F.col("labelled") * v)).alias("sm"),
+            F.sum(F.when(known, F.col("labelled") * v * v)).alias("smm"),
+            F.sum(F.when(known, F.col("positive") * v)).alias("slm"),
+        )
+        cov = F.col("n") * F.col("slm") - F.col("sl") * F.col("sm")
+        var_l = F.col("n") * F.col("sl") - F.col("sl") * F.col("sl")
+        var_m = F.col("n") * F.col("smm") - F.col("sm") * F.col("sm")
+        # A constant metric leaves only rounding noise in var_m: treat it as zero.
+        varies = var_m > F.lit(1e-12) * F.col("n") * F.col("smm")
+        r = F.when((var_l > 0) & varies, cov / F.sqrt(var_l.cast("double") * var_m))
+        parts.append(sums.select(F.lit(m).alias("metric"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows"), r.alias("correlation")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def weather_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,19 @@ def test_pipeline_stages_save_and_load(spark, tmp_path):
     assert out.clean == "soo good" and "reduced" not in out.asDict()
     assert "&leftlon=-27&" in out.url and out.url.endswith("dir=%2Fgfs.2016010100")
     assert (out.y, out.x, out.temperature) == (18, 27, 280.0)
+
+
+def test_correlation_null_for_constant_metric(spark, tmp_path):
+    import os
+
+    from moodgrid.plans.weather import emoticon_weather_correlation
+
+    # Made-up geo lines and grid: two nodes with the same pressure everywhere.
+    folder = tmp_path / "data"
+    lines = [("f", 1, "33.0,-27.0,0,nice :)"), ("f", 2, "34.0,-27.0,0,sad :("), ("f", 3, "34.0,-27.0,0,fine :)")]
+    spark.createDataFrame(lines, "file string, line_no bigint, line string").write.parquet(os.path.join(folder, "geo_archive.parquet"))
+    grid = [(0, 0, 0, 280.3, 101325.7, 50.0), (0, 1, 0, 281.9, 101325.7, 60.0)]
+    spark.createDataFrame(grid, GRID).write.parquet(os.path.join(folder, "weather_grid.parquet"))
+    got = {r.metric: (r.rows, r.correlation) for r in emoticon_weather_correlation(spark, str(folder)).collect()}
+    assert got["pressure"] == (3, None)
+    assert got["temperature"][0] == 3 and got["temperature"][1] == pytest.approx(-0.5)
