@@ -140,29 +140,29 @@ def emoticon_weather_correlation(spark: SparkSession, data_dir: str) -> DataFram
     """
     per_key = _labelled_per_key(spark, data_dir)
     joined = per_key.join(distinct_grid(weather_grid(spark, data_dir)), list(GRID_KEYS), "inner")
-    parts = []
+    sums = []
     for m in WEATHER_METRICS:
-        known = F.col(m).isNotNull()
-        n = F.when(known, F.col("labelled")).otherwise(F.lit(0))
-        sl = F.when(known, F.col("positive")).otherwise(F.lit(0))
-        v = F.col(m)
-        sums = joined.agg(
-            F.sum(n).alias("n"), F.sum(sl).alias("sl"),
-            F.sum(F.when(known, F.col("labelled") * v)).alias("sm"),
-            F.sum(F.when(known, F.col("labelled") * v * v)).alias("smm"),
-            F.sum(F.when(known, F.col("positive") * v)).alias("slm"),
-        )
-        cov = F.col("n") * F.col("slm") - F.col("sl") * F.col("sm")
-        var_l = F.col("n") * F.col("sl") - F.col("sl") * F.col("sl")
-        var_m = F.col("n") * F.col("smm") - F.col("sm") * F.col("sm")
+        known, v = F.col(m).isNotNull(), F.col(m)
+        sums += [
+            F.sum(F.when(known, F.col("labelled")).otherwise(F.lit(0))).alias(f"{m}_n"),
+            F.sum(F.when(known, F.col("positive")).otherwise(F.lit(0))).alias(f"{m}_sl"),
+            F.sum(F.when(known, F.col("labelled") * v)).alias(f"{m}_sm"),
+            F.sum(F.when(known, F.col("labelled") * v * v)).alias(f"{m}_smm"),
+            F.sum(F.when(known, F.col("positive") * v)).alias(f"{m}_slm"),
+        ]
+    # One pass computes every metric's sums; the row is then unpivoted.
+    totals = joined.agg(*sums)
+    per_metric = []
+    for m in WEATHER_METRICS:
+        n, sl, sm, smm, slm = (F.col(f"{m}_{x}") for x in ("n", "sl", "sm", "smm", "slm"))
+        cov = n * slm - sl * sm
+        var_l = n * sl - sl * sl
+        var_m = n * smm - sm * sm
         # A constant metric leaves only rounding noise in var_m: treat it as zero.
-        varies = var_m > F.lit(1e-12) * F.col("n") * F.col("smm")
+        varies = var_m > F.lit(1e-12) * n * smm
         r = F.when((var_l > 0) & varies, cov / F.sqrt(var_l.cast("double") * var_m))
-        parts.append(sums.select(F.lit(m).alias("metric"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows"), r.alias("correlation")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        per_metric.append(F.struct(F.lit(m).alias("metric"), F.coalesce(n, F.lit(0)).cast("bigint").alias("rows"), r.alias("correlation")))
+    return totals.select(F.explode(F.array(*per_metric)).alias("s")).select("s.*")
 
 
 def weather_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
