@@ -13,7 +13,6 @@ from moodgrid.functions.text import emoticon_label, keyword_tokens, matches_any_
 # Lookups joined by broadcast must stay below this many rows.
 LOOKUP_ROW_LIMIT = 100_000
 
-
 ORDER_COL = "_delivery_order"
 
 
@@ -66,13 +65,14 @@ def attach_iso3(df: DataFrame, codes: DataFrame, code_col: str = "iso2", out_col
     return joined.withColumn(out_col, F.coalesce(F.col("_iso3"), F.lit(""))).drop("_iso2", "_iso3")
 
 
-def is_travel_post(phrases: Sequence[str] = TRAVEL_PHRASES, languages: Sequence[str] = DEFAULT_LANGUAGES):
+def is_travel_post(phrases: Sequence[str] = TRAVEL_PHRASES, languages: Sequence[str] = DEFAULT_LANGUAGES) -> Column:
+    """In one of ``languages`` (exact tag, null fails) and matching a travel phrase."""
     return F.coalesce(F.col("lang").isin(*languages), F.lit(False)) & matches_any_phrase(keyword_tokens("text"), phrases)
 
 
 def label_country_posts(posts: DataFrame, codes: DataFrame) -> DataFrame:
     """Add country_code (alpha-3, '' when unknown), raw_text (retweet-stripped) and label; no filtering."""
-    out = attach_iso3(posts.withColumn("_iso2", F.col("place.country_code")), codes, "_iso2").drop("_iso2")
+    out = attach_iso3(posts.withColumn("place_code", F.col("place.country_code")), codes, "place_code").drop("place_code")
     out = out.withColumn("raw_text", strip_retweet("text"))
     return out.withColumn("label", emoticon_label("raw_text"))
 
