@@ -12,6 +12,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,7 +104,7 @@ def train_country_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emoticon_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved emoticon-trained text model, trained first when there is none yet."""
+    """The emoticon-trained text model saved in this run, trained first when there is none yet."""
     path = _model_path(spark, "emoticon", data_dir)
     try:
         return _load_model(path)
@@ -240,6 +241,7 @@ def train_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The weather model saved in this run, trained first when there is none yet."""
     path = _model_path(spark, "weather", data_dir)
     try:
         return _load_model(path)
@@ -286,8 +288,6 @@ def mlp_predict(spark: SparkSession, data_dir: str, layers: list[int] | None = N
         ]
     ).fit(grid)
     scaled = scaler.transform(grid)
-    from pyspark.ml.functions import vector_to_array
-
     arr = vector_to_array(F.col("_input"))
     out = apply_network(scaled, layers, weights, [arr.getItem(i) for i in range(layers[0])], "output")
     return out.select(*GRID_KEYS, "output")
