@@ -211,3 +211,19 @@ def test_ranking_areas(spark):
     assert roc == pytest.approx(1.0) and pr == pytest.approx(1.0)
     reversed_scores = spark.createDataFrame([(1.0, 0.1), (0.0, 0.9)], "label double, polarity double")
     assert ranking_areas(reversed_scores)[0] == pytest.approx(0.0)
+
+
+def test_hashed_term_frequencies_count_every_term(spark, sf0001):
+    """Each text's buckets hold its term counts at the buckets the hashing stage assigns."""
+    from pyspark.ml.feature import HashingTF
+
+    from moodgrid.plans.posts import hashed_term_frequencies
+
+    hasher = HashingTF(numFeatures=1 << 18)
+    rows = hashed_term_frequencies(spark, sf0001).collect()
+    assert rows
+    for r in rows:
+        assert r.features.size == 1 << 18
+        assert r.term_count == len(r.terms) == int(sum(r.features.values))
+        expected = Counter(hasher.indexOf(t) for t in r.terms)
+        assert dict(zip(r.features.indices.tolist(), r.features.values.tolist())) == {k: float(v) for k, v in expected.items()}
