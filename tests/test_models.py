@@ -227,3 +227,16 @@ def test_hashed_term_frequencies_count_every_term(spark, sf0001):
         assert r.term_count == len(r.terms) == int(sum(r.features.values))
         expected = Counter(hasher.indexOf(t) for t in r.terms)
         assert dict(zip(r.features.indices.tolist(), r.features.values.tolist())) == {k: float(v) for k, v in expected.items()}
+
+
+def test_mlp_fit_summary(spark, sf001):
+    """The fitted network has 271 weights for 3-10-10-10-1 and ends no worse than the mean predictor."""
+    from moodgrid.functions.lexicons import WEATHER_METRICS
+    from moodgrid.plans.models import mlp_fit, weather_training_table
+
+    got = mlp_fit(spark, sf001).first()
+    rows = weather_training_table(spark, sf001).dropna(subset=["polarity", *WEATHER_METRICS])
+    assert got.layers == [3, 10, 10, 10, 1] and len(got.weights) == weight_count(got.layers) == 271
+    assert got.train_rows == rows.count() and got.iterations >= 1
+    variance = rows.agg(F.var_pop("polarity")).first()[0]
+    assert got.training_loss <= 0.5 * variance + 1e-6
