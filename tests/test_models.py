@@ -240,3 +240,16 @@ def test_mlp_fit_summary(spark, sf001):
     assert got.train_rows == rows.count() and got.iterations >= 1
     variance = rows.agg(F.var_pop("polarity")).first()[0]
     assert got.training_loss <= 0.5 * variance + 1e-6
+
+
+def test_mlp_predict_on_grid(spark, sf0001):
+    from moodgrid.plans.models import mlp_predict
+    from moodgrid.sources.tables import weather_grid
+
+    keys = weather_grid(spark, sf0001).dropna().select("cycle_ms", "y", "x").distinct().count()
+    default = mlp_predict(spark, sf0001)
+    stats = default.agg(F.count(F.lit(1)), F.count_distinct("cycle_ms", "y", "x"), F.min("output"), F.max("output")).first()
+    assert stats[0] == stats[1] == keys
+    assert 0.0 < stats[2] <= stats[3] < 1.0
+    zero = mlp_predict(spark, sf0001, [3, 10, 10, 10, 1], [0.0] * 271)
+    assert zero.where(F.col("output") != 0.5).count() == 0
