@@ -253,3 +253,16 @@ def test_mlp_predict_on_grid(spark, sf0001):
     assert 0.0 < stats[2] <= stats[3] < 1.0
     zero = mlp_predict(spark, sf0001, [3, 10, 10, 10, 1], [0.0] * 271)
     assert zero.where(F.col("output") != 0.5).count() == 0
+
+
+def test_weather_polarity_map(spark, sf0001):
+    from moodgrid.plans.models import weather_polarity_map
+    from moodgrid.sources.tables import weather_grid
+
+    grid = weather_grid(spark, sf0001).dropDuplicates(["cycle_ms", "y", "x"])
+    incomplete = grid.where(F.col("humidity").isNull() | F.col("temperature").isNull() | F.col("pressure").isNull())
+    out = weather_polarity_map(spark, sf0001)
+    stats = out.agg(F.count(F.lit(1)), F.count("polarity"), F.min("polarity"), F.max("polarity")).first()
+    assert stats[0] == grid.count()
+    assert stats[0] - stats[1] == incomplete.count() > 0
+    assert 0.0 <= stats[2] <= stats[3] <= 1.0
