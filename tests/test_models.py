@@ -266,3 +266,18 @@ def test_weather_polarity_map(spark, sf0001):
     assert stats[0] == grid.count()
     assert stats[0] - stats[1] == incomplete.count() > 0
     assert 0.0 <= stats[2] <= stats[3] <= 1.0
+
+
+def test_score_posts_laws(spark, sf0001):
+    from moodgrid.functions.text import strip_retweet
+    from moodgrid.plans.models import score_posts
+    from moodgrid.sources.tables import posts
+
+    scored = score_posts(spark, sf0001)
+    stats = scored.agg(F.count(F.lit(1)), F.count_distinct("post_id"), F.min("polarity"), F.max("polarity")).first()
+    assert stats[0] == stats[1] == posts(spark, sf0001).select("post_id").distinct().count()
+    assert 0.0 <= stats[2] <= stats[3] <= 1.0
+    texts = posts(spark, sf0001).select("post_id", strip_retweet("text").alias("raw_text")).dropDuplicates(["post_id"])
+    per_text = scored.join(texts, "post_id").groupBy("raw_text").agg(F.count_distinct("polarity").alias("n"))
+    assert per_text.where(F.col("n") > 1).count() == 0
+    assert scored.where((F.col("polarity") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
