@@ -136,3 +136,14 @@ def test_json_landing_folder_streams_like_parquet(spark, sf0001, tmp_path):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     run_stream(keyword_lines(stream).writeStream.format("text").option("path", out), ck)
     assert _bag(r[0] for r in spark.read.text(out).collect()) == _bag(r[0] for r in keyword_lines(src).collect())
+
+
+def test_stream_scores_equal_batch_scores(spark, sf0001):
+    from moodgrid.plans.models import score_posts
+    from moodgrid.streaming.jobs import stream_score_posts
+
+    streamed = stream_score_posts(spark, sf0001)
+    batch = score_posts(spark, sf0001).withColumnRenamed("polarity", "batch_polarity").drop("prediction")
+    joined = streamed.join(batch, "post_id")
+    assert joined.count() == streamed.count() == posts(spark, sf0001).count()
+    assert joined.where(F.abs(F.col("polarity") - F.col("batch_polarity")) > 1e-12).count() == 0
