@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodgrid.llm.storage import written
 from moodgrid.sources.tables import read_table
 
 # (verdict, host with its subdomains, start of the path)
@@ -99,7 +100,8 @@ def merge_branches(tree: DataFrame) -> DataFrame:
 
 def judge_templates(tree: DataFrame, least_labelled: int = 5, least_purity: float = 0.8) -> DataFrame:
     """Per leaf of the tree, whether its template is rejected: (bad + 1) / (labelled + 2) reaches the purity."""
-    merged = merge_branches(generalise_values(tree))
+    # Written, since merging reads the generalised tree several times.
+    merged = written(merge_branches(written(generalise_values(tree), "url-tree")), "url-branches")
     template = ["host", "branch", "g1", "g2"]
     purity = (F.sum("bad") + 1) / (F.sum("labelled") + 2)
     rejected = merged.groupBy(*template).agg(((F.sum("labelled") >= least_labelled) & (purity >= least_purity)).alias("rejected"))
@@ -116,7 +118,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    tree = path_tree(urls.select("host", "path", (F.col("match.verdict") == "block").alias("bad")))
+    tree = written(path_tree(urls.select("host", "path", (F.col("match.verdict") == "block").alias("bad"))), "url-paths")
     verdicts = judge_templates(tree)
     parts = F.filter(F.split(F.col("path"), "/"), lambda s: s != "")
     leaves = urls.select("*", *[F.coalesce(segment_shape(F.get(parts, F.lit(i))), F.lit("")).alias(name) for i, name in enumerate(LEVELS)])
