@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable
@@ -12,6 +13,8 @@ import numpy as np
 # White space that meets white space or the end is split by context; such texts are encoded as a whole.
 CONTEXTUAL = re.compile(r"\s\s|\s\Z|\x01|<\|")
 CACHED_PARTS = 600_000
+# How byte-level vocabularies split a text before merging.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Parts(dict):
@@ -28,26 +31,44 @@ class Parts(dict):
         self.update(zip(new, self.encode([p[1:] if p[:1] == "\x01" else " " + p for p in new]), strict=True))
 
 
+def merge_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """A byte-level vocabulary's tokens as bytes; their ids are also the order in which pairs merge.
+
+    Such files write bytes that are not printable as the characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    return {bytes(byte_of[c] for c in token): rank for token, rank in vocabulary.items()}
+
+
 @lru_cache(maxsize=1)
 def byte_pair_encoder(tokenizer: str) -> Callable[[str], bytes]:
     """An encoder for a byte-level vocabulary file: text in, ids as little-endian 32-bit integers out.
 
     Such a vocabulary never joins a word with the next one's blank, so a word's
-    ids are the same wherever it stands and need to be found only once.
+    ids are the same wherever it stands and need to be found only once. Words are
+    merged by tiktoken, which is the faster library for single words.
     """
+    import tiktoken
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
     model = Tokenizer.from_file(tokenizer)
+    with open(tokenizer, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {t["content"] for t in content["added_tokens"]}
+    ranks = merge_ranks({t: i for t, i in content["model"]["vocab"].items() if t not in special})
+    words = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in model.encode_batch(texts, add_special_tokens=False)]
+    def encode(parts: list[str]) -> list[bytes]:
+        return [np.array(words.encode_ordinary(p), dtype="<u4").tobytes() for p in parts]
 
     known = Parts(encode)
 
     def ids(text: str) -> bytes:
         if CONTEXTUAL.search(text):
-            return encode([text])[0]
+            return np.array(model.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         parts = ("\x01" + text.replace("\n", " \x01\n")).split(" ")
         try:
             return b"".join(map(known.__getitem__, parts))
