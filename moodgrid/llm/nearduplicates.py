@@ -5,6 +5,8 @@ any fixed order of all shingles they share one among their first few. The first
 order puts frequent shingles last, so passages that many documents contain make
 no candidates; further orders, by other hashes, must agree before a pair's sets
 are compared. Equal sets are one class from the start, so copies make no pairs.
+Large groups of near copies are found first by comparing each set with one hub
+per leading shingle; pairs are then sought only between what is still apart.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ FREQUENT = 20
 MOST_FREQUENT = 400_000
 # Only shingles whose hash lies in this lowest share are counted: the others seldom come early in the order.
 COUNTED_SHARE = 0.35
+# Each set meets a hub under so many of its smallest shingles.
+HUB_SHINGLES = 4
 FURTHER_ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -80,7 +84,7 @@ def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
 
 
 def document_sets(docs: DataFrame, carry: Sequence[str], percent: int, size: int) -> DataFrame:
-    """Every row's set key, set size and prefixes: the first by frequency and hash, the others by other hashes."""
+    """Every row's set key, set size, prefix by frequency and hash, and its smallest shingles."""
     frequent, power = frequent_shingles(docs, size)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, power))
 
@@ -99,23 +103,29 @@ def document_sets(docs: DataFrame, carry: Sequence[str], percent: int, size: int
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
                     first = tokens[np.argsort(np.where(frequent[at] == tokens, power[at], 0), kind="stable")]
-                others = [signed(tokens[np.argpartition(mix(tokens ^ np.uint64(seed)), length - 1)[:length]]) for seed in FURTHER_ORDERS]
-                out.append((set_key(tokens), len(tokens), signed(first[:length]), others))
+                out.append((set_key(tokens), len(tokens), signed(first[:length]), signed(tokens[:HUB_SHINGLES])))
             return out
 
         return prefixes
 
-    outputs = "set_key string, n_shingles bigint, prefix array<bigint>, others array<array<bigint>>"
+    outputs = "set_key string, n_shingles bigint, prefix array<bigint>, smallest array<bigint>"
     return map_texts(docs, carry, "text", outputs, make)
 
 
+def hub_pairs(classes: DataFrame) -> DataFrame:
+    """Each class with the smallest class that has the same leading shingle: a few pairs per class at most."""
+    leading = classes.select("set_key", F.explode("smallest").alias("token"))
+    hubs = leading.groupBy("token").agg(F.min("set_key").alias("a"), F.count("*").alias("n")).where("n > 1")
+    return leading.join(hubs, "token").where(F.col("a") < F.col("set_key")).select("a", F.col("set_key").alias("b")).distinct()
+
+
 def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes (a < b) whose sizes allow the similarity and that share a token of the first prefix.
+    """Pairs of classes (a < b) in different groups (column ``found``) that share a token of the first prefix.
 
     The first token that a similar pair shares stands early in both sets, for all
     tokens before it are missing in the other set; later places are left out.
     """
-    postings = classes.select("set_key", "n_shingles", F.posexplode("prefix").alias("place", "token"))
+    postings = classes.select("set_key", "found", "n_shingles", F.posexplode("prefix").alias("place", "token"))
     left, right = postings.alias("x"), postings.alias("y")
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
     # |x and y| >= percent / (100 + percent) * (n + m), and at most what follows the shared place.
@@ -123,16 +133,20 @@ def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
     fits = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (
         (100 + percent) * F.least(n - F.col("x.place"), m - F.col("y.place")) >= needed
     )
-    met = left.join(right, (F.col("x.token") == F.col("y.token")) & (F.col("x.set_key") < F.col("y.set_key")) & fits)
+    met = left.join(right, (F.col("x.token") == F.col("y.token")) & (F.col("x.set_key") < F.col("y.set_key")) & (F.col("x.found") != F.col("y.found")) & fits)
     return met.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct()
 
 
-def agree_in_other_orders(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that also share a prefix token under each further order."""
-    info = classes.select("set_key", "others")
-    both = pairs.join(info.toDF("a", "others_a"), "a").join(info.toDF("b", "others_b"), "b")
-    agree = [F.arrays_overlap(F.col("others_a")[k], F.col("others_b")[k]) for k in range(len(FURTHER_ORDERS))]
-    return both.where(agree[0] & agree[1]).select("a", "b")
+def agree_in_other_orders(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets also share a prefix token under each further order."""
+    for seed in FURTHER_ORDERS:
+        prefixes = []
+        for tokens in (x, y):
+            order, length = mix(tokens ^ np.uint64(seed)), prefix_length(len(tokens), percent)
+            prefixes.append(np.partition(order, length - 1)[:length])
+        if not len(np.intersect1d(*prefixes, assume_unique=True)):
+            return False
+    return True
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -146,44 +160,51 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             keep = []
             for x, y in zip(batch["set_a"], batch["set_b"], strict=True):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+                near = 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)) and agree_in_other_orders(x, y, percent)
+                common = len(np.intersect1d(x, y, assume_unique=True)) if near else 0
+                keep.append(near and 100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return both.select("a", "b", "set_a", "set_b").mapInArrow(check, "a string, b string")
 
 
+def sets_of(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """The shingle sets of all classes in ``pairs``, made again from one text each."""
+    met = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(classes.select("set_key", "_id"), "set_key")
+    wanted = texts.select("text", F.xxhash64("text").alias("_id")).join(met.select("_id").distinct(), "_id", "left_semi").dropDuplicates(["_id"])
+
+    def make():
+        return lambda texts: [(set_key(s := shingle_set(t, size)), s.tobytes()) for t in texts]
+
+    return map_texts(wanted, [], "text", "set_key string, tokens binary", make).dropDuplicates(["set_key"])
+
+
 def group_documents(docs: DataFrame, carry: Sequence[str] = ("doc_id",), percent: int = LEAST_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
     """Group rows (with a ``text``) by Jaccard similarity of their shingles, at least ``percent``.
 
     Returns one row per input row: the carried columns, ``n_shingles``,
-    ``set_key`` (equal for equal sets, null without words), ``group_key`` (equal
-    for all rows linked directly or through others) and ``n_links`` (other sets
-    similar to this one). Rows without words are linked with nothing.
+    ``set_key`` (equal for equal sets, null without words) and ``group_key`` (equal
+    for all rows linked directly or through others). Rows without words are linked
+    with nothing. Null texts have no words.
     """
     texts = docs.select(*carry, F.col("text").cast("string").alias("text"))
-    rows = written(texts.withColumn("_id", F.xxhash64("text")).transform(lambda d: document_sets(d, [*carry, "_id"], percent, size)), "sets")
+    rows = written(document_sets(texts.withColumn("_id", F.xxhash64("text")), [*carry, "_id"], percent, size), "sets")
     classes = rows.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"), F.first("others").alias("others"), F.min("_id").alias("_id")
+        F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"), F.first("smallest").alias("smallest"), F.min("_id").alias("_id")
     )
     classes = written(classes, "classes")
-    pairs = written(agree_in_other_orders(candidate_pairs(classes, percent), classes), "pairs")
-
-    # Only texts that have a candidate are shingled again for the exact comparison.
-    met = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(classes.select("set_key", "_id"), "set_key")
-    wanted = texts.select("text", F.xxhash64("text").alias("_id")).join(met.select("_id").distinct(), "_id", "left_semi")
 
-    def make():
-        return lambda texts: [(set_key(s := shingle_set(t, size)), s.tobytes()) for t in texts]
+    def compare(pairs: DataFrame) -> DataFrame:
+        pairs = written(pairs, "pairs")
+        return written(verified_links(pairs, written(sets_of(pairs, classes, texts, size), "compared"), percent), "links")
 
-    sets = map_texts(wanted, [], "text", "set_key string, tokens binary", make)
-    sets = written(sets.groupBy("set_key").agg(F.first("tokens").alias("tokens")), "candidates")
-    links = written(verified_links(pairs, sets, percent), "links")
-    groups = connected_components(links)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count("*").alias("n_links"))
-    known = groups.toDF("set_key", "group_key").join(degrees, "set_key")
-    named = rows.select(*carry, "n_shingles", "set_key").join(known, "set_key", "left")
-    return named.select(*carry, "n_shingles", "set_key", F.coalesce("group_key", "set_key").alias("group_key"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    near_hubs = compare(hub_pairs(classes))
+    found = connected_components(near_hubs).toDF("set_key", "found")
+    apart = classes.join(found, "set_key", "left").withColumn("found", F.coalesce("found", "set_key"))
+    links = near_hubs.unionByName(compare(candidate_pairs(apart, percent)))
+    groups = connected_components(links).toDF("set_key", "group_key")
+    named = rows.select(*carry, "n_shingles", "set_key").join(groups, "set_key", "left")
+    return named.select(*carry, "n_shingles", "set_key", F.coalesce("group_key", "set_key").alias("group_key"))
 
 
 def smallest_in_group(groups: DataFrame, id_column: str) -> DataFrame:
@@ -196,7 +217,7 @@ def smallest_in_group(groups: DataFrame, id_column: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, named by its smallest id."""
     groups = written(group_documents(documents(spark, data_dir)), "groups")
-    return smallest_in_group(groups, "doc_id").select("doc_id", "n_shingles", "component_id", "n_links")
+    return smallest_in_group(groups, "doc_id").select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, percent: int = LEAST_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
