@@ -13,6 +13,7 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,12 +56,28 @@ def _model_path(spark: SparkSession, name: str, data_dir: str) -> str:
 # ---------------------------------------------------------------- text models
 
 
-# Models this process saved or loaded, by path. Model paths belong to one run,
-# so an entry can only go stale when the same run retrains, which replaces it.
+# Models this process saved or loaded, by path. Only the run that owns a path
+# replaces the model there, and then this entry too.
 _LOADED_MODELS: dict[str, PipelineModel] = {}
 
 
-def _load_model(path: str) -> PipelineModel:
+def _record_save(spark: SparkSession, name: str, data_dir: str, path: str, model: PipelineModel) -> None:
+    """Note a complete save where later applications look for it."""
+    _LOADED_MODELS[path] = model
+    log_path = work_path(spark, "model_saves", name, data_dir, per_run=False)
+    spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at")).write.mode("append").parquet(log_path)
+
+
+def _saved_model(spark: SparkSession, name: str, data_dir: str) -> PipelineModel | None:
+    """The newest model any application saved for this input, or None if there is none; other errors are raised."""
+    log_path = work_path(spark, "model_saves", name, data_dir, per_run=False)
+    try:
+        newest = spark.read.parquet(log_path).orderBy(F.desc("saved_at")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    path = newest["path"]
     if path not in _LOADED_MODELS:
         _LOADED_MODELS[path] = PipelineModel.load(path)
     return _LOADED_MODELS[path]
@@ -70,7 +87,7 @@ def _train_text_model(spark: SparkSession, name: str, data_dir: str, train: Data
     """Fit on ``train``, save (replacing the old model), evaluate on ``test``; one row of metrics."""
     path = _model_path(spark, name, data_dir)
     model = save_model(fit_sentiment_model(train), path, reload=False)
-    _LOADED_MODELS[path] = model
+    _record_save(spark, name, data_dir, path, model)
     train_rows = train.count()
     m = binary_metrics(score(model, test)).first()
     log.info("%s model: train %s, test %s, accuracy %s, roc %s, pr %s", name, train_rows, m["rows"], m["accuracy"], m["roc_area"], m["pr_area"])
@@ -104,13 +121,12 @@ def train_country_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emoticon_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The emoticon-trained text model saved in this run, trained first when there is none yet."""
-    path = _model_path(spark, "emoticon", data_dir)
-    try:
-        return _load_model(path)
-    except Exception:
+    """The emoticon-trained text model saved last, trained first when there is none yet."""
+    model = _saved_model(spark, "emoticon", data_dir)
+    if model is None:
         train_emoticon_model(spark, data_dir)
-        return _load_model(path)
+        model = _saved_model(spark, "emoticon", data_dir)
+    return model
 
 
 def split_train_test(spark: SparkSession, data_dir: str, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -232,7 +248,7 @@ def train_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = weather_pipeline().fit(train)
     path = _model_path(spark, "weather", data_dir)
     model.write().overwrite().save(path)
-    _LOADED_MODELS[path] = model
+    _record_save(spark, "weather", data_dir, path, model)
     train_rows = train.count()
     r = rmse(model.transform(test), "polarity", "output").first()
     log.info("weather model: train %s, test %s, rmse %s", train_rows, r["rows"], r["rmse"])
@@ -241,13 +257,12 @@ def train_weather_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The weather model saved in this run, trained first when there is none yet."""
-    path = _model_path(spark, "weather", data_dir)
-    try:
-        return _load_model(path)
-    except Exception:
+    """The weather model saved last, trained first when there is none yet."""
+    model = _saved_model(spark, "weather", data_dir)
+    if model is None:
         train_weather_model(spark, data_dir)
-        return _load_model(path)
+        model = _saved_model(spark, "weather", data_dir)
+    return model
 
 
 def weather_polarity_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,12 +143,14 @@ def emoticon_weather_correlation(spark: SparkSession, data_dir: str) -> DataFram
     sums = []
     for m in WEATHER_METRICS:
         known, v = F.col(m).isNotNull(), F.col(m)
+        # Doubles, for the products of counts below would overflow an integer with billions of posts.
+        labelled, positive = F.col("labelled").cast("double"), F.col("positive").cast("double")
         sums += [
-            F.sum(F.when(known, F.col("labelled")).otherwise(F.lit(0))).alias(f"{m}_n"),
-            F.sum(F.when(known, F.col("positive")).otherwise(F.lit(0))).alias(f"{m}_sl"),
-            F.sum(F.when(known, F.col("labelled") * v)).alias(f"{m}_sm"),
-            F.sum(F.when(known, F.col("labelled") * v * v)).alias(f"{m}_smm"),
-            F.sum(F.when(known, F.col("positive") * v)).alias(f"{m}_slm"),
+            F.sum(F.when(known, labelled).otherwise(F.lit(0.0))).alias(f"{m}_n"),
+            F.sum(F.when(known, positive).otherwise(F.lit(0.0))).alias(f"{m}_sl"),
+            F.sum(F.when(known, labelled * v)).alias(f"{m}_sm"),
+            F.sum(F.when(known, labelled * v * v)).alias(f"{m}_smm"),
+            F.sum(F.when(known, positive * v)).alias(f"{m}_slm"),
         ]
     # One pass computes every metric's sums; the row is then unpivoted.
     totals = joined.agg(*sums)

@@ -45,8 +45,9 @@ def read_post_stream(
 
 
 def landed_posts_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed post table of ``data_dir`` read as a stream."""
-    return read_post_stream(spark, data_dir, "post_stream.parquet", max_files_per_trigger)
+    """The landed post table of ``data_dir`` read as a stream, be it one file or a folder of part files."""
+    # A stream accepts a single file only through a pattern, and a pattern matches a folder just as well.
+    return read_post_stream(spark, f"{data_dir.rstrip('/')}/post_stream.parque[t]", "*.parquet", max_files_per_trigger)
 
 
 def post_filter(
@@ -109,7 +110,7 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, timeout_s: float | Non
 # Version of the streaming queries' logic. A checkpoint only fits the query
 # that wrote it (stateful operators keep their state schema in it), so a change
 # to a query's logic bumps this and the query starts a new checkpoint.
-STREAM_LOGIC_VERSION = "v1"
+STREAM_LOGIC_VERSION = "v2"
 
 
 def stream_paths(root: str) -> tuple[str, str]:
