@@ -176,7 +176,7 @@ def sets_of(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int) -
     def make():
         return lambda texts: [(set_key(s := shingle_set(t, size)), s.tobytes()) for t in texts]
 
-    return map_texts(wanted, [], "text", "set_key string, tokens binary", make).dropDuplicates(["set_key"])
+    return map_texts(wanted, [], "text", "set_key string, tokens binary", make)
 
 
 def group_documents(docs: DataFrame, carry: Sequence[str] = ("doc_id",), percent: int = LEAST_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
