@@ -31,6 +31,7 @@ MOST_FREQUENT = 400_000
 COUNTED_SHARE = 0.35
 # Each set meets a hub under so many of its smallest shingles.
 HUB_SHINGLES = 4
+FILTER_BITS = 1 << 24
 FURTHER_ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -168,10 +169,24 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     return both.select("a", "b", "set_a", "set_b").mapInArrow(check, "a string, b string")
 
 
+def maybe_wanted(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Leave out most rows whose ``_id`` is not in ``ids`` before they are shuffled.
+
+    A bitmap of FILTER_BITS bits says which hashes occur; it is broadcast as a
+    table of at most FILTER_BITS / 64 rows, however many ids there are.
+    """
+    slot = F.pmod("_id", F.lit(FILTER_BITS))
+    word, bit = F.floor(slot / 64).alias("_word"), F.pmod(slot, F.lit(64)).cast("int")
+    bitmap = ids.select(word, bit.alias("_bit")).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    marked = rows.select("*", word, bit.alias("_bit")).join(F.broadcast(bitmap), "_word")
+    return marked.where(F.expr("shiftright(_bits, _bit) & 1L") == 1).drop("_word", "_bit", "_bits")
+
+
 def sets_of(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """The shingle sets of all classes in ``pairs``, made again from one text each."""
     met = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(classes.select("set_key", "_id"), "set_key")
-    wanted = texts.select("text", F.xxhash64("text").alias("_id")).join(met.select("_id").distinct(), "_id", "left_semi").dropDuplicates(["_id"])
+    ids = written(met.select("_id").distinct(), "wanted")
+    wanted = maybe_wanted(texts.select("text", F.xxhash64("text").alias("_id")), ids).join(ids, "_id", "left_semi").dropDuplicates(["_id"])
 
     def make():
         return lambda texts: [(set_key(s := shingle_set(t, size)), s.tobytes()) for t in texts]
