@@ -186,7 +186,8 @@ def sets_of(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int) -
     """The shingle sets of all classes in ``pairs``, made again from one text each."""
     met = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(classes.select("set_key", "_id"), "set_key")
     ids = written(met.select("_id").distinct(), "wanted")
-    wanted = maybe_wanted(texts.select("text", F.xxhash64("text").alias("_id")), ids).join(ids, "_id", "left_semi").dropDuplicates(["_id"])
+    # An inner join with distinct ids: a semi join would be moved before the filter.
+    wanted = maybe_wanted(texts.select("text", F.xxhash64("text").alias("_id")), ids).join(ids, "_id").dropDuplicates(["_id"])
 
     def make():
         return lambda texts: [(set_key(s := shingle_set(t, size)), s.tobytes()) for t in texts]
