@@ -4,7 +4,8 @@ Documents are sets of word shingles. If two sets are similar enough, then under
 any fixed order of all shingles they share one among their first few. The first
 order puts frequent shingles last, so passages that many documents contain make
 no candidates; further orders, by other hashes, must agree before a pair's sets
-are compared. Equal sets are one class from the start, so copies make no pairs.
+are compared. A short sketch of each set rules out most pairs before any sets are
+joined. Equal sets are one class from the start, so copies make no pairs.
 Large groups of near copies are found first by comparing each set with one hub
 per leading shingle; pairs are then sought only between what is still apart.
 """
@@ -32,6 +33,7 @@ COUNTED_SHARE = 0.35
 # Each set meets a hub under so many of its smallest shingles.
 HUB_SHINGLES = 4
 FILTER_BITS = 1 << 24
+SKETCH_BITS = 1024
 FURTHER_ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -66,6 +68,15 @@ def set_key(tokens: np.ndarray) -> str:
     return xxhash.xxh3_128_hexdigest(tokens.tobytes())
 
 
+def parity_sketch(tokens: np.ndarray) -> list[int]:
+    """SKETCH_BITS bits as 64-bit integers, each telling whether an odd number of tokens falls on it.
+
+    The sketches of two sets differ in at most as many bits as the sets do in tokens.
+    """
+    falls = np.bincount((tokens % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((falls & 1).astype(bool)).view(np.int64).tolist()
+
+
 def signed(tokens: np.ndarray) -> list[int]:
     return tokens.view(np.int64).tolist()
 
@@ -85,7 +96,7 @@ def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
 
 
 def document_sets(docs: DataFrame, carry: Sequence[str], percent: int, size: int) -> DataFrame:
-    """Every row's set key, set size, prefix by frequency and hash, and its smallest shingles."""
+    """Every row's set key, set size, prefix by frequency and hash, smallest shingles and sketch."""
     frequent, power = frequent_shingles(docs, size)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, power))
 
@@ -98,26 +109,26 @@ def document_sets(docs: DataFrame, carry: Sequence[str], percent: int, size: int
                 tokens = shingle_set(value, size)
                 length = prefix_length(len(tokens), percent)
                 if not length:
-                    out.append((None, 0, [], []))
+                    out.append((None, 0, [], [], []))
                     continue
                 first = tokens
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
                     first = tokens[np.argsort(np.where(frequent[at] == tokens, power[at], 0), kind="stable")]
-                out.append((set_key(tokens), len(tokens), signed(first[:length]), signed(tokens[:HUB_SHINGLES])))
+                out.append((set_key(tokens), len(tokens), signed(first[:length]), signed(tokens[:HUB_SHINGLES]), parity_sketch(tokens)))
             return out
 
         return prefixes
 
-    outputs = "set_key string, n_shingles bigint, prefix array<bigint>, smallest array<bigint>"
+    outputs = "set_key string, n_shingles bigint, prefix array<bigint>, smallest array<bigint>, sketch array<bigint>"
     return map_texts(docs, carry, "text", outputs, make)
 
 
 def hub_pairs(classes: DataFrame) -> DataFrame:
     """Each class with the smallest class that has the same leading shingle: a few pairs per class at most."""
-    leading = classes.select("set_key", F.explode("smallest").alias("token"))
-    hubs = leading.groupBy("token").agg(F.min("set_key").alias("a"), F.count("*").alias("n")).where("n > 1")
-    return leading.join(hubs, "token").where(F.col("a") < F.col("set_key")).select("a", F.col("set_key").alias("b")).distinct()
+    leading = classes.select("class", F.explode("smallest").alias("token"))
+    hubs = leading.groupBy("token").agg(F.min("class").alias("a"), F.count("*").alias("n")).where("n > 1")
+    return leading.join(hubs, "token").where(F.col("a") < F.col("class")).select("a", F.col("class").alias("b")).distinct()
 
 
 def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
@@ -126,7 +137,7 @@ def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
     The first token that a similar pair shares stands early in both sets, for all
     tokens before it are missing in the other set; later places are left out.
     """
-    postings = classes.select("set_key", "found", "n_shingles", F.posexplode("prefix").alias("place", "token"))
+    postings = classes.select("class", "found", "n_shingles", F.posexplode("prefix").alias("place", "token"))
     left, right = postings.alias("x"), postings.alias("y")
     n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
     # |x and y| >= percent / (100 + percent) * (n + m), and at most what follows the shared place.
@@ -134,8 +145,16 @@ def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
     fits = (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (
         (100 + percent) * F.least(n - F.col("x.place"), m - F.col("y.place")) >= needed
     )
-    met = left.join(right, (F.col("x.token") == F.col("y.token")) & (F.col("x.set_key") < F.col("y.set_key")) & (F.col("x.found") != F.col("y.found")) & fits)
-    return met.select(F.col("x.set_key").alias("a"), F.col("y.set_key").alias("b")).distinct()
+    met = left.join(right, (F.col("x.token") == F.col("y.token")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.found") != F.col("y.found")) & fits)
+    return met.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+
+
+def alike_in_sketch(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs whose sketches differ in more bits than similar sets can differ in tokens."""
+    sketches = classes.select("class", "n_shingles", "sketch")
+    both = pairs.join(sketches.toDF("a", "n", "x"), "a").join(sketches.toDF("b", "m", "y"), "b")
+    differing = sum((F.bit_count(F.col("x")[k].bitwiseXOR(F.col("y")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    return both.where((100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("m"))).select("a", "b")
 
 
 def agree_in_other_orders(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -151,7 +170,7 @@ def agree_in_other_orders(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sets (set_key, tokens as sorted little-endian integers) reach the similarity."""
+    """Pairs whose sets (class, tokens as sorted little-endian integers) reach the similarity."""
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
 
     def check(batches):
@@ -166,7 +185,7 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 keep.append(near and 100 * common >= percent * (len(x) + len(y) - common))
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return both.select("a", "b", "set_a", "set_b").mapInArrow(check, "a string, b string")
+    return both.select("a", "b", "set_a", "set_b").mapInArrow(check, "a bigint, b bigint")
 
 
 def maybe_wanted(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -184,15 +203,17 @@ def maybe_wanted(rows: DataFrame, ids: DataFrame) -> DataFrame:
 
 def sets_of(pairs: DataFrame, classes: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """The shingle sets of all classes in ``pairs``, made again from one text each."""
-    met = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(classes.select("set_key", "_id"), "set_key")
-    ids = written(met.select("_id").distinct(), "wanted")
-    # An inner join with distinct ids: a semi join would be moved before the filter.
-    wanted = maybe_wanted(texts.select("text", F.xxhash64("text").alias("_id")), ids).join(ids, "_id").dropDuplicates(["_id"])
+    met = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes.select("class", "set_key", "_id"), "class")
+    ids = written(met, "wanted")
+    # Copies of a text are put together within each task first. An inner join: a semi join would be moved before the filter.
+    once = maybe_wanted(texts.select("text", F.xxhash64("text").alias("_id")), ids).dropDuplicates(["_id"])
+    wanted = once.join(ids, "_id")
 
     def make():
         return lambda texts: [(set_key(s := shingle_set(t, size)), s.tobytes()) for t in texts]
 
-    return map_texts(wanted, [], "text", "set_key string, tokens binary", make)
+    made = map_texts(wanted, ["class", "set_key"], "text", "made_key string, tokens binary", make)
+    return made.where(F.col("made_key") == F.col("set_key")).select("class", "tokens")
 
 
 def group_documents(docs: DataFrame, carry: Sequence[str] = ("doc_id",), percent: int = LEAST_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
@@ -206,21 +227,22 @@ def group_documents(docs: DataFrame, carry: Sequence[str] = ("doc_id",), percent
     texts = docs.select(*carry, F.col("text").cast("string").alias("text"))
     rows = written(document_sets(texts.withColumn("_id", F.xxhash64("text")), [*carry, "_id"], percent, size), "sets")
     classes = rows.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"), F.first("smallest").alias("smallest"), F.min("_id").alias("_id")
+        F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"), F.first("smallest").alias("smallest"), F.first("sketch").alias("sketch"), F.min("_id").alias("_id")
     )
-    classes = written(classes, "classes")
+    # The numbers are fixed by writing them.
+    classes = written(classes.withColumn("class", F.monotonically_increasing_id()), "classes")
 
     def compare(pairs: DataFrame) -> DataFrame:
-        pairs = written(pairs, "pairs")
+        pairs = written(alike_in_sketch(pairs, classes, percent), "pairs")
         return written(verified_links(pairs, written(sets_of(pairs, classes, texts, size), "compared"), percent), "links")
 
     near_hubs = compare(hub_pairs(classes))
-    found = connected_components(near_hubs).toDF("set_key", "found")
-    apart = classes.join(found, "set_key", "left").withColumn("found", F.coalesce("found", "set_key"))
+    found = connected_components(near_hubs).toDF("class", "found")
+    apart = classes.join(found, "class", "left").withColumn("found", F.coalesce("found", "class"))
     links = near_hubs.unionByName(compare(candidate_pairs(apart, percent)))
-    groups = connected_components(links).toDF("set_key", "group_key")
-    named = rows.select(*carry, "n_shingles", "set_key").join(groups, "set_key", "left")
-    return named.select(*carry, "n_shingles", "set_key", F.coalesce("group_key", "set_key").alias("group_key"))
+    groups = connected_components(links).toDF("class", "group_key")
+    named = classes.select("set_key", "class").join(groups, "class", "left").select("set_key", F.coalesce("group_key", "class").alias("group_key"))
+    return rows.select(*carry, "n_shingles", "set_key").join(named, "set_key", "left").select(*carry, "n_shingles", "set_key", "group_key")
 
 
 def smallest_in_group(groups: DataFrame, id_column: str) -> DataFrame:
