@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 from moodgrid.session import work_root
 
+# Whether Spark deletes a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_path(df_or_session, name: str) -> str:
     """A new folder name under the shared work folder; each call gives another."""
@@ -16,7 +19,15 @@ def shared_path(df_or_session, name: str) -> str:
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """The same rows read back from a Parquet table, so that later steps neither recompute nor change them."""
-    path = shared_path(df, name)
-    df.write.parquet(path)
+    """The same rows read back from a Parquet table, so that later steps neither recompute nor change them.
+
+    Nothing reads the write's shuffle files again, so executors may free their disks at once.
+    """
+    path, conf = shared_path(df, name), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP_CONF, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
