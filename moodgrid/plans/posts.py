@@ -1,11 +1,10 @@
 """Reports over landed posts: country sentiment, keywords, markers, locations and arrival.
 
-Deliveries of the same post are equal in every column but ``received_at``, so
-filters on those columns run before any de-duplication, and de-duplication
-happens on the narrowest projection a report needs. A promotional account can
-hold a tenth of all rows with few distinct texts; every grouping here is a
-hash aggregate with partial aggregation before the shuffle, so such hot keys
-are collapsed map-side.
+Deliveries of one post id may differ, so each report takes the earliest delivery
+first and filters afterwards. What a report needs of a delivery is computed
+before that, so the shuffle carries narrow rows. A promotional account can hold a
+tenth of all rows with few distinct texts; groupings aggregate partially before
+the shuffle, so such hot keys are collapsed map-side.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from moodgrid.functions.lexicons import DEFAULT_LANGUAGES, EUROPE_BOX, TRAVEL_PHRASES, Box
 from moodgrid.functions.text import strip_retweet
-from moodgrid.operators.posts import labelled_country_posts
+from moodgrid.operators.posts import is_travel_post, label_country_posts
 from moodgrid.session import work_path
 from moodgrid.sources.tables import country_codes
 from moodgrid.streaming.feeds import landed_posts_stream, post_filter, run_stream, sample_filter, stream_paths, union_feeds
@@ -110,9 +110,15 @@ def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
 
 
 def country_sentiment_counts(posts: DataFrame, codes: DataFrame) -> DataFrame:
-    """Batch or stream: labelled and positive English travel posts per country, each post once."""
-    labelled = labelled_country_posts(posts, codes).select("post_id", "country_code", "label")
-    return labelled.dropDuplicates(["post_id"]).groupBy("country_code").agg(
+    """Batch or stream: labelled and positive English travel posts per country, each post once.
+
+    The first delivery of an id decides, so repeats are removed before the
+    filters apply; only the label and the country of a delivery are shuffled.
+    """
+    counted = F.col("place").isNotNull() & is_travel_post()
+    labelled = label_country_posts(posts.withColumn("counted", counted), codes)
+    once = labelled.select("post_id", "country_code", F.when(F.col("counted"), F.col("label")).alias("label")).dropDuplicates(["post_id"])
+    return once.where(F.col("label").isNotNull()).groupBy("country_code").agg(
         F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("label") == 1.0).alias("positive")
     )
 
