@@ -75,13 +75,3 @@ def label_country_posts(posts: DataFrame, codes: DataFrame) -> DataFrame:
     out = attach_iso3(posts.withColumn("place_code", F.col("place.country_code")), codes, "place_code").drop("place_code")
     out = out.withColumn("raw_text", strip_retweet("text"))
     return out.withColumn("label", emoticon_label("raw_text"))
-
-
-def labelled_country_posts(posts: DataFrame, codes: DataFrame, phrases: Sequence[str] = TRAVEL_PHRASES) -> DataFrame:
-    """English travel posts with a place, their alpha-3 country, stripped text and emoticon label.
-
-    Posts with both or neither kind of marker are dropped. Rows are taken as
-    given; callers that count each post once pick its first delivery first.
-    """
-    kept = posts.where(F.col("place").isNotNull()).where(is_travel_post(phrases))
-    return label_country_posts(kept, codes).where(F.col("label").isNotNull())
