@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgrid.llm.common import documents, map_texts
+from moodgrid.llm.common import CHUNK_ROWS, documents, map_texts
 from moodgrid.llm.components import connected_components
 from moodgrid.llm.storage import written
 
@@ -28,8 +28,6 @@ LEAST_PERCENT = 85
 # A shingle in so many documents is frequent; at most MOST_FREQUENT of them are sent to the tasks.
 FREQUENT = 20
 MOST_FREQUENT = 400_000
-# Only shingles whose hash lies in this lowest share are counted: the others seldom come early in the order.
-COUNTED_SHARE = 0.35
 # Each set meets a hub under so many of its smallest shingles.
 HUB_SHINGLES = 4
 FILTER_BITS = 1 << 24
@@ -81,22 +79,31 @@ def signed(tokens: np.ndarray) -> list[int]:
     return tokens.view(np.int64).tolist()
 
 
-def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles most documents share, sorted, and how frequent each is as a power of two."""
-    limit = np.uint64(int(COUNTED_SHARE * 2**64))
+def each_shingle(docs: DataFrame, size: int) -> DataFrame:
+    """One row (token) for every shingle of every text's set."""
 
-    def make():
-        return lambda texts: [(signed((s := shingle_set(t, size))[: np.searchsorted(s, limit)]),) for t in texts]
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            for start in range(0, batch.num_rows, CHUNK_ROWS):
+                sets = [shingle_set(text, size) for text in batch.column(0).slice(start, CHUNK_ROWS).to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["token"])
 
-    counts = map_texts(docs, [], "text", "tokens array<bigint>", make).select(F.explode("tokens").alias("token")).groupBy("token").count()
-    rows = counts.where(F.col("count") >= FREQUENT).orderBy(F.desc("count"), "token").limit(MOST_FREQUENT).toPandas()
+    return docs.select(F.col("text").cast("string")).mapInArrow(run, "token bigint")
+
+
+def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles most documents share, sorted, and how frequent each is as a power of two."""
+    counts = written(each_shingle(docs, size).groupBy("token").count().where(F.col("count") >= FREQUENT), "frequent")
+    rows = counts.orderBy(F.desc("count"), "token").limit(MOST_FREQUENT).toPandas()
     tokens = rows["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
     return tokens[order], np.log2(rows["count"].to_numpy(np.float64)[order]).astype(np.int64)
 
 
 def document_sets(docs: DataFrame, carry: Sequence[str], percent: int, size: int) -> DataFrame:
-    """Every row's set key, set size, prefix by frequency and hash, smallest shingles and sketch."""
+    """Every row's set key, set size, number of rare shingles, prefix by frequency and hash, smallest shingles and sketch."""
     frequent, power = frequent_shingles(docs, size)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, power))
 
@@ -109,26 +116,32 @@ def document_sets(docs: DataFrame, carry: Sequence[str], percent: int, size: int
                 tokens = shingle_set(value, size)
                 length = prefix_length(len(tokens), percent)
                 if not length:
-                    out.append((None, 0, [], [], []))
+                    out.append((None, 0, 0, [], [], []))
                     continue
-                first = tokens
+                first, rare = tokens, len(tokens)
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)
-                    first = tokens[np.argsort(np.where(frequent[at] == tokens, power[at], 0), kind="stable")]
-                out.append((set_key(tokens), len(tokens), signed(first[:length]), signed(tokens[:HUB_SHINGLES]), parity_sketch(tokens)))
+                    level = np.where(frequent[at] == tokens, power[at], 0)
+                    first, rare = tokens[np.argsort(level, kind="stable")], int(np.count_nonzero(level == 0))
+                out.append((set_key(tokens), len(tokens), rare, signed(first[:length]), signed(tokens[:HUB_SHINGLES]), parity_sketch(tokens)))
             return out
 
         return prefixes
 
-    outputs = "set_key string, n_shingles bigint, prefix array<bigint>, smallest array<bigint>, sketch array<bigint>"
+    outputs = "set_key string, n_shingles bigint, n_rare bigint, prefix array<bigint>, smallest array<bigint>, sketch array<bigint>"
     return map_texts(docs, carry, "text", outputs, make)
 
 
 def hub_pairs(classes: DataFrame) -> DataFrame:
-    """Each class with the smallest class that has the same leading shingle: a few pairs per class at most."""
-    leading = classes.select("class", F.explode("smallest").alias("token"))
-    hubs = leading.groupBy("token").agg(F.min("class").alias("a"), F.count("*").alias("n")).where("n > 1")
-    return leading.join(hubs, "token").where(F.col("a") < F.col("class")).select("a", F.col("class").alias("b")).distinct()
+    """Each class with one hub per leading shingle: a few pairs per class at most.
+
+    The hub is the class with the fewest rare shingles. Among edited copies of a
+    text that is the least edited one, which most of the others resemble.
+    """
+    leading = classes.select("class", "n_rare", F.explode("smallest").alias("token"))
+    hubs = leading.groupBy("token").agg(F.min(F.struct("n_rare", "class")).alias("hub"), F.count("*").alias("n")).where("n > 1")
+    met = leading.join(hubs.select("token", F.col("hub.class").alias("hub")), "token").where(F.col("hub") != F.col("class"))
+    return met.select(F.least("hub", "class").alias("a"), F.greatest("hub", "class").alias("b")).distinct()
 
 
 def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
@@ -227,7 +240,7 @@ def group_documents(docs: DataFrame, carry: Sequence[str] = ("doc_id",), percent
     texts = docs.select(*carry, F.col("text").cast("string").alias("text"))
     rows = written(document_sets(texts.withColumn("_id", F.xxhash64("text")), [*carry, "_id"], percent, size), "sets")
     classes = rows.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"), F.first("smallest").alias("smallest"), F.first("sketch").alias("sketch"), F.min("_id").alias("_id")
+        *[F.first(c).alias(c) for c in ("n_shingles", "n_rare", "prefix", "smallest", "sketch")], F.min("_id").alias("_id")
     )
     # The numbers are fixed by writing them.
     classes = written(classes.withColumn("class", F.monotonically_increasing_id()), "classes")
