@@ -1,34 +1,16 @@
-"""Byte-pair encoding of whole texts, with a memory of words met before."""
+"""Byte-pair encoding of whole texts with a byte-level vocabulary file."""
 
 from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
-# White space that meets white space or the end is split by context; such texts are encoded as a whole.
-CONTEXTUAL = re.compile(r"\s\s|\s\Z|\x01|<\|")
-CACHED_PARTS = 600_000
-# How byte-level vocabularies split a text before merging.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-class Parts(dict):
-    """Little-endian 32-bit ids of a text's parts: a part is a word with the blank or line break before it."""
-
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        super().__init__()
-        self.encode = encode
-
-    def learn(self, parts: list[str]) -> None:
-        """Encode the parts that are new, all at once."""
-        new = [p for p in set(parts) if p not in self]
-        # \x01 marks a part without a blank before it.
-        self.update(zip(new, self.encode([p[1:] if p[:1] == "\x01" else " " + p for p in new]), strict=True))
+# How byte-level vocabularies split a text before merging. Runs are taken whole (++), so they are never tried again.
+WORD_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 def merge_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
@@ -46,36 +28,24 @@ def merge_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
 def byte_pair_encoder(tokenizer: str) -> Callable[[str], bytes]:
     """An encoder for a byte-level vocabulary file: text in, ids as little-endian 32-bit integers out.
 
-    Such a vocabulary never joins a word with the next one's blank, so a word's
-    ids are the same wherever it stands and need to be found only once. Words are
-    merged by tiktoken, which is the faster library for single words.
+    tiktoken encodes with the file's merges at twice the speed of tokenizers. It
+    gives up on runs of about a million blanks before a word; tokenizers takes those texts.
     """
     import tiktoken
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
-    model = Tokenizer.from_file(tokenizer)
     with open(tokenizer, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content["added_tokens"]}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
     ranks = merge_ranks({t: i for t, i in content["model"]["vocab"].items() if t not in special})
-    words = tiktoken.Encoding("words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(parts: list[str]) -> list[bytes]:
-        return [np.array(words.encode_ordinary(p), dtype="<u4").tobytes() for p in parts]
-
-    known = Parts(encode)
+    fast = tiktoken.Encoding("vocabulary file", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def ids(text: str) -> bytes:
-        if CONTEXTUAL.search(text):
-            return np.array(model.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        parts = ("\x01" + text.replace("\n", " \x01\n")).split(" ")
         try:
-            return b"".join(map(known.__getitem__, parts))
-        except KeyError:
-            if len(known) > CACHED_PARTS:
-                known.clear()
-            known.learn(parts)
-            return b"".join(map(known.__getitem__, parts))
+            found = fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            found = np.array(Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids)
+        return found.astype("<u4").tobytes()
 
     return ids
