@@ -18,6 +18,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodgrid.operators.posts import delivery_order
+
 VERSION_LOG = "_versions"
 
 
@@ -46,16 +48,17 @@ def merge_batch(
     batch: DataFrame,
     batch_id: str,
     key: str = "post_id",
-    order: str = "received_at",
 ) -> DataFrame:
     """Merge one batch of deliveries and return the new table version.
 
     The result has one row per key with the columns of its earliest delivery,
-    ``batches`` (batch id -> deliveries) and ``deliveries`` (their sum).
+    ``batches`` (batch id -> deliveries) and ``deliveries`` (their sum). Deliveries
+    are ordered as in every other job, then by text, so batches may come in any order.
     """
     cols = [c for c in batch.columns if c != key]
+    order = F.struct(delivery_order(), "text")
     incoming = batch.groupBy(key).agg(
-        F.min_by(F.struct(*cols), F.col(order)).alias("_first"),
+        F.min_by(F.struct(*cols), order).alias("_first"),
         F.create_map(F.lit(batch_id), F.count(F.lit(1))).alias("batches"),
     )
     current = read_keyed_table(spark, table_path)
@@ -64,7 +67,7 @@ def merge_batch(
         both = old.unionByName(incoming)
     else:
         both = incoming
-    first = both.groupBy(key).agg(F.min_by(F.col("_first"), F.col(f"_first.{order}")).alias("_first"))
+    first = both.select(key, "_first.*").groupBy(key).agg(F.min_by(F.struct(*cols), order).alias("_first"))
     entries = both.select(key, F.explode("batches").alias("batch", "n"))
     per_batch = entries.groupBy(key, "batch").agg(F.max("n").alias("n"))
     counts = per_batch.groupBy(key).agg(

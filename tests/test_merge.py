@@ -44,3 +44,17 @@ def test_merge_keeps_earliest_delivery(spark, tmp_path):
     got = {r.post_id: r for r in merge_batch(spark, str(tmp_path / "t"), df, "x").collect()}
     assert str(got[1].received_at).endswith("00:00:01") and got[1].deliveries == 2
     assert got[2].deliveries == 1
+
+
+def test_equal_receive_times_do_not_depend_on_batch_order(spark, tmp_path):
+    # Made-up deliveries of one id that arrived at the same moment with different content.
+    schema = "post_id bigint, created_at_ms bigint, received_at string, user_id bigint, lang string, text string, geo struct<lat:double,lon:double>, place struct<country_code:string>"
+    at = "2026-03-02 00:00:01"
+    a, b, c = (
+        spark.createDataFrame([row], schema).withColumn("received_at", F.to_timestamp("received_at"))
+        for row in ((1, 10, at, 9, "en", "b", None, None), (1, 10, at, 7, "en", "z", None, None), (1, 10, at, 7, "en", "y", None, None))
+    )
+    for name, batches in (("one", [a, b, c]), ("two", [c, b, a])):
+        for i, batch in enumerate(batches):
+            merged = merge_batch(spark, str(tmp_path / name), batch, str(i))
+        assert [(r.user_id, r.text, r.deliveries) for r in merged.collect()] == [(7, "y", 3)]
