@@ -100,14 +100,14 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def costly_values(text: str, known: Sequence[tuple[int, int, str]], least_guesses: float = LEAST_GUESSES) -> list[tuple[int, int, str]]:
-    """Spans of credential values that no known span touches and that take at least 10^least_guesses guesses."""
+    """Spans of credential values that no known span covers whole and that take at least 10^least_guesses guesses."""
     low = text.lower()
     if not any(w in low for w in CREDENTIAL_WORDS):
         return []
     return [
         (*m.span(1), "guess")
         for m in CREDENTIAL.finditer(text)
-        if not any(s < m.end(1) and m.start(1) < e for s, e, _ in known) and guess_cost(m[1]) >= least_guesses
+        if not any(s <= m.start(1) and m.end(1) <= e for s, e, _ in known) and guess_cost(m[1]) >= least_guesses
     ]
 
 
