@@ -26,7 +26,7 @@ KINDS = ("assign", "access", "hex", "guess")
 
 # Words that announce a credential; the value is whatever follows up to a blank or closing quote.
 CREDENTIAL = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|(?:api|access|private|auth|client)[_\x20-]?key)["']?\x20*[:=]\x20*["']?([^\s"'<>,;|]{8,256})""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|(?:api|access|private|auth|client)[_\x20-]?key)["']?\x20*[:=]\x20*["']?([^\s"'<>,;|]{8,})""",
     re.IGNORECASE | re.ASCII,
 )
 CREDENTIAL_WORDS = ("pass", "pwd", "secret", "token", "credential", "bearer", "key")
@@ -47,7 +47,6 @@ WORD_COST = {w: math.log10(rank + 2) for rank, w in enumerate(COMMON_WORDS)}
 PER_SEGMENT = math.log10(2)  # the guesser must also find out how the value is cut
 
 
-@lru_cache(maxsize=4096)
 def guess_cost(value: str) -> float:
     """Power of ten of the guesses for a value: the cheapest segmentation, found by dynamic programming.
 
@@ -58,6 +57,7 @@ def guess_cost(value: str) -> float:
     """
     low, n = value.lower(), len(value)
     cost = [0.0] + [math.inf] * n
+    repeated = [0] * 9  # by length of the unit: up to where its repeats are known to go
     for i in range(n):
         here = cost[i]
         ch = value[i]
@@ -72,9 +72,10 @@ def guess_cost(value: str) -> float:
                 cost[end] = min(cost[end], here + rank + (0 if low[i:end] == value[i:end] else math.log10(2)))
         # A unit of up to eight characters before this place, repeated from here on.
         for unit in range(1, min(i, 8) + 1):
-            end = i
+            end = max(i, repeated[unit])
             while end < n and value[end] == value[end - unit]:
                 end += 1
+            repeated[unit] = end
             if end - i >= max(2, unit):
                 cost[end] = min(cost[end], here + math.log10(8 * (end - i)))
         for row in KEYBOARD_ROWS:
@@ -87,6 +88,11 @@ def guess_cost(value: str) -> float:
     return cost[n]
 
 
+# Values of ordinary length often come again; long ones are not kept in memory.
+LONGEST_REMEMBERED = 256
+remembered_cost = lru_cache(maxsize=4096)(guess_cost)
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """Spans of the fixed patterns as (start, end, kind), in code points."""
     low = text.lower()
@@ -107,7 +113,8 @@ def costly_values(text: str, known: Sequence[tuple[int, int, str]], least_guesse
     return [
         (*m.span(1), "guess")
         for m in CREDENTIAL.finditer(text)
-        if not any(s <= m.start(1) and m.end(1) <= e for s, e, _ in known) and guess_cost(m[1]) >= least_guesses
+        if not any(s <= m.start(1) and m.end(1) <= e for s, e, _ in known)
+        and (remembered_cost if len(m[1]) <= LONGEST_REMEMBERED else guess_cost)(m[1]) >= least_guesses
     ]
 
 
