@@ -26,15 +26,19 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return nearduplicates.keep_one_per_group(docs, percent=80, size=5)
 
 
+def recounted(docs: DataFrame) -> DataFrame:
+    """The documents with the characters of their texts counted anew."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
+
+
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that consist of benchmark passages to a twentieth or more."""
-    return contamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+    """Drop documents that consist of benchmark passages to a twentieth or more, and cut the passages from the others."""
+    return recounted(contamination.remove_benchmark(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts, and count their characters anew."""
-    clean = secrets.redact_secrets(docs)
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
+    return recounted(secrets.redact_secrets(docs))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

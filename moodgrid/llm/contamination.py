@@ -8,6 +8,7 @@ size, so the automaton always fits into a worker however large the benchmark is.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from itertools import repeat
@@ -32,6 +33,19 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().translate(_SEPARATED).split()
 
 
+def cut_words(text: str | None, spans: Sequence[Sequence[int]]) -> str | None:
+    """The text without disjoint spans of its words, given in order; what stands around a span stays."""
+    if text is None:
+        return None
+    whole = text.encode("utf-8", "surrogatepass")
+    places = [m.span() for m in re.finditer(rb"[^ ]+", whole.lower().translate(_SEPARATED))]
+    parts, done = [], 0
+    for first, end in spans:
+        parts.append(whole[done : places[first][0]])
+        done = places[end - 1][1]
+    return b"".join([*parts, whole[done:]]).decode("utf-8", "surrogatepass")
+
+
 class WordAutomaton:
     """Generalised suffix automaton over the items' words, with the windows each item consists of."""
 
@@ -219,9 +233,19 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents of which benchmark windows cover less than a twentieth, with all their columns."""
+def remove_benchmark(docs: DataFrame, benchmark: DataFrame, least_words: int = WINDOW_WORDS) -> DataFrame:
+    """Documents without their benchmark passages, with all their columns.
+
+    Documents of which benchmark windows cover a twentieth or more are dropped.
+    From the others every passage of at least ``least_words`` words is cut; shorter
+    ones, which only items shorter than a window have, are common phrases and stay.
+    """
     names = docs.columns
-    found = find_contamination(docs.toDF(*[f"d{i}" for i in range(len(names))]), benchmark, carry=[f"d{i}" for i in range(len(names))], text=f"d{names.index('text')}")
+    text = f"d{names.index('text')}"
+    found = find_contamination(docs.toDF(*[f"d{i}" for i in range(len(names))]), benchmark, carry=[f"d{i}" for i in range(len(names))], text=text)
     kept = found.where(~is_contaminated(words_in(F.col("spans")), F.col("n_words")))
-    return kept.select(*[F.col(f"d{i}").alias(n) for i, n in enumerate(names)])
+    passages = F.filter("spans", lambda s: s[1] - s[0] >= least_words)
+    touched = F.size(passages) > 0
+    # Only texts with a passage are sent to Python.
+    cut = F.udf(lambda t, s: cut_words(t, s), "string")(F.when(touched, F.col(text)), F.when(touched, passages))
+    return kept.withColumn(text, F.when(touched, cut).otherwise(F.col(text))).select(*[F.col(f"d{i}").alias(n) for i, n in enumerate(names)])
