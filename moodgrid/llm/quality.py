@@ -1,7 +1,7 @@
 """Quality rules: counts of words, symbols and repeats, and divergence from language references.
 
 A document's histograms of character classes and of common words are compared
-with those of each language by Jensen-Shannon distance. Text in any known
+with those of each labelled language by Jensen-Shannon distance. Text in any known
 language stays close to one of them; markup, shouting and word salad do not.
 Everything is a DataFrame operation.
 """
@@ -10,20 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodgrid.llm.common import documents
 from moodgrid.llm.storage import written
 
-# The most common words of each language, the bins of its word histogram.
-COMMON_WORDS = {
-    "de": ("der", "die", "und", "das", "ist", "nicht", "den", "von"),
-    "en": ("the", "of", "and", "to", "in", "that", "is", "was"),
-    "es": ("de", "la", "que", "el", "en", "los", "del", "las"),
-    "fr": ("de", "la", "le", "et", "les", "des", "est", "que"),
-}
-ALL_WORDS = sorted({w for words in COMMON_WORDS.values() for w in words})
+# How many of its most common words are the bins of a language's word histogram.
+COMMON_WORDS = 8
 CHARACTER_CLASSES = {"upper": r"\p{Lu}", "digit": r"[0-9]", "mark": r"[.,;:!?'\"()-]", "foreign": r"[^\x00-\x7F]"}
 
 BLANKS = r"[ \t-\r]+"
@@ -59,12 +53,31 @@ def words_in_repeated_windows(words: Column, hashes: Column, size: int = REPEAT_
     return F.get(F.transform(F.array(placed), covered), F.lit(0))
 
 
-def count_features(docs: DataFrame, carry: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+def common_words(docs: DataFrame, language: str = "lang", text: str = "text", most: int = COMMON_WORDS) -> dict[str, list[str]]:
+    """The most common words of letters alone of each labelled language over all its documents, most common first."""
+    words = docs.select(F.col(language).alias("lang"), F.explode(F.split(F.lower(F.col(text).cast("string")), BLANKS)).alias("word"))
+    counts = words.where(F.col("lang").isNotNull() & (F.col("word") != "")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    # The condition on the count keeps the pattern from running on every occurrence.
+    counts = counts.where(F.when(F.col("n") > 0, F.col("word").rlike(r"^[\p{L}\p{M}]+$")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    found: dict[str, list[str]] = {}
+    for r in sorted(counts.withColumn("place", place).where(F.col("place") <= most).collect(), key=lambda r: (r["lang"], r["place"])):
+        found.setdefault(r["lang"], []).append(r["word"])
+    return found
+
+
+def all_words(common: dict[str, list[str]]) -> list[str]:
+    """The common words of all languages; the place of a word is the number of its column."""
+    return sorted({w for words in common.values() for w in words})
+
+
+def count_features(docs: DataFrame, carry: Sequence[str] = ("doc_id",), text: str = "text", counted: Sequence[str] = ()) -> DataFrame:
     """Counts of every whole text; a null text is an empty one.
 
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier line), ``n_repeat_words`` (words in windows of three
-    that occur twice or more), and the bins of both histograms.
+    that occur twice or more), the character classes, and how often each of the
+    ``counted`` words occurs.
     """
     rows = docs.select(*carry, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"))
     rows = rows.withColumn("_words", F.filter(F.split("_text", BLANKS), lambda w: w != ""))
@@ -76,7 +89,7 @@ def count_features(docs: DataFrame, carry: Sequence[str] = ("doc_id",), text: st
     # Each word between blanks of its own, so that neighbours are counted apart.
     rows = rows.withColumn("_spaced", F.concat(F.lit(" "), F.lower(F.array_join("_words", "  ")), F.lit(" ")))
     repeats = F.exists(F.sequence(F.lit(1), F.greatest(F.size("_sorted") - 1, F.lit(1))), lambda i: F.coalesce(F.get("_sorted", i) == F.get("_sorted", i - 1), F.lit(False)))
-    common = [((F.octet_length("_spaced") - F.octet_length(F.replace("_spaced", F.lit(f" {w} "), F.lit("")))) / (len(w.encode()) + 2)).cast("bigint").alias(f"w_{w}") for w in ALL_WORDS]
+    common = [((F.octet_length("_spaced") - F.octet_length(F.replace("_spaced", F.lit(f" {w} "), F.lit("")))) / (len(w.encode()) + 2)).cast("bigint").alias(f"w_{i}") for i, w in enumerate(counted)]
     return rows.select(
         *carry,
         F.size("_words").cast("bigint").alias("n_words"),
@@ -95,24 +108,30 @@ def character_bins() -> list[Column]:
     return [*shares, F.greatest(F.lit(0.0), F.lit(1.0) - sum(shares[1:], shares[0]))]
 
 
-def word_bins(language: str) -> list[Column]:
-    """Shares of a language's common words; the last bin is all other words."""
-    shares = [F.col(f"w_{w}") / F.col("n_words") for w in COMMON_WORDS[language]]
+def word_bins(numbers: Sequence[int]) -> list[Column]:
+    """Shares of the common words with these column numbers; the last bin is all other words."""
+    shares = [F.col(f"w_{i}") / F.col("n_words") for i in numbers]
     return [*shares, F.greatest(F.lit(0.0), F.lit(1.0) - sum(shares[1:], shares[0]))]
 
 
-def learn_references(features: DataFrame, language: str = "lang") -> dict[str, tuple[list[float], list[float]]]:
-    """Mean histograms of each known language over all its labelled documents of sufficient length."""
-    bins = {lang: [*character_bins(), *word_bins(lang)] for lang in COMMON_WORDS}
-    usable = features.where((F.col("n_words") >= FEWEST_COMPARED_WORDS) & F.col(language).isin(*COMMON_WORDS))
-    means = [F.avg(F.when(F.col(language) == lang, b)).alias(f"{lang}{i}") for lang, bs in bins.items() for i, b in enumerate(bs)]
-    row = usable.agg(*means).first()
+def learn_references(features: DataFrame, common: dict[str, list[str]], language: str = "lang") -> dict[str, tuple[list[float], list[int], list[float]]]:
+    """Mean histograms of each labelled language over all its documents of sufficient length.
+
+    Returns the character shares, the column numbers of the language's common words, and the word shares.
+    """
+    number = {w: i for i, w in enumerate(all_words(common))}
+    usable = features.where((F.col("n_words") >= FEWEST_COMPARED_WORDS) & F.col(language).isNotNull())
+    characters = character_bins()
+    shares = F.array(*characters, *[F.col(f"w_{i}") / F.col("n_words") for i in number.values()])
+    means: dict[str, dict[int, float]] = {}
+    for r in usable.select(F.col(language).alias("lang"), F.posexplode(shares).alias("bin", "share")).groupBy("lang", "bin").agg(F.avg("share").alias("mean")).collect():
+        means.setdefault(r["lang"], {})[r["bin"]] = r["mean"]
     found = {}
-    for lang, bs in bins.items():
-        values = [row[f"{lang}{i}"] for i in range(len(bs))]
-        if None not in values:
-            split = len(character_bins())
-            found[lang] = (values[:split], values[split:])
+    for lang, mean in sorted(means.items()):
+        numbers = [number[w] for w in common.get(lang, ())]
+        words = [mean[len(characters) + i] for i in numbers]
+        if words:
+            found[lang] = ([mean[i] for i in range(len(characters))], numbers, [*words, max(0.0, 1.0 - sum(words))])
     return found
 
 
@@ -134,7 +153,7 @@ def judge_quality(features: DataFrame, references: dict, most_distance: float =
     null distance and are judged by the base rules alone.
     """
     base_failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    by_language = [(jensen_shannon(character_bins(), c) + jensen_shannon(word_bins(lang), w)) / 2 for lang, (c, w) in references.items()]
+    by_language = [(jensen_shannon(character_bins(), c) + jensen_shannon(word_bins(numbers), w)) / 2 for c, numbers, w in references.values()]
     closest = F.array_min(F.array(*by_language)) if by_language else F.lit(None).cast("double")
     distance = F.when(F.col("n_words") >= FEWEST_COMPARED_WORDS, closest)
     judged = features.withColumn("base_failed", base_failed).withColumn("distance", distance)
@@ -144,6 +163,8 @@ def judge_quality(features: DataFrame, references: dict, most_distance: float =
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    features = written(count_features(documents(spark, data_dir), carry=("doc_id", "lang")), "quality")
-    judged = judge_quality(features, learn_references(features))
+    docs = documents(spark, data_dir)
+    common = common_words(docs)
+    features = written(count_features(docs, carry=("doc_id", "lang"), counted=all_words(common)), "quality")
+    judged = judge_quality(features, learn_references(features, common))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
