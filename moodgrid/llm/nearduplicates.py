@@ -266,7 +266,10 @@ def smallest_in_group(groups: DataFrame, id_column: str) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The near-duplicate group of every document, named by its smallest id."""
+    """The near-duplicate group of every document, named by its smallest id.
+
+    Returns groups, not all links: pairs already known to share a group are not compared.
+    """
     groups = written(group_documents(documents(spark, data_dir)), "groups")
     return smallest_in_group(groups, "doc_id").select("doc_id", "n_shingles", "component_id")
 
