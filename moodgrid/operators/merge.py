@@ -53,10 +53,10 @@ def merge_batch(
 
     The result has one row per key with the columns of its earliest delivery,
     ``batches`` (batch id -> deliveries) and ``deliveries`` (their sum). Deliveries
-    are ordered as in every other job, then by text, so batches may come in any order.
+    are ordered as in every other job that reads texts, so batches may come in any order.
     """
     cols = [c for c in batch.columns if c != key]
-    order = F.struct(delivery_order(), "text")
+    order = delivery_order(by_text=True)
     incoming = batch.groupBy(key).agg(
         F.min_by(F.struct(*cols), order).alias("_first"),
         F.create_map(F.lit(batch_id), F.count(F.lit(1))).alias("batches"),

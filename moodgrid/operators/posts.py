@@ -16,18 +16,20 @@ LOOKUP_ROW_LIMIT = 100_000
 ORDER_COL = "_delivery_order"
 
 
-def delivery_order() -> Column:
+def delivery_order(by_text: bool = False) -> Column:
     """Sort key of a post's deliveries: earliest received first.
 
-    Ties are broken by narrow columns only (never the text or the ring), so
-    the key stays small in the shuffle and reading it does not force the wide
-    columns off disk: creation time, user, language tag, whether a place and a
-    point exist, country code and coordinates, with nulls first.
+    Ties go to the smallest creation time, then user, text, language tag, country
+    code and coordinates, nulls first. Only jobs that read the texts compare them
+    (``by_text``); the others break ties by the narrow columns alone, so the key
+    stays small in the shuffle and texts stay on disk.
     """
+    if by_text:
+        rest = [F.col("text"), F.col("lang"), F.col("place.country_code")]
+    else:
+        rest = [F.col("lang"), F.col("place").isNotNull(), F.col("place.country_code"), F.col("geo").isNotNull()]
     return F.struct(
-        F.col("received_at"), F.col("created_at_ms"), F.col("user_id"), F.col("lang"),
-        F.col("place").isNotNull(), F.col("place.country_code"), F.col("geo").isNotNull(),
-        F.col("geo.lat"), F.col("geo.lon"),
+        F.col("received_at"), F.col("created_at_ms"), F.col("user_id"), *rest, F.col("geo.lat"), F.col("geo.lon")
     ).alias(ORDER_COL)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodgrid.functions.geo import approx_location, location_source, mercator_cell, point_in_box
@@ -30,33 +30,39 @@ def _share(positive: str = "positive", labelled: str = "labelled"):
 def first_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each post once (its earliest delivery), with ``columns`` only."""
     src = posts(spark, data_dir)
-    return first_delivery(src.select("post_id", delivery_order(), *columns), columns)
+    return first_delivery(src.select("post_id", delivery_order("text" in columns), *columns), columns)
 
 
-def _labelled_country_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post once; English travel posts with a place, labelled by emoticons, with alpha-3 country.
+def travel_posts(spark: SparkSession, data_dir: str, **extra: Column) -> DataFrame:
+    """Each post once; of these, English travel posts with a place: user_id, country_code, raw_text, label and ``extra``.
 
-    The filters and the label are computed per delivery and only the earliest
-    delivery's values are kept, so the shuffle carries the stripped text of
-    candidate posts only, never the text of the rest.
+    The country is alpha-3, '' when unknown; the label is null without a clear
+    emoticon. The filters and the label are computed per delivery and only the
+    earliest delivery's values are kept.
     """
     src = posts(spark, data_dir).select(
-        "post_id", delivery_order(), "created_at_ms", "lang",
+        "post_id", delivery_order(by_text=True), "created_at_ms", "user_id", "lang",
         F.col("place").isNotNull().alias("has_place"), F.col("place.country_code").alias("place_code"), "text",
+        *[c.alias(name) for name, c in extra.items()],
     )
     src = spread_small(src)
     candidate = F.col("has_place") & is_travel_post()
     raw_text = strip_retweet("text")
     per_delivery = src.select(
-        "post_id", ORDER_COL, "created_at_ms",
+        "post_id", ORDER_COL, "created_at_ms", "user_id",
         candidate.alias("candidate"),
         F.when(candidate, F.col("place_code")).alias("iso2"),
         F.when(candidate, raw_text).alias("raw_text"),
         F.when(candidate, emoticon_label(raw_text)).alias("label"),
+        *extra,
     )
-    once = first_delivery(per_delivery, ["created_at_ms", "candidate", "iso2", "raw_text", "label"])
-    kept = once.where(F.col("candidate") & F.col("label").isNotNull())
-    return attach_iso3(kept, country_codes(spark, data_dir), "iso2", "country_code")
+    once = first_delivery(per_delivery, ["created_at_ms", "user_id", "candidate", "iso2", "raw_text", "label", *extra])
+    return attach_iso3(once.where("candidate"), country_codes(spark, data_dir), "iso2", "country_code")
+
+
+def labelled_country_posts(spark: SparkSession, data_dir: str, **extra: Column) -> DataFrame:
+    """The :func:`travel_posts` whose emoticons give a label."""
+    return travel_posts(spark, data_dir, **extra).where(F.col("label").isNotNull())
 
 
 def country_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,7 @@ def country_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     emoticon label, and a text repeated within a country counts once. Per
     country: labelled posts, positive posts and the positive share.
     """
-    labelled = _labelled_country_posts(spark, data_dir)
+    labelled = labelled_country_posts(spark, data_dir)
     distinct = labelled.select("country_code", "raw_text", "label").dropDuplicates(["country_code", "raw_text"])
     counts = distinct.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("label") == 1.0).alias("positive")
@@ -77,7 +83,7 @@ def country_sentiment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily positive share of English travel posts per country, by UTC day of creation."""
-    labelled = _labelled_country_posts(spark, data_dir)
+    labelled = labelled_country_posts(spark, data_dir)
     counts = labelled.groupBy("country_code", utc_day("created_at_ms").alias("day")).agg(
         F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("label") == 1.0).alias("positive")
     )
@@ -91,7 +97,7 @@ def hourly_sentiment_by_country(spark: SparkSession, data_dir: str) -> DataFrame
     posts as the country share, each post once, grouped by the hour it was
     written.
     """
-    labelled = _labelled_country_posts(spark, data_dir)
+    labelled = labelled_country_posts(spark, data_dir)
     counts = labelled.groupBy("country_code", utc_hour("created_at_ms").alias("hour")).agg(
         F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("label") == 1.0).alias("positive")
     )
@@ -104,7 +110,7 @@ def keyword_sentiment(spark: SparkSession, data_dir: str, phrases: Sequence[str]
     Matched phrases and the label are computed per delivery; the shuffle that
     keeps each post's earliest delivery carries only those small values.
     """
-    src = spread_small(posts(spark, data_dir).select("post_id", delivery_order(), "lang", "text"))
+    src = spread_small(posts(spark, data_dir).select("post_id", delivery_order(by_text=True), "lang", "text"))
     english = F.coalesce(F.col("lang") == "en", F.lit(False))
     per_delivery = src.select(
         "post_id", ORDER_COL,
@@ -134,7 +140,7 @@ def marker_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     markers = list(POSITIVE_MARKERS) + list(NEGATIVE_MARKERS)
     marker_array = F.array(*[F.lit(m) for m in markers])
-    src = spread_small(posts(spark, data_dir).select("post_id", delivery_order(), "text"))
+    src = spread_small(posts(spark, data_dir).select("post_id", delivery_order(by_text=True), "text"))
     per_delivery = src.select("post_id", ORDER_COL, F.filter(marker_array, lambda m: F.instr(F.col("text"), m) > 0).alias("found"))
     once = first_delivery(per_delivery, ["found"])
     counts = once.select(F.explode("found").alias("marker")).groupBy("marker").agg(F.count(F.lit(1)).alias("posts"))
@@ -221,13 +227,13 @@ def late_arrival_report(spark: SparkSession, data_dir: str, late_after_ms: int =
 
 
 def country_code_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place country code seen, its alpha-3 code ('' when unknown) and its posts.
+    """Every place country code seen, its alpha-3 code ('' when unknown) and the posts delivered with it.
 
-    Among deliveries that carry a place, each post counts once (its earliest).
+    An id can be delivered with several codes and counts under each, so no code is lost.
     """
     src = posts(spark, data_dir).where(F.col("place").isNotNull())
-    src = src.select("post_id", delivery_order(), F.col("place.country_code").alias("country_code"))
-    per_code = first_delivery(src, ["country_code"]).groupBy("country_code").agg(F.count(F.lit(1)).alias("posts"))
+    seen = src.select("post_id", F.col("place.country_code").alias("country_code")).distinct()
+    per_code = seen.groupBy("country_code").agg(F.count(F.lit(1)).alias("posts"))
     mapped = attach_iso3(per_code, country_codes(spark, data_dir), "country_code", "iso3")
     return mapped.select("country_code", "iso3", "posts")
 
@@ -283,13 +289,19 @@ def merge_posts_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 # tests compare each report with its statement.
 
 
-# Each post once: its earliest delivery, ties broken as in ``delivery_order``.
+# Each post once: its earliest delivery, ties broken as in ``delivery_order``, without and with the text.
 SQL_FIRST_POSTS = (
     "(select * from post_stream {where} qualify row_number() over (partition by post_id order by "
     "received_at, created_at_ms, user_id, lang nulls first, place is not null, place.country_code nulls first, "
     "geo is not null, geo.lat nulls first, geo.lon nulls first) = 1)"
 )
 
+SQL_FIRST_TEXTS = (
+    "(select * from post_stream qualify row_number() over (partition by post_id order by "
+    "received_at, created_at_ms, user_id, encode(text), lang nulls first, place.country_code nulls first, "
+    "geo.lat nulls first, geo.lon nulls first) = 1)"
+)
+
 
 def sql_keyword_match(text_expr: str) -> str:
     """SQL: some travel phrase has all its words among the lowercased letter/digit tokens."""
@@ -298,11 +310,12 @@ def sql_keyword_match(text_expr: str) -> str:
     return "(" + " or ".join(f"({p})" for p in phrases) + ")"
 
 
-def _sql_labelled_country_posts() -> str:
+def sql_travel_posts(columns: str = "") -> str:
+    """SQL for :func:`travel_posts`, with further ``columns`` of the posts, each after a comma."""
     return f"""
-  select post_id, created_at_ms, coalesce(c.iso3, '') as country_code, raw_text, {sql_emoticon_label("raw_text")} as label
-  from (select post_id, created_at_ms, place.country_code as cc, {sql_strip_retweet("text")} as raw_text
-        from {SQL_FIRST_POSTS.format(where="")}
+  select post_id, created_at_ms, user_id, coalesce(c.iso3, '') as country_code, raw_text, {sql_emoticon_label("raw_text")} as label{columns}
+  from (select *, place.country_code as cc, {sql_strip_retweet("text")} as raw_text
+        from {SQL_FIRST_TEXTS}
         where lang = 'en' and place is not null and {sql_keyword_match("text")}) p
   left join country_codes c on c.iso2 = p.cc
 """
@@ -311,7 +324,7 @@ def _sql_labelled_country_posts() -> str:
 COUNTRY_SENTIMENT_SHARE_SQL = f"""
 select country_code, count(*) as labelled, count(*) filter (where label = 1.0) as positive,
        (count(*) filter (where label = 1.0))::double / count(*) as share
-from (select distinct country_code, raw_text, label from ({_sql_labelled_country_posts()}) where label is not null)
+from (select distinct country_code, raw_text, label from ({sql_travel_posts()}) where label is not null)
 group by country_code
 """
 
@@ -319,7 +332,7 @@ COUNTRY_DAILY_SENTIMENT_SQL = f"""
 select country_code, day, count(*) as labelled, count(*) filter (where label = 1.0) as positive,
        (count(*) filter (where label = 1.0))::double / count(*) as share
 from (select country_code, cast(epoch_ms(created_at_ms) as date) as day, label
-      from ({_sql_labelled_country_posts()}) where label is not null)
+      from ({sql_travel_posts()}) where label is not null)
 group by country_code, day
 """
 
@@ -331,10 +344,11 @@ from post_stream
 group by 1
 """
 
-COUNTRY_CODE_POSTS_SQL = f"""
-select p.place.country_code as country_code, coalesce(c.iso3, '') as iso3, count(*) as posts
-from {SQL_FIRST_POSTS.format(where="where place is not null")} p
+COUNTRY_CODE_POSTS_SQL = """
+select p.place.country_code as country_code, coalesce(c.iso3, '') as iso3, count(distinct post_id) as posts
+from post_stream p
 left join country_codes c on c.iso2 = p.place.country_code
+where p.place is not null
 group by 1, 2
 """
 
@@ -370,7 +384,7 @@ with phrases as (
 p as (
   select regexp_split_to_array(lower(text), '[^\\p{{L}}\\p{{Nd}}]+') as tokens,
          {sql_emoticon_label(sql_strip_retweet("text"))} as label
-  from {SQL_FIRST_POSTS.format(where="")}
+  from {SQL_FIRST_TEXTS}
   where lang = 'en')
 select phrases.phrase,
        count(p.tokens) as matches,
@@ -383,7 +397,7 @@ group by phrases.phrase
 MARKER_FREQUENCIES_SQL = f"""
 with markers as (
   select * from (values {_sql_values([(m, "positive") for m in POSITIVE_MARKERS] + [(m, "negative") for m in NEGATIVE_MARKERS])}) t(marker, side)),
-p as (select text from {SQL_FIRST_POSTS.format(where="")})
+p as (select text from {SQL_FIRST_TEXTS})
 select markers.marker, markers.side, count(p.text) as posts
 from markers left join p on contains(p.text, markers.marker)
 group by markers.marker, markers.side
@@ -392,8 +406,8 @@ group by markers.marker, markers.side
 
 ACCOUNT_CONCENTRATION_SQL = f"""
 select user_id, count(*) as posts, count(distinct text) as distinct_texts,
-       count(*)::double / (select count(*) from {SQL_FIRST_POSTS.format(where="")}) as share
-from {SQL_FIRST_POSTS.format(where="")}
+       count(*)::double / (select count(*) from {SQL_FIRST_TEXTS}) as share
+from {SQL_FIRST_TEXTS}
 group by user_id
 order by posts desc, user_id asc
 limit 20
@@ -403,6 +417,6 @@ HOURLY_SENTIMENT_SQL = f"""
 select country_code, hour, count(*) as labelled, count(*) filter (where label = 1.0) as positive,
        (count(*) filter (where label = 1.0))::double / count(*) as share
 from (select country_code, cast(((created_at_ms % 86400000) + 86400000) % 86400000 // 3600000 as integer) as hour, label
-      from ({_sql_labelled_country_posts()}) where label is not null)
+      from ({sql_travel_posts()}) where label is not null)
 group by country_code, hour
 """

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,6 +119,21 @@ def grid_node_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_key.join(grid, list(GRID_KEYS), "inner").select(*GRID_KEYS, "labelled", "positive", *WEATHER_METRICS)
 
 
+def node_sentiment_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per grid node: how the positive share and the temperature changed since the cycle just before.
+
+    Only nodes with labelled posts and weather in both cycles have a row; a gap is never bridged.
+    """
+    rows = grid_node_sentiment(spark, data_dir).withColumn("share", F.col("positive") / F.col("labelled"))
+    history = Window.partitionBy("y", "x").orderBy("cycle_ms")
+    before = F.lag(F.struct("cycle_ms", "labelled", "share", "temperature")).over(history)
+    paired = rows.withColumn("before", before).where(F.col("before.cycle_ms") == F.col("cycle_ms") - CYCLE_MS)
+    return paired.select(
+        *GRID_KEYS, "labelled", F.col("before.labelled").alias("previous_labelled"), "share", F.col("before.share").alias("previous_share"),
+        (F.col("share") - F.col("before.share")).alias("share_change"), (F.col("temperature") - F.col("before.temperature")).alias("temperature_change"),
+    )
+
+
 def temperature_band_sentiment(spark: SparkSession, data_dir: str, band_k: float = 2.0) -> DataFrame:
     """Positive share of labelled geo posts per two-kelvin temperature band."""
     per_key = _labelled_per_key(spark, data_dir)
@@ -287,6 +302,14 @@ from p join g on g.cycle_ms = p.cycle_ms and g.y = p.y and g.x = p.x
 group by g.cycle_ms, g.y, g.x
 """
 
+NODE_SENTIMENT_CHANGE_SQL = f"""
+with nodes as ({GRID_NODE_SENTIMENT_SQL})
+select a.cycle_ms, a.y, a.x, a.labelled, b.labelled as previous_labelled, a.positive / a.labelled as share,
+       b.positive / b.labelled as previous_share, a.positive / a.labelled - b.positive / b.labelled as share_change,
+       a.temperature - b.temperature as temperature_change
+from nodes a join nodes b on b.y = a.y and b.x = a.x and b.cycle_ms = a.cycle_ms - 21600000
+"""
+
 TEMPERATURE_BAND_SQL = f"""
 select 2 * floor(temperature / 2) as band, count(*) as labelled, count(*) filter (where label = 1.0) as positive,
        (count(*) filter (where label = 1.0))::double / count(*) as share

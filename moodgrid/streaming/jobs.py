@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import contextlib
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from moodgrid.functions.lexicons import DEFAULT_LANGUAGES, EUROPE_BOX, TRAVEL_PHRASES, Box
 from moodgrid.functions.text import strip_retweet
@@ -69,7 +71,7 @@ def stream_sample_posts(spark: SparkSession, data_dir: str, rate: float = 0.01,
     kept = landed_posts_stream(spark, data_dir).where(sample_filter(rate))
     tag = f"sampled_posts_{rate:g}".replace(".", "_")
     out = _parquet_sink(spark, tag, data_dir, kept, timeout_s)
-    return out.select("post_id", "created_at_ms", "user_id", "lang", "text")
+    return out.select("post_id", "created_at_ms", "received_at", "user_id", "lang", "text", "geo", "place")
 
 
 def union_post_feeds(spark: SparkSession, data_dir: str, feeds: int = 2, timeout_s: float | None = None) -> DataFrame:
@@ -89,54 +91,105 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str, timeout_s: float | N
     return _parquet_sink(spark, "deduped_posts", data_dir, src.dropDuplicates(["post_id"]), timeout_s, provider)
 
 
-def snapshot_writer(output: str):
-    """foreachBatch function writing each micro-batch's complete result as ``epoch=<n>``.
+def snapshot_path(output: str, epoch: int) -> str:
+    return os.path.join(output, f"epoch={epoch:012d}")
 
-    A replayed epoch rewrites only its own folder; nothing else is removed, so
-    readers of the newest complete epoch always see a consistent table.
-    """
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output, f"epoch={epoch:012d}"))
+def newest_snapshot(spark: SparkSession, output: str) -> int | None:
+    """The number of the newest complete snapshot under ``output``, found by listing the folder alone."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(output)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None
+    complete = [s.getPath() for s in files.listStatus(path) if files.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return max((int(p.getName().partition("=")[2]) for p in complete), default=None)
 
-    return publish
 
+# What decides between the deliveries of a post, in order: see ``delivery_order``.
+ORDER_FIELDS = "received_us bigint, created_at_ms bigint, user_id bigint, text string, lang string, iso2 string, lat double, lon double"
+COUNTED_FIELDS = f"{ORDER_FIELDS}, country_code string, label double"
+CHANGE_FIELDS = "country_code string, labelled bigint, positive bigint"
 
-def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
-    """The newest snapshot written by :func:`snapshot_writer`."""
-    snapshots = spark.read.parquet(output)
-    newest = snapshots.agg(F.max("epoch")).first()[0]
-    return snapshots.where(F.col("epoch") == newest).drop("epoch")
 
-
-def country_sentiment_counts(posts: DataFrame, codes: DataFrame) -> DataFrame:
-    """Batch or stream: labelled and positive English travel posts per country, each post once.
-
-    The first delivery of an id decides, so repeats are removed before the
-    filters apply; only the label and the country of a delivery are shuffled.
-    """
+def counted_deliveries(posts: DataFrame, codes: DataFrame) -> DataFrame:
+    """Batch or stream: each delivery with what orders it, its country, and its label if it is an English travel post with a place."""
     counted = F.col("place").isNotNull() & is_travel_post()
     labelled = label_country_posts(posts.withColumn("counted", counted), codes)
-    once = labelled.select("post_id", "country_code", F.when(F.col("counted"), F.col("label")).alias("label")).dropDuplicates(["post_id"])
-    return once.where(F.col("label").isNotNull()).groupBy("country_code").agg(
-        F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("label") == 1.0).alias("positive")
+    return labelled.select(
+        "post_id", F.unix_micros("received_at").alias("received_us"), "created_at_ms", "user_id", "text", "lang",
+        F.col("place.country_code").alias("iso2"), F.col("geo.lat").alias("lat"), F.col("geo.lon").alias("lon"),
+        "country_code", F.when(F.col("counted"), F.col("label")).alias("label"),
     )
 
 
+def _change(winner: tuple, sign: int) -> list[tuple]:
+    """What a delivery adds to the counts, or takes back; nothing if it has no label."""
+    country, label = winner[-2:]
+    return [] if label is None else [(country, sign, sign * int(label))]
+
+
+def _correct_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a post's earliest delivery, and emit by how much it changes the counts."""
+    before = state.get if state.exists else None
+    rows = [] if before is None else [tuple(before)]
+    for batch in batches:
+        columns = [batch[c].astype(object).where(batch[c].notna(), None).tolist() for c in batch.columns[1:]]
+        rows += zip(*columns, strict=True)
+    first = min(rows, key=lambda r: [(v is not None, v if v is not None else 0) for v in r[:-2]])
+    if before is None or first != tuple(before):
+        state.update(first)
+        changes = _change(first, 1) + ([] if before is None else _change(tuple(before), -1))
+        if changes:
+            yield pd.DataFrame(changes, columns=["country_code", "labelled", "positive"])
+
+
+def count_changes(deliveries: DataFrame) -> DataFrame:
+    """Stream of changes to the counts of labelled and positive posts per country, each post by its earliest delivery.
+
+    An earlier delivery that arrives after a later one takes the later one's label back.
+    The state keeps one delivery of each post.
+    """
+    return deliveries.groupBy("post_id").applyInPandasWithState(_correct_counts, CHANGE_FIELDS, COUNTED_FIELDS, "append", GroupStateTimeout.NoTimeout)
+
+
+def add_changes(output: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that adds a micro-batch's changes to the counts before it, as a new snapshot.
+
+    A replayed batch starts from the same counts and rewrites only its own snapshot,
+    so nothing counts twice.
+    """
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        if epoch:
+            batch = batch.unionByName(spark.read.schema(CHANGE_FIELDS).parquet(snapshot_path(output, epoch - 1)))
+        counts = batch.groupBy("country_code").agg(F.sum("labelled").alias("labelled"), F.sum("positive").alias("positive"))
+        # One row per country.
+        counts.coalesce(1).write.mode("overwrite").parquet(snapshot_path(output, epoch))
+
+    return publish
+
+
+def current_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The newest counts that :func:`add_changes` wrote; countries without a labelled post are left out."""
+    newest = newest_snapshot(spark, output)
+    if newest is None:
+        return spark.createDataFrame([], CHANGE_FIELDS)
+    return spark.read.schema(CHANGE_FIELDS).parquet(snapshot_path(output, newest)).where(F.col("labelled") > 0)
+
+
 def stream_country_sentiment(spark: SparkSession, data_dir: str, timeout_s: float | None = None, provider: str | None = ROCKSDB_STATE_STORE) -> DataFrame:
-    """Running per-country labelled and positive counts of English travel posts, each post once.
+    """Running per-country labelled and positive counts of English travel posts, each post by its earliest delivery.
 
-    A streaming de-duplication on post id feeds a per-country aggregation; after
-    every micro-batch the complete table replaces the previous one, so readers
-    always see a consistent snapshot and a restart resumes from the state.
+    Counts are corrected when an earlier delivery arrives late, so the order of
+    arrival does not matter. Every micro-batch writes a complete snapshot, so
+    readers always see a consistent table and a restart resumes from the state.
     """
-    src = landed_posts_stream(spark, data_dir).select("post_id", "lang", "place", "text")
-    counts = country_sentiment_counts(src, country_codes(spark, data_dir))
-    root = work_path(spark, "streams", "country_sentiment", data_dir, per_run=False)
-    output, checkpoint = stream_paths(root)
+    deliveries = counted_deliveries(landed_posts_stream(spark, data_dir), country_codes(spark, data_dir))
+    output, checkpoint = stream_paths(work_path(spark, "streams", "country_sentiment", data_dir, per_run=False))
     with state_store(spark, provider):
-        run_stream(counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(output)), checkpoint, timeout_s)
-    return latest_snapshot(spark, output)
+        run_stream(count_changes(deliveries).writeStream.foreachBatch(add_changes(output)), checkpoint, timeout_s)
+    return current_counts(spark, output)
 
 
 def stream_score_posts(spark: SparkSession, data_dir: str, timeout_s: float | None = None) -> DataFrame:

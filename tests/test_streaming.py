@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from moodgrid.functions.lexicons import TRAVEL_PHRASES
+from moodgrid.plans.posts import labelled_country_posts
 from moodgrid.sources.tables import country_codes, posts
 from moodgrid.streaming.collectors import country_lines, geo_lines, keyword_lines
 from moodgrid.streaming.feeds import post_filter, read_post_stream, run_stream, sample_filter, union_feeds
-from moodgrid.streaming.jobs import ROCKSDB_STATE_STORE, country_sentiment_counts, latest_snapshot, snapshot_writer, state_store
+from moodgrid.streaming.jobs import ROCKSDB_STATE_STORE, add_changes, count_changes, counted_deliveries, current_counts, newest_snapshot, state_store, stream_country_sentiment, stream_sample_posts
 
 
 @pytest.fixture(scope="module")
@@ -80,27 +82,43 @@ def test_dedupe_stream_restarts_without_repeats(spark, landing, tmp_path):
     assert got.count() == expected == got.select("post_id").distinct().count()
 
 
-def test_country_counts_stream_continue_after_restart(spark, sf001, landing, tmp_path):
-    landing_dir, files = landing
-    codes = country_codes(spark, sf001)
-    partial = tmp_path / "partial"
-    partial.mkdir()
-    result = str(tmp_path / "result")
+def _country_counts(rows):
+    return {r.country_code: (r.labelled, r.positive) for r in rows.collect()}
 
-    def run():
-        counts = country_sentiment_counts(read_post_stream(spark, str(partial)), codes)
+
+def _batch_counts(spark, folder):
+    labelled = labelled_country_posts(spark, folder)
+    return _country_counts(labelled.groupBy("country_code").agg(F.count("*").alias("labelled"), F.count_if(F.col("label") == 1.0).alias("positive")))
+
+
+@pytest.mark.parametrize("order", ["received_at", "-received_at", "hash"])
+def test_country_counts_do_not_depend_on_arrival(spark, odd, tmp_path, order):
+    """Deliveries arrive in three files, over a restart; earlier ones of reused ids may come last."""
+    ranks = {"received_at": F.col("received_at"), "-received_at": F.col("received_at").desc(), "hash": F.xxhash64("received_at", "text")}
+    parts = posts(spark, odd).withColumn("part", F.ntile(3).over(Window.orderBy(ranks[order])))
+    landed, result, codes = tmp_path / "landed", str(tmp_path / "result"), country_codes(spark, odd)
+    landed.mkdir()
+    for part in (1, 2, 3):
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(str(landed))
+        if part == 2:
+            continue  # the second and third file arrive while the stream is down
+        changes = count_changes(counted_deliveries(read_post_stream(spark, str(landed), max_files_per_trigger=1), codes))
         with state_store(spark, ROCKSDB_STATE_STORE):
-            run_stream(counts.writeStream.outputMode("complete").foreachBatch(snapshot_writer(result)), str(tmp_path / "ck"))
+            run_stream(changes.writeStream.foreachBatch(add_changes(result)), str(tmp_path / "ck"))
+    assert _country_counts(current_counts(spark, result)) == _batch_counts(spark, odd)
+    assert newest_snapshot(spark, result) == 2
 
-    for name in files[:3]:
-        os.link(os.path.join(landing_dir, name), partial / name)
-    run()
-    for name in files[3:]:
-        os.link(os.path.join(landing_dir, name), partial / name)
-    run()
-    got = {r.country_code: (r.labelled, r.positive) for r in latest_snapshot(spark, result).collect()}
-    batch = country_sentiment_counts(spark.read.parquet(str(landing_dir)), codes)
-    assert got == {r.country_code: (r.labelled, r.positive) for r in batch.collect()}
+
+def test_country_counts_of_the_landed_table(spark, sf001):
+    first = _country_counts(stream_country_sentiment(spark, sf001))
+    assert first and first == _batch_counts(spark, sf001) == _country_counts(stream_country_sentiment(spark, sf001))
+
+
+def test_sampled_rows_are_unchanged(spark, sf0001):
+    table = posts(spark, sf0001)
+    sample = stream_sample_posts(spark, sf0001, rate=1.0)
+    assert sample.columns == table.columns
+    assert sample.exceptAll(table).count() == table.exceptAll(sample).count() == 0
 
 
 def test_sample_is_stable_and_near_rate(spark):
