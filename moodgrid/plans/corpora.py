@@ -27,6 +27,7 @@ from moodgrid.sources.archives import (
 )
 from moodgrid.sources.sinks import write_table
 from moodgrid.sources.tables import archive_lines, spread_small
+from moodgrid.sources.tar import read_tar_lines
 
 log = logging.getLogger("moodgrid")
 
@@ -82,10 +83,14 @@ def parsed_geo_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def geo_posts(lines: DataFrame) -> DataFrame:
+    """One copy of each distinct geo ``line``, parsed; malformed lines dropped."""
+    return parse_geo_line(lines.select("line").distinct()).where("well_formed").select("lat", "lon", "created_at_ms", "raw_text")
+
+
 def distinct_geo_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One copy of each distinct geo line, parsed; malformed lines dropped."""
-    lines = archive_lines(spark, data_dir, "geo_archive").select("line").distinct()
-    return parse_geo_line(lines).where("well_formed").select("lat", "lon", "created_at_ms", "raw_text")
+    """The :func:`geo_posts` of the geo archive."""
+    return geo_posts(archive_lines(spark, data_dir, "geo_archive"))
 
 
 def ingest_geo_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,14 +157,18 @@ def polarity_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("raw_text", "label", "split")
 
 
-def emoticon_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct retweet-stripped archive texts with an emoticon label (no write)."""
-    lines = spread_small(archive_lines(spark, data_dir, "text_archive").select("line"))
-    texts = distinct_values(lines, strip_retweet("line"), "raw_text")
+def emoticon_texts(lines: DataFrame) -> DataFrame:
+    """Distinct retweet-stripped texts of collected ``line`` rows with an emoticon label; marker lines dropped."""
+    texts = distinct_values(spread_small(lines.select("line")), strip_retweet("line"), "raw_text")
     texts = texts.where(~is_marker_line("raw_text"))
     return texts.withColumn("label", emoticon_label("raw_text")).where(F.col("label").isNotNull())
 
 
+def emoticon_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`emoticon_texts` of the text archive (no write)."""
+    return emoticon_texts(archive_lines(spark, data_dir, "text_archive"))
+
+
 def emoticon_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the emoticon-labelled corpus (raw_text, label) and return it."""
     path = work_path(spark, "tables", "emoticon_corpus", data_dir)
@@ -167,24 +176,33 @@ def emoticon_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def country_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_archive_lines(spark: SparkSession, data_dir: str, archives: str | None = None) -> DataFrame:
+    """Records of the country archive table, or of the ``.tar.gz`` archives that match the pattern ``archives``."""
+    if archives is not None:
+        return read_tar_lines(spark, archives).select("line")
+    return archive_lines(spark, data_dir, "country_archive").select("line")
+
+
+def country_records(lines: DataFrame) -> DataFrame:
     """Distinct stripped country records (markers dropped), parsed, with a well_formed flag."""
-    lines = spread_small(archive_lines(spark, data_dir, "country_archive").select("line"))
-    records = distinct_values(lines, strip_retweet(unpack_tar_record("line")), "record")
+    records = distinct_values(spread_small(lines.select("line")), strip_retweet(unpack_tar_record("line")), "record")
     records = records.where(~is_marker_line("record"))
     return parse_country_record(records)
 
 
 def country_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country corpus without writing it: country_code, time_stamp, raw_text, label."""
-    parsed = country_records(spark, data_dir).where("well_formed")
+    parsed = country_records(country_archive_lines(spark, data_dir)).where("well_formed")
     labelled = parsed.withColumn("label", emoticon_label("raw_text")).where(F.col("label").isNotNull())
     return labelled.select("country_code", "time_stamp", "raw_text", "label")
 
 
-def country_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the labelled country corpus and return it; malformed records are counted."""
-    parsed = country_records(spark, data_dir).withColumn("label", emoticon_label("raw_text"))
+def country_corpus(spark: SparkSession, data_dir: str, archives: str | None = None) -> DataFrame:
+    """Write the labelled country corpus and return it; malformed records are counted.
+
+    The records come from the landed table, or from ``archives``, a pattern for ``.tar.gz`` files.
+    """
+    parsed = country_records(country_archive_lines(spark, data_dir, archives)).withColumn("label", emoticon_label("raw_text"))
     rows = parsed.where(~F.col("well_formed") | F.col("label").isNotNull()).select(
         "country_code", "time_stamp", "raw_text", "label", "well_formed"
     )

@@ -83,7 +83,7 @@ def _saved_model(spark: SparkSession, name: str, data_dir: str) -> PipelineModel
     return _LOADED_MODELS[path]
 
 
-def _train_text_model(spark: SparkSession, name: str, data_dir: str, train: DataFrame, test: DataFrame) -> DataFrame:
+def train_text_model(spark: SparkSession, name: str, data_dir: str, train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit on ``train``, save (replacing the old model), evaluate on ``test``; one row of metrics."""
     path = _model_path(spark, name, data_dir)
     model = save_model(fit_sentiment_model(train), path, reload=False)
@@ -97,7 +97,7 @@ def _train_text_model(spark: SparkSession, name: str, data_dir: str, train: Data
 def train_polarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the text model on the hand-labelled train file and evaluate it on the test file."""
     corpus = corpora.polarity_corpus(spark, data_dir)
-    return _train_text_model(
+    return train_text_model(
         spark, "polarity", data_dir, corpus.where(F.col("split") == "train"), corpus.where(F.col("split") == "test")
     )
 
@@ -110,14 +110,14 @@ def _emoticon_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def train_emoticon_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the text model on 90% of the emoticon corpus and evaluate it on the other 10%."""
     train, test = _emoticon_split(spark, data_dir)
-    return _train_text_model(spark, "emoticon", data_dir, train, test)
+    return train_text_model(spark, "emoticon", data_dir, train, test)
 
 
 def train_country_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the text model on 90% of the country corpus (country and time are not features)."""
     corpus = corpora.country_corpus(spark, data_dir)
     train, test = split_frames(corpus, ["country_code", "time_stamp", "raw_text", "label"], DEFAULT_TEST_SHARE, DEFAULT_SEED)
-    return _train_text_model(spark, "country", data_dir, train, test)
+    return train_text_model(spark, "country", data_dir, train, test)
 
 
 def emoticon_model(spark: SparkSession, data_dir: str) -> PipelineModel:

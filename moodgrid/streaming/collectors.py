@@ -47,6 +47,14 @@ def geo_lines(posts: DataFrame, box: Box = EUROPE_BOX, languages: Sequence[str]
     return kept.select(line.alias("line"))
 
 
+KEYWORD_POSTS, COUNTRY_POSTS, GEO_POSTS = "keyword_posts", "country_posts", "geo_posts"
+
+
+def archive_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder that a collector writes its text files to."""
+    return stream_paths(work_path(spark, "streams", name, data_dir, per_run=False))[0]
+
+
 def _archive(spark: SparkSession, name: str, data_dir: str, lines: DataFrame, timeout_s: float | None) -> DataFrame:
     output, checkpoint = stream_paths(work_path(spark, "streams", name, data_dir, per_run=False))
     run_stream(lines.writeStream.format("text").option("path", output), checkpoint, timeout_s)
@@ -55,15 +63,15 @@ def _archive(spark: SparkSession, name: str, data_dir: str, lines: DataFrame, ti
 
 def collect_keyword_posts(spark: SparkSession, data_dir: str, timeout_s: float | None = None) -> DataFrame:
     """Stream English travel posts into the text archive and return the archived lines."""
-    return _archive(spark, "keyword_posts", data_dir, keyword_lines(landed_posts_stream(spark, data_dir)), timeout_s)
+    return _archive(spark, KEYWORD_POSTS, data_dir, keyword_lines(landed_posts_stream(spark, data_dir)), timeout_s)
 
 
 def collect_country_posts(spark: SparkSession, data_dir: str, timeout_s: float | None = None) -> DataFrame:
     """Stream English travel posts with a place into the country archive and return its lines."""
     lines = country_lines(landed_posts_stream(spark, data_dir), country_codes(spark, data_dir))
-    return _archive(spark, "country_posts", data_dir, lines, timeout_s)
+    return _archive(spark, COUNTRY_POSTS, data_dir, lines, timeout_s)
 
 
 def collect_geo_posts(spark: SparkSession, data_dir: str, timeout_s: float | None = None) -> DataFrame:
     """Stream English posts located in the Europe box into the geo archive and return its lines."""
-    return _archive(spark, "geo_posts", data_dir, geo_lines(landed_posts_stream(spark, data_dir)), timeout_s)
+    return _archive(spark, GEO_POSTS, data_dir, geo_lines(landed_posts_stream(spark, data_dir)), timeout_s)

@@ -87,16 +87,23 @@ def union_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def run_stream(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None, available_now: bool = True) -> StreamingQuery:
+def run_stream(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    timeout_s: float | None = None,
+    available_now: bool = True,
+    interval: str = "5 minutes",
+) -> StreamingQuery:
     """Start a checkpointed query and wait for it.
 
     With ``available_now`` the query processes what has landed and stops by
-    itself; otherwise it runs until ``timeout_s`` and is then stopped. A
+    itself; otherwise it takes a micro-batch every ``interval`` until ``timeout_s``
+    and is then stopped. A
     restarted query resumes from the checkpoint, so committed rows are never
     written twice.
     """
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
     finished = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination()
     if finished is False and query.isActive:

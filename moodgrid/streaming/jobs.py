@@ -21,6 +21,7 @@ from moodgrid.functions.lexicons import DEFAULT_LANGUAGES, EUROPE_BOX, TRAVEL_PH
 from moodgrid.functions.text import strip_retweet
 from moodgrid.operators.posts import is_travel_post, label_country_posts
 from moodgrid.session import work_path
+from moodgrid.sources.snapshots import newest_snapshot, snapshot_path
 from moodgrid.sources.tables import country_codes
 from moodgrid.streaming.feeds import landed_posts_stream, post_filter, run_stream, sample_filter, stream_paths, union_feeds
 
@@ -91,20 +92,6 @@ def stream_dedupe_posts(spark: SparkSession, data_dir: str, timeout_s: float | N
     return _parquet_sink(spark, "deduped_posts", data_dir, src.dropDuplicates(["post_id"]), timeout_s, provider)
 
 
-def snapshot_path(output: str, epoch: int) -> str:
-    return os.path.join(output, f"epoch={epoch:012d}")
-
-
-def newest_snapshot(spark: SparkSession, output: str) -> int | None:
-    """The number of the newest complete snapshot under ``output``, found by listing the folder alone."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(output)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(path):
-        return None
-    complete = [s.getPath() for s in files.listStatus(path) if files.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    return max((int(p.getName().partition("=")[2]) for p in complete), default=None)
-
-
 # What decides between the deliveries of a post, in order: see ``delivery_order``.
 ORDER_FIELDS = "received_us bigint, created_at_ms bigint, user_id bigint, text string, lang string, iso2 string, lat double, lon double"
 COUNTED_FIELDS = f"{ORDER_FIELDS}, country_code string, label double"

@@ -122,6 +122,54 @@ def test_read_tar_lines(spark, tmp_path):
     ]
 
 
+def _pack(path, members):
+    with tarfile.open(path, "w:gz") as tar:
+        for name, body in members:
+            info = tarfile.TarInfo(name)
+            info.size = len(body)
+            tar.addfile(info, io.BytesIO(body))
+
+
+def test_several_archives_and_odd_members(spark, tmp_path):
+    _pack(tmp_path / "a.tar.gz", [("n" * 180, b"long name\n\n"), ("empty", b""), ("bytes", b"\xff\x00|\r")])
+    _pack(tmp_path / "b.tar.gz", [("many", b"".join(b"line %d\n" % i for i in range(25_000)))])
+    rows = read_tar_lines(spark, str(tmp_path / "*.tar.gz"))
+    few = rows.where("member <> 'many'").orderBy("member", "line_no").collect()
+    assert [(r.member[:5], r.line_no, r.line) for r in few] == [("bytes", 1, "\ufffd\x00|"), ("nnnnn", 1, "long name"), ("nnnnn", 2, "")]
+    many = rows.where("member = 'many'")
+    assert many.count() == many.where(F.concat(F.lit("line "), F.col("line_no") - 1) == F.col("line")).count() == 25_000
+
+
+def test_an_archive_is_read_as_its_lines_are_needed():
+    from moodgrid.sources.tar import _archive_lines
+
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w") as tar:
+        info = tarfile.TarInfo("large")
+        info.size = 50_000_000
+        tar.addfile(info, io.BytesIO(b"a line of text.\n\n\n\n\n" * 2_500_000))
+    content, taken = packed.getvalue(), []
+
+    def pieces():
+        for start in range(0, len(content), 100_000):
+            taken.append(start)
+            yield content[start : start + 100_000]
+
+    assert next(_archive_lines("large.tar", pieces()))[2:] == (1, "a line of text.")
+    assert len(taken) < 10
+
+
+def test_country_corpus_from_archives(spark, sf0001, tmp_path):
+    from moodgrid.plans.corpora import country_corpus, unpack_country_archive
+
+    records = [r.record for r in unpack_country_archive(spark, sf0001).orderBy("file", "line_no").collect()]
+    halves = [records[::2], records[1::2]]
+    for i, half in enumerate(halves):
+        _pack(tmp_path / f"{i}.tar.gz", [(f"collected-{i}/part-00000", "\n".join(half).encode())])
+    from_table = sorted(map(tuple, country_corpus(spark, sf0001).collect()))
+    assert from_table == sorted(map(tuple, country_corpus(spark, sf0001, str(tmp_path / "*.tar.gz")).collect()))
+
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -58,3 +58,23 @@ def test_equal_receive_times_do_not_depend_on_batch_order(spark, tmp_path):
         for i, batch in enumerate(batches):
             merged = merge_batch(spark, str(tmp_path / name), batch, str(i))
         assert [(r.user_id, r.text, r.deliveries) for r in merged.collect()] == [(7, "y", 3)]
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark, sf0001, tmp_path):
+    src = posts(spark, sf0001)
+    merge_batch(spark, str(tmp_path), src, "all", buckets=16)
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    one = src.where(F.col("post_id") == src.first().post_id)
+    merged = merge_batch(spark, str(tmp_path), one, "again", buckets=99)
+    assert merged.count() == src.select("post_id").distinct().count()
+    assert merged.agg(F.sum("deliveries")).first()[0] == src.count() + one.count()
+    assert {p: p.stat().st_mtime_ns for p in before} == before
+    new = [p for p in tmp_path.rglob("*.parquet") if p not in before and "data" in p.parts]
+    assert {p.parent.name for p in new} == {p.parent.name for p in new[:1]}
+
+
+def test_empty_batches(spark, sf0001, tmp_path):
+    src = posts(spark, sf0001)
+    assert merge_batch(spark, str(tmp_path), src.limit(0), "none").count() == 0
+    assert merge_batch(spark, str(tmp_path), src.limit(5), "some").agg(F.sum("deliveries")).first()[0] == 5
+    assert merge_batch(spark, str(tmp_path), src.limit(0), "none").agg(F.sum("deliveries")).first()[0] == 5

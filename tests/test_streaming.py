@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from moodgrid.functions.lexicons import TRAVEL_PHRASES
 from moodgrid.plans.posts import labelled_country_posts
+from moodgrid.sources.snapshots import newest_snapshot
 from moodgrid.sources.tables import country_codes, posts
 from moodgrid.streaming.collectors import country_lines, geo_lines, keyword_lines
 from moodgrid.streaming.feeds import post_filter, read_post_stream, run_stream, sample_filter, union_feeds
-from moodgrid.streaming.jobs import ROCKSDB_STATE_STORE, add_changes, count_changes, counted_deliveries, current_counts, newest_snapshot, state_store, stream_country_sentiment, stream_sample_posts
+from moodgrid.streaming.jobs import ROCKSDB_STATE_STORE, add_changes, count_changes, counted_deliveries, current_counts, state_store, stream_country_sentiment, stream_sample_posts
 
 
 @pytest.fixture(scope="module")
