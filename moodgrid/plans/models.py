@@ -120,15 +120,23 @@ def train_country_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_text_model(spark, "country", data_dir, train, test)
 
 
-def emoticon_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The emoticon-trained text model saved last, trained first when there is none yet."""
-    model = _saved_model(spark, "emoticon", data_dir)
+def text_model(spark: SparkSession, name: str, data_dir: str) -> PipelineModel:
+    """The text model ('polarity', 'emoticon' or 'country') saved last, trained first when there is none yet."""
+    trainers = {"polarity": train_polarity_model, "emoticon": train_emoticon_model, "country": train_country_model}
+    if name not in trainers:
+        raise ValueError(f"no text model {name!r}; choose one of {sorted(trainers)}")
+    model = _saved_model(spark, name, data_dir)
     if model is None:
-        train_emoticon_model(spark, data_dir)
-        model = _saved_model(spark, "emoticon", data_dir)
+        trainers[name](spark, data_dir)
+        model = _saved_model(spark, name, data_dir)
     return model
 
 
+def emoticon_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The :func:`text_model` trained on emoticon labels."""
+    return text_model(spark, "emoticon", data_dir)
+
+
 def split_train_test(spark: SparkSession, data_dir: str, test_share: float = DEFAULT_TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """The emoticon corpus with a repeatable 'train'/'test' side per row (a hash of raw_text and the seed)."""
     return assign_split(corpora.emoticon_labelled(spark, data_dir), ["raw_text"], test_share, seed)
