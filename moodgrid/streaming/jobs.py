@@ -120,8 +120,8 @@ def _correct_counts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     before = state.get if state.exists else None
     rows = [] if before is None else [tuple(before)]
     for batch in batches:
-        columns = [batch[c].astype(object).where(batch[c].notna(), None).tolist() for c in batch.columns[1:]]
-        rows += zip(*columns, strict=True)
+        # Nulls of number columns arrive as NaN, which differs from itself.
+        rows += [tuple([None if v != v else v for v in row[1:]]) for row in batch.itertuples(index=False, name=None)]
     first = min(rows, key=lambda r: [(v is not None, v if v is not None else 0) for v in r[:-2]])
     if before is None or first != tuple(before):
         state.update(first)
