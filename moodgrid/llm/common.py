@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,25 @@ CHUNK_ROWS = 256
 TextFunction = Callable[[list], list]
 
 
+# What operators keep in a worker from task to task, by the module that made it.
+_KEPT: list[tuple[str, Callable]] = []
+
+
+def kept_in_worker(build: Callable) -> Callable:
+    """Keep what ``build`` returned last, until the worker runs another operator's tasks."""
+    cached = lru_cache(maxsize=1)(build)
+    _KEPT.append((build.__module__, cached))
+    return cached
+
+
+def free_others(module: str) -> None:
+    """Let go of what other operators kept in this worker; Spark uses workers again for later stages."""
+    for owner, cached in _KEPT:
+        if owner != module and cached.cache_info().currsize:
+            cached.cache_clear()
+            gc.collect()
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
@@ -53,6 +74,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
 
+        free_others(make.__module__)
         kinds = [to_arrow_type(result[n].dataType) for n in names]
         function = make()
         for batch in batches:

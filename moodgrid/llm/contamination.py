@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgrid.llm.common import documents, map_texts
+from moodgrid.llm.common import documents, kept_in_worker, map_texts
 from moodgrid.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -33,17 +32,31 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().translate(_SEPARATED).split()
 
 
-def cut_words(text: str | None, spans: Sequence[Sequence[int]]) -> str | None:
-    """The text without disjoint spans of its words, given in order; what stands around a span stays."""
-    if text is None:
-        return None
+def places_of(text: str, spans: Sequence[Sequence[int]]) -> list[list[int]]:
+    """Where spans of a text's words begin and end, in characters."""
     whole = text.encode("utf-8", "surrogatepass")
-    places = [m.span() for m in re.finditer(rb"[^ ]+", whole.lower().translate(_SEPARATED))]
-    parts, done = [], 0
-    for first, end in spans:
-        parts.append(whole[done : places[first][0]])
-        done = places[end - 1][1]
-    return b"".join([*parts, whole[done:]]).decode("utf-8", "surrogatepass")
+    words = [m.span() for m in re.finditer(rb"[^ ]+", whole.lower().translate(_SEPARATED))]
+    # A character begins at every byte that does not continue one.
+    begins = np.cumsum((np.frombuffer(whole, np.uint8) & 0xC0) != 0x80)
+    return [[int(begins[words[first][0]]) - 1, int(begins[words[end - 1][1] - 1])] for first, end in spans]
+
+
+def merged(spans: Column) -> Column:
+    """Spans (first word, end, first character, end) with those that touch or overlap joined, in order."""
+    def add(done: Column, span: Column) -> Column:
+        last = F.element_at(done, -1)
+        joined = F.array(last[0], F.greatest(last[1], span[1]), last[2], F.greatest(last[3], span[3]))
+        touches = (F.size(done) > 0) & (span[0] <= F.try_element_at(done, F.lit(-1))[1])
+        return F.when(touches, F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(F.array_sort(spans), F.array().cast("array<array<int>>"), add)
+
+
+def without_places(text: Column, places: Column) -> Column:
+    """The text without the characters of disjoint places (begin, end), given in order; what stands around them stays."""
+    begins = F.concat(F.array(F.lit(0)), F.transform(places, lambda p: p[1]))
+    ends = F.concat(F.transform(places, lambda p: p[0]), F.array(F.length(text)))
+    return F.array_join(F.zip_with(begins, ends, lambda begin, end: F.substring(text, begin + 1, end - begin)), "")
 
 
 class WordAutomaton:
@@ -139,7 +152,7 @@ def merge_spans(spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
     return merged
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _automaton(items: tuple, window: int) -> WordAutomaton:
     return WordAutomaton(items, window)
 
@@ -169,8 +182,8 @@ def find_contamination(
     """Words of every document that lie inside a benchmark window, and the items concerned.
 
     A window is ``window`` consecutive words of an item; a shorter item is one
-    window. Adds ``n_words``, ``spans`` (disjoint word spans, end exclusive) and
-    ``items`` (ids as sorted strings). Null and wordless texts have no words;
+    window. Adds ``n_words``, ``spans`` (disjoint word spans, end exclusive),
+    ``places`` (the same in characters) and ``items`` (ids as sorted strings). Null and wordless texts have no words;
     items without id or words are ignored; repeated items count once.
     """
     carried = [f"c{i}" for i in range(len(carry))]
@@ -184,7 +197,8 @@ def find_contamination(
                 for value in texts:
                     words = words_of(value)
                     spans, owners = automaton.scan(words)
-                    out.append((len(words), [list(s) for s in spans], sorted(owners)))
+                    places = places_of(value, spans) if spans else []
+                    out.append((len(words), [[*s, *p] for s, p in zip(spans, places, strict=True)], sorted(owners)))
                 return out
 
             return scan
@@ -202,10 +216,12 @@ def find_contamination(
         found = ["words0", "spans0", "items0"]
     spans, items = F.col("spans0"), F.col("items0")
     if len(found) > 3:
-        union = F.udf(lambda s: [list(x) for x in merge_spans(s)], "array<array<int>>")
-        spans = union(F.concat(*found[1::3]))
+        spans = merged(F.concat(*found[1::3]))
         items = F.array_sort(F.array_distinct(F.concat(*found[2::3])))
-    return result.select(*[F.col(n).alias(c) for c, n in zip(carry, carried, strict=True)], F.col("words0").alias("n_words"), spans.alias("spans"), items.alias("items"))
+    return result.select(
+        *[F.col(n).alias(c) for c, n in zip(carry, carried, strict=True)], F.col("words0").alias("n_words"),
+        F.transform(spans, lambda s: F.slice(s, 1, 2)).alias("spans"), F.transform(spans, lambda s: F.slice(s, 3, 2)).alias("places"), items.alias("items"),
+    )
 
 
 def words_in(spans: Column) -> Column:
@@ -244,8 +260,6 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, least_words: int = W
     text = f"d{names.index('text')}"
     found = find_contamination(docs.toDF(*[f"d{i}" for i in range(len(names))]), benchmark, carry=[f"d{i}" for i in range(len(names))], text=text)
     kept = found.where(~is_contaminated(words_in(F.col("spans")), F.col("n_words")))
-    passages = F.filter("spans", lambda s: s[1] - s[0] >= least_words)
-    touched = F.size(passages) > 0
-    # Only texts with a passage are sent to Python.
-    cut = F.udf(lambda t, s: cut_words(t, s), "string")(F.when(touched, F.col(text)), F.when(touched, passages))
-    return kept.withColumn(text, F.when(touched, cut).otherwise(F.col(text))).select(*[F.col(f"d{i}").alias(n) for i, n in enumerate(names)])
+    long = F.transform(F.filter(F.arrays_zip("spans", "places"), lambda s: s["spans"][1] - s["spans"][0] >= least_words), lambda s: s["places"])
+    cut = F.when(F.size(long) > 0, without_places(F.col(text), long)).otherwise(F.col(text))
+    return kept.withColumn(text, cut).select(*[F.col(f"d{i}").alias(n) for i, n in enumerate(names)])

@@ -11,13 +11,12 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodgrid.llm.common import documents, hashed_below, in_fold, map_texts
+from moodgrid.llm.common import documents, hashed_below, in_fold, kept_in_worker, map_texts
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
@@ -92,7 +91,7 @@ class WordCosts(dict):
         return row
 
 
-@lru_cache(maxsize=1)
+@kept_in_worker
 def _word_costs(references: tuple) -> WordCosts:
     return WordCosts(references)
 

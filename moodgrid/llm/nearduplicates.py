@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodgrid.llm.common import CHUNK_ROWS, documents, map_texts
+from moodgrid.llm.common import CHUNK_ROWS, documents, free_others, map_texts
 from moodgrid.llm.components import connected_components
 from moodgrid.llm.storage import written
 
@@ -85,6 +85,7 @@ def each_shingle(docs: DataFrame, size: int) -> DataFrame:
     def run(batches):
         import pyarrow as pa
 
+        free_others(__name__)
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK_ROWS):
                 sets = [shingle_set(text, size) for text in batch.column(0).slice(start, CHUNK_ROWS).to_pylist()]
