@@ -209,7 +209,9 @@ def document_alignment(spark, data_dir: str) -> DataFrame:
     rows = written(aligned.select("doc_id", F.monotonically_increasing_id().alias("row"), "n_first", "n_second", "n_groups", digest, "links"), "aligned")
     sums = link_sums(rows.where("n_groups > 0"), "row")
     zero = F.lit(0).cast("bigint")
-    return rows.join(sums, "row", "left").select(
-        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", F.size("links").cast("bigint").alias("n_links"),
+    # The links are counted before the join, which would shuffle them otherwise.
+    counted = rows.withColumn("n_links", F.size("links").cast("bigint")).drop("links")
+    return counted.join(sums, "row", "left").select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
         F.coalesce("n_best", zero).alias("n_best"), F.coalesce("count_sum", zero).alias("count_sum"), "groups_sha256",
     )
