@@ -18,6 +18,8 @@ from moodgrid.operators.posts import attach_iso3, bounded_broadcast, delivery_or
 from moodgrid.operators.text_model import tokenize
 from moodgrid.operators.weather import GRID_KEYS, add_grid_keys, distinct_grid
 from moodgrid.plans.posts import SQL_FIRST_TEXTS, SQL_RING_MEAN, labelled_country_posts, sql_travel_posts, travel_posts
+from moodgrid.session import work_path
+from moodgrid.sources.sinks import write_table
 from moodgrid.sources.tables import country_codes, posts, weather_grid
 
 MINUTE_MS = 60_000
@@ -42,14 +44,8 @@ def country_similarities(likes: DataFrame) -> DataFrame:
     return sized.select("country_code", "other", similarity.alias("similarity"))
 
 
-def recommend_destinations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Up to ``k`` countries for each account that likes one, scored by what accounts of similar taste like.
-
-    An account likes a country if one of its labelled travel posts there is
-    positive, and knows it by any labelled post. A country's score is the sum of its
-    similarities to those the account likes. Known countries are never recommended.
-    """
-    countries = account_countries(spark, data_dir)
+def recommend_countries(countries: DataFrame, k: int) -> DataFrame:
+    """Up to ``k`` new countries for each account, from (user_id, country_code, likes): the countries that accounts know."""
     likes = countries.where("likes").select("user_id", "country_code")
     # At most one row for each pair of countries in the lookup.
     similar = bounded_broadcast(country_similarities(likes))
@@ -59,6 +55,43 @@ def recommend_destinations(spark: SparkSession, data_dir: str, k: int = 3) -> Da
     return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "country_code", "score")
 
 
+def recommend_destinations(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Up to ``k`` countries for each account that likes one, scored by what accounts of similar taste like.
+
+    An account likes a country if one of its labelled travel posts there is
+    positive, and knows it by any labelled post. A country's score is the sum of its
+    similarities to those the account likes. Known countries are never recommended.
+    """
+    return recommend_countries(account_countries(spark, data_dir), k)
+
+
+def evaluate_recommendations(spark: SparkSession, data_dir: str, k: int = 3, cutoff_ms: int = 1_774_396_800_000) -> DataFrame:
+    """How often one of ``k`` recommended countries is one that the account later finds and likes.
+
+    Recommendations come from posts before the cutoff (2026-03-25 00:00 UTC) alone. ``taste`` are those of
+    :func:`recommend_destinations`, ``popular`` the countries that most accounts like. Accounts count that
+    liked a country before the cutoff and were positive about a new one after it.
+    """
+    known = labelled_country_posts(spark, data_dir).where(F.col("country_code") != "")
+    early, positive = F.col("created_at_ms") < cutoff_ms, F.col("label") == 1.0
+    flags = [F.bool_or(early).alias("known"), F.bool_or(early & positive).alias("likes"), F.bool_or(~early & positive).alias("enjoyed")]
+    path = work_path(spark, "tables", "countries_before_and_after", data_dir)
+    write_table(known.groupBy("user_id", "country_code").agg(*flags), path)
+    stays = spark.read.parquet(path)
+    before = stays.where("known").select("user_id", "country_code", "likes")
+    # One row for each country of the lookup.
+    popular = [r.country_code for r in before.where("likes").groupBy("country_code").count().orderBy(F.desc("count"), "country_code").collect()]
+    found = F.collect_set(F.when(~F.col("known") & F.col("enjoyed"), F.col("country_code")))
+    accounts = stays.groupBy("user_id").agg(F.bool_or("likes").alias("likes"), F.collect_set(F.when(F.col("known"), F.col("country_code"))).alias("known"), found.alias("finds"))
+    tested = accounts.where(F.col("likes") & (F.size("finds") > 0))
+    by_taste = recommend_countries(before, k).groupBy("user_id").agg(F.collect_list("country_code").alias("taste"))
+    most_liked = F.slice(F.array_except(F.lit(popular).cast("array<string>"), "known"), 1, k)
+    hits = [F.count_if(F.arrays_overlap(offer, "finds")) for offer in (F.col("taste"), most_liked)]
+    totals = tested.join(by_taste, "user_id", "left").agg(F.count(F.lit(1)).alias("accounts"), *[h.alias(name) for h, name in zip(hits, ("taste", "popular"), strict=True)])
+    rows = totals.select("accounts", F.explode(F.create_map(F.lit("taste"), "taste", F.lit("popular"), "popular")).alias("method", "hits"))
+    return rows.select("method", "accounts", "hits", F.try_divide("hits", "accounts").alias("hit_rate"))
+
+
 def country_moves(visits: DataFrame, slice_ms: int = HOUR_MS) -> DataFrame:
     """(user_id, from_country, to_country, gap_ms) between neighbouring posts of an account in different countries.
 
@@ -172,10 +205,12 @@ def weather_adjusted_country_sentiment(spark: SparkSession, data_dir: str, band_
 # ---------------------------------------------------------------- reference SQL
 
 
-DESTINATIONS_SQL = f"""
+def sql_destinations(posts_where: str = "true") -> str:
+    """SQL for :func:`recommend_destinations` from the labelled posts that meet a condition."""
+    return f"""
 with countries as (
   select user_id, country_code, max(label) = 1.0 as likes
-  from ({sql_travel_posts()}) where label is not null and country_code <> '' group by all),
+  from ({sql_travel_posts()}) where label is not null and country_code <> '' and {posts_where} group by all),
 likes as (select user_id, country_code from countries where likes),
 liked_by as (select country_code, count(*) as n from likes group by all),
 alike as (
@@ -193,6 +228,31 @@ from offered where score > 0
 qualify rank <= 3
 """
 
+
+DESTINATIONS_SQL = sql_destinations()
+
+RECOMMENDATION_HITS_SQL = f"""
+with stays as (
+  select user_id, country_code, bool_or(created_at_ms < 1774396800000) as known,
+         bool_or(created_at_ms < 1774396800000 and label = 1.0) as likes, bool_or(created_at_ms >= 1774396800000 and label = 1.0) as enjoyed
+  from ({sql_travel_posts()}) where label is not null and country_code <> '' group by all),
+finds as (
+  select user_id, country_code from stays
+  where enjoyed and not known and user_id in (select user_id from stays where likes)),
+liked_by as (select country_code, count(*) as n from stays where likes group by all),
+popular as (
+  select user_id, country_code from (select distinct user_id from finds), liked_by
+  where (user_id, country_code) not in (select (user_id, country_code) from stays where known)
+  qualify row_number() over (partition by user_id order by n desc, country_code) <= 3),
+offers as (
+  select 'taste' as method, user_id, country_code from ({sql_destinations("created_at_ms < 1774396800000")})
+  union all select 'popular', user_id, country_code from popular),
+hits as (select method, count(distinct user_id) as hits from offers join finds using (user_id, country_code) group by all)
+select method, (select count(distinct user_id) from finds) as accounts, coalesce(hits, 0) as hits,
+       coalesce(hits, 0) / nullif((select count(distinct user_id) from finds), 0) as hit_rate
+from (values ('taste'), ('popular')) m(method) left join hits using (method)
+"""
+
 TRAVEL_FLOWS_SQL = f"""
 with steps as (
   select user_id, c.iso3 as to_country, created_at_ms,

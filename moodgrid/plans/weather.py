@@ -9,10 +9,13 @@ number of posts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,6 +102,32 @@ def grid_cycle_audit(
     )
 
 
+def _between(metric: str) -> Column:
+    """The metric's own value, or one on the line between its nearest known values in time at the same node."""
+    node = Window.partitionBy("y", "x")
+    known = F.when(F.col(metric).isNotNull(), F.struct(F.col("cycle_ms").alias("at"), F.col(metric).alias("value")))
+    # Both look back, one of them in reversed time: a frame that looks ahead is computed anew for each row.
+    before, after = (F.last(known, ignorenulls=True).over(node.orderBy(time).rowsBetween(Window.unboundedPreceding, -1)) for time in ("cycle_ms", F.desc("cycle_ms")))
+    way = (F.col("cycle_ms") - before["at"]) / (after["at"] - before["at"])
+    return F.coalesce(F.col(metric), before["value"] + way * (after["value"] - before["value"]), before["value"], after["value"])
+
+
+def fill_weather_gaps(spark: SparkSession, data_dir: str, span_start_ms: int = SPAN_START_MS, cycles: int = SPAN_CYCLES) -> DataFrame:
+    """The grid with a row for every node and cycle of the span, missing values drawn from the node's own neighbouring cycles.
+
+    Between two known values lies a straight line; before the first and after the last, the value stays. A node
+    has one row per cycle, so its history fits one task. ``filled`` marks rows with a drawn value.
+    """
+    last_ms = span_start_ms + (cycles - 1) * CYCLE_MS
+    span = F.sequence(F.lit(span_start_ms), F.lit(last_ms), F.lit(CYCLE_MS))
+    grid = distinct_grid(weather_grid(spark, data_dir).where(F.array_contains(span, F.col("cycle_ms"))))
+    every = grid.select("y", "x").distinct().select(F.explode(span).alias("cycle_ms"), "y", "x")
+    rows = every.join(grid, list(GRID_KEYS), "left")
+    full = rows.select(*GRID_KEYS, *WEATHER_METRICS, *[_between(m).alias(f"full_{m}") for m in WEATHER_METRICS])
+    drawn = [F.col(m).isNull() & F.col(f"full_{m}").isNotNull() for m in WEATHER_METRICS]
+    return full.select(*GRID_KEYS, *[F.col(f"full_{m}").alias(m) for m in WEATHER_METRICS], reduce(or_, drawn).alias("filled"))
+
+
 def labelled_geo_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct parsed geo lines with an emoticon label (rows with both or neither dropped)."""
     rows = distinct_geo_posts(spark, data_dir).withColumn("label", emoticon_label("raw_text"))
@@ -233,6 +262,38 @@ select s.cycle_ms, coalesce(g.rows, 0) as rows, coalesce(g.nodes, 0) as nodes,
 from span s left join g on g.cycle_ms = s.cycle_ms
 """
 
+SQL_KNOWN_METRIC = (
+    "(select cycle_ms as at_{m}_{side}, y, x, {m} as {m}_{side} from grid where {m} is not null)"
+)
+
+
+def _sql_filled(metric: str) -> str:
+    """SQL: the metric from the rows before and after, as joined below."""
+    return (
+        f"coalesce(g.{metric}, {metric}_b + (r.cycle_ms - at_{metric}_b) / (at_{metric}_a - at_{metric}_b) * ({metric}_a - {metric}_b), "
+        f"{metric}_b, {metric}_a)"
+    )
+
+
+def _sql_neighbours(metric: str) -> str:
+    before, after = (SQL_KNOWN_METRIC.format(m=metric, side=side) for side in "ba")
+    return f"""
+asof left join {before} b_{metric} on b_{metric}.y = r.y and b_{metric}.x = r.x and r.cycle_ms >= at_{metric}_b
+asof left join {after} a_{metric} on a_{metric}.y = r.y and a_{metric}.x = r.x and r.cycle_ms <= at_{metric}_a"""
+
+
+FILLED_GRID_SQL = f"""
+with span as (select {SPAN_START_MS} + i * {CYCLE_MS} as cycle_ms from range({SPAN_CYCLES}) t(i)),
+grid as (select distinct cycle_ms, y, x, temperature, pressure, humidity from weather_grid where cycle_ms in (from span)),
+r as (select cycle_ms, y, x from span, (select distinct y, x from grid)),
+filled as (
+  select r.cycle_ms, r.y, r.x, {", ".join(f"g.{m} as own_{m}, {_sql_filled(m)} as {m}" for m in WEATHER_METRICS)}
+  from r left join grid g on g.cycle_ms = r.cycle_ms and g.y = r.y and g.x = r.x {"".join(_sql_neighbours(m) for m in WEATHER_METRICS)})
+select cycle_ms, y, x, temperature, pressure, humidity,
+       {" or ".join(f"(own_{m} is null and {m} is not null)" for m in WEATHER_METRICS)} as filled
+from filled
+"""
+
 WEATHER_MANIFEST_SQL = f"""
 select strftime(epoch_ms(c), '%Y%m%d%H') as cycle,
        'http://nomads.ncep.noaa.gov/cgi-bin/filter_gfs_0p25.pl?file=gfs.t' || strftime(epoch_ms(c), '%H')
