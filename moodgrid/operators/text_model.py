@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
@@ -80,15 +80,19 @@ def term_stages(input_col: str = "raw_text", terms_col: str = "_terms") -> list[
     ]
 
 
-def sentiment_pipeline(input_col: str = "raw_text", label_col: str = "label", num_features: int = NUM_FEATURES, smoothing: float = SMOOTHING) -> Pipeline:
-    """Unfitted seven-stage text model."""
+def sentiment_pipeline(
+    input_col: str = "raw_text", label_col: str = "label", num_features: int = NUM_FEATURES, smoothing: float = SMOOTHING, idf: bool = False
+) -> Pipeline:
+    """Unfitted text model of seven stages, or eight when ``idf`` weighs terms by how few texts have them."""
+    weighing = [IDF(inputCol="_counts", outputCol="_features")] if idf else []
     stages = term_stages(input_col) + [
-        HashingTF(inputCol="_terms", outputCol="_features", numFeatures=num_features),
+        HashingTF(inputCol="_terms", outputCol="_counts" if idf else "_features", numFeatures=num_features),
+        *weighing,
         NaiveBayes(
             featuresCol="_features", labelCol=label_col, smoothing=smoothing, modelType="multinomial",
             rawPredictionCol="_raw_pred", probabilityCol="_probability", predictionCol="_nb_prediction",
         ),
-        ColumnDropper(columns=["_reduced", "_clean", "_raw_words", "_terms", "_features", "_raw_pred", "_nb_prediction"]),
+        ColumnDropper(columns=["_reduced", "_clean", "_raw_words", "_terms", "_counts", "_features", "_raw_pred", "_nb_prediction"]),
     ]
     return Pipeline(stages=stages)
 
@@ -100,12 +104,14 @@ def require_both_classes(df: DataFrame, label_col: str = "label") -> None:
         raise ValueError(f"training data must hold labels 0.0 and 1.0, found {sorted(seen)}")
 
 
-def fit_sentiment_model(train: DataFrame, input_col: str = "raw_text", label_col: str = "label") -> PipelineModel:
-    """Fit the seven-stage model; the input is persisted while the fit makes its passes over it."""
+def fit_sentiment_model(
+    train: DataFrame, input_col: str = "raw_text", label_col: str = "label", smoothing: float = SMOOTHING, idf: bool = False
+) -> PipelineModel:
+    """Fit the :func:`sentiment_pipeline`; the input is persisted while the fit makes its passes over it."""
     cached = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         require_both_classes(cached, label_col)
-        return sentiment_pipeline(input_col, label_col).fit(cached)
+        return sentiment_pipeline(input_col, label_col, smoothing=smoothing, idf=idf).fit(cached)
     finally:
         cached.unpersist()
 

@@ -83,11 +83,16 @@ def _saved_model(spark: SparkSession, name: str, data_dir: str) -> PipelineModel
     return _LOADED_MODELS[path]
 
 
+def save_text_model(spark: SparkSession, name: str, data_dir: str, model: PipelineModel) -> None:
+    """Save a text model under ``name``, replacing this run's old one."""
+    path = _model_path(spark, name, data_dir)
+    _record_save(spark, name, data_dir, path, save_model(model, path, reload=False))
+
+
 def train_text_model(spark: SparkSession, name: str, data_dir: str, train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit on ``train``, save (replacing the old model), evaluate on ``test``; one row of metrics."""
-    path = _model_path(spark, name, data_dir)
-    model = save_model(fit_sentiment_model(train), path, reload=False)
-    _record_save(spark, name, data_dir, path, model)
+    model = fit_sentiment_model(train)
+    save_text_model(spark, name, data_dir, model)
     train_rows = train.count()
     m = binary_metrics(score(model, test)).first()
     log.info("%s model: train %s, test %s, accuracy %s, roc %s, pr %s", name, train_rows, m["rows"], m["accuracy"], m["roc_area"], m["pr_area"])
