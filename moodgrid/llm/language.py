@@ -24,6 +24,14 @@ UNDETERMINED = "und"
 CACHED_WORDS = 300_000
 
 
+def words_of(text: str) -> list[str]:
+    """Maximal runs of letters. Patterns take fractions and raised digits for letters, so these are cut out here."""
+    found = LETTERS.findall(text)
+    if text.isascii() or all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+
+
 class SuffixAutomaton:
     """All substrings of a text, with greedy parsing of other texts into them."""
 
@@ -147,7 +155,7 @@ def identify(docs: DataFrame, references: tuple, carry: Sequence[str] = ("doc_id
             costs = _word_costs(references)
             out = []
             for value in texts:
-                words = LETTERS.findall(value.lower()) if value else []
+                words = words_of(value.lower()) if value else []
                 if not words or not names:
                     out.append((UNDETERMINED, 0.0, 0.0))
                     continue

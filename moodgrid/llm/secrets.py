@@ -12,11 +12,11 @@ import hashlib
 import math
 import re
 from collections.abc import Sequence
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodgrid.llm.common import documents, map_texts
+from moodgrid.llm.common import documents, kept_in_worker, map_texts
 
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ASSIGNMENT_WORDS = ("passw", "secret", "token", "api")
@@ -26,12 +26,13 @@ KINDS = ("assign", "access", "hex", "guess")
 
 # Words that announce a credential; the value is whatever follows up to a blank or closing quote.
 CREDENTIAL = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|(?:api|access|private|auth|client)[_\x20-]?key)["']?\x20*[:=]\x20*["']?([^\s"'<>,;|]{8,})""",
+    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|authorization|(?:api|access|private|auth|client)[_\x20-]?key)["']?\x20*[:=]\x20*["']?(?:(?:bearer|basic)\x20+)?([^\s"'<>,;|]{8,})""",
     re.IGNORECASE | re.ASCII,
 )
-CREDENTIAL_WORDS = ("pass", "pwd", "secret", "token", "credential", "bearer", "key")
+CREDENTIAL_WORDS = ("pass", "pwd", "secret", "token", "credential", "bearer", "authorization", "key")
 LEAST_GUESSES = 10.0  # as a power of ten
 
+# Words that people put into passwords and placeholders; the most frequent words of the texts follow them.
 COMMON_WORDS = """
 password passwd secret token key apikey admin administrator root user username login guest test demo example sample
 default changeme change me welcome hello letmein master dragon monkey shadow sunshine princess football baseball
@@ -42,23 +43,43 @@ true false undefined placeholder redacted hidden value string text insert enter
 """.split()
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "qwertzuiop", "azertyuiop", "abcdefghijklmnopqrstuvwxyz")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-./]?(?:0[1-9]|1[0-2])(?:[-./]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-./]?(?:0[1-9]|1[0-2])[-./]?(?:(?:19|20)\d\d|\d\d)")
-LONGEST_WORD = max(map(len, COMMON_WORDS))
-WORD_COST = {w: math.log10(rank + 2) for rank, w in enumerate(COMMON_WORDS)}
 PER_SEGMENT = math.log10(2)  # the guesser must also find out how the value is cut
 
 
-def guess_cost(value: str) -> float:
+class WordCosts(dict):
+    """Guesses for each word as a power of ten, by its rank; words met twice keep their first rank."""
+
+    def __init__(self, words: Sequence[str]):
+        super().__init__((w, math.log10(rank + 2)) for rank, w in reversed([*enumerate(words)]))
+        self.longest = max(map(len, words), default=0)
+
+
+BASIC_COSTS = WordCosts(COMMON_WORDS)
+
+
+@kept_in_worker
+def _costs_with(words: tuple[str, ...]) -> WordCosts:
+    return WordCosts([*COMMON_WORDS, *words])
+
+
+def guess_cost(value: str, words: WordCosts = BASIC_COSTS, enough: float = math.inf) -> float:
     """Power of ten of the guesses for a value: the cheapest segmentation, found by dynamic programming.
 
     Costs of a segment: a common word by its rank (twice as much with capitals),
     a date by the days in two centuries, a repeat of what stands before it by its
     length, a keyboard walk by its start and length, any other character by the
-    size of its class.
+    size of its class. Once no segmentation can stay below ``enough``, the rest of
+    the value is not looked at, and the result is a lower bound.
     """
     low, n = value.lower(), len(value)
     cost = [0.0] + [math.inf] * n
     repeated = [0] * 9  # by length of the unit: up to where its repeats are known to go
+    look = 16
     for i in range(n):
+        if i == look:  # every segmentation has a cut here or passes over to a later one
+            look *= 2
+            if (least := min(cost[i:])) >= enough:
+                return least
         here = cost[i]
         ch = value[i]
         single = 10 if ch.isdigit() else 26 if ch.isalpha() and ch.isascii() else 33 if ch.isascii() else 1000
@@ -66,8 +87,8 @@ def guess_cost(value: str) -> float:
         here += PER_SEGMENT
         if date := DATE.match(value, i):
             cost[date.end()] = min(cost[date.end()], here + math.log10(73_000))
-        for end in range(i + 2, min(n, i + LONGEST_WORD) + 1):
-            rank = WORD_COST.get(low[i:end])
+        for end in range(i + 2, min(n, i + words.longest) + 1):
+            rank = words.get(low[i:end])
             if rank is not None:
                 cost[end] = min(cost[end], here + rank + (0 if low[i:end] == value[i:end] else math.log10(2)))
         # A unit of up to eight characters before this place, repeated from here on.
@@ -88,9 +109,11 @@ def guess_cost(value: str) -> float:
     return cost[n]
 
 
-# Values of ordinary length often come again; long ones are not kept in memory.
-LONGEST_REMEMBERED = 256
-remembered_cost = lru_cache(maxsize=4096)(guess_cost)
+def frequent_words(docs: DataFrame, text: str = "text", most: int = 10_000) -> tuple[str, ...]:
+    """The ``most`` frequent words of 4 to 20 letters over all texts, which a guesser would try first."""
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(F.col(text).cast("string")), F.lit(r"\p{L}{4,}"), 0)).alias("word"))
+    counts = words.groupBy("word").count().where(F.length("word") <= 20)
+    return tuple(r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(most).collect())
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -105,7 +128,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def costly_values(text: str, known: Sequence[tuple[int, int, str]], least_guesses: float = LEAST_GUESSES) -> list[tuple[int, int, str]]:
+def costly_values(text: str, known: Sequence[tuple[int, int, str]], words: WordCosts = BASIC_COSTS, least_guesses: float = LEAST_GUESSES) -> list[tuple[int, int, str]]:
     """Spans of credential values that no known span covers whole and that take at least 10^least_guesses guesses."""
     low = text.lower()
     if not any(w in low for w in CREDENTIAL_WORDS):
@@ -114,16 +137,16 @@ def costly_values(text: str, known: Sequence[tuple[int, int, str]], least_guesse
         (*m.span(1), "guess")
         for m in CREDENTIAL.finditer(text)
         if not any(s <= m.start(1) and m.end(1) <= e for s, e, _ in known)
-        and (remembered_cost if len(m[1]) <= LONGEST_REMEMBERED else guess_cost)(m[1]) >= least_guesses
+        and guess_cost(m[1], words, enough=least_guesses) >= least_guesses
     ]
 
 
-def secret_spans(text: str | None) -> tuple[list, list]:
+def secret_spans(text: str | None, words: WordCosts = BASIC_COSTS) -> tuple[list, list]:
     """Pattern spans, and all spans with those found by guess cost, each by start and kind."""
     if not text:
         return [], []
     base = pattern_spans(text)
-    return base, sorted(base + costly_values(text, base), key=lambda s: (s[0], KINDS.index(s[2])))
+    return base, sorted(base + costly_values(text, base, words), key=lambda s: (s[0], KINDS.index(s[2])))
 
 
 def joined(spans: Sequence[tuple[int, int, str]]) -> str:
@@ -135,12 +158,15 @@ def find_secrets(docs: DataFrame, carry: Sequence[str] = ("doc_id",), text: str
 
     Null and empty texts have none. ``base_sha256`` digests the pattern spans alone.
     """
+    frequent = frequent_words(docs, text)
 
     def make():
+        words = _costs_with(frequent)
+
         def scan(texts: list) -> list:
             out = []
             for value in texts:
-                base, every = secret_spans(value)
+                base, every = secret_spans(value, words)
                 kinds = [k for _, _, k in base]
                 digest = hashlib.sha256(joined(base).encode()).hexdigest()
                 out.append((*(kinds.count(k) for k in KINDS[:3]), digest, joined(every)))
@@ -152,9 +178,9 @@ def find_secrets(docs: DataFrame, carry: Sequence[str] = ("doc_id",), text: str
     return map_texts(docs, carry, text, outputs, make)
 
 
-def redact(text: str | None, mark: str = "[SECRET]") -> str | None:
+def redact(text: str | None, words: WordCosts = BASIC_COSTS, mark: str = "[SECRET]") -> str | None:
     """The text with every secret span replaced; spans that overlap become one mark."""
-    _, spans = secret_spans(text)
+    _, spans = secret_spans(text, words)
     if not spans:
         return text
     parts, done = [], 0
@@ -171,7 +197,13 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     hidden = docs.toDF(*[f"d{i}" for i in range(len(names))])
     at = names.index("text")
     carry = [f"d{i}" for i in range(len(names)) if i != at]
-    clean = map_texts(hidden, carry, f"d{at}", "clean string", lambda: lambda texts: [(redact(t),) for t in texts])
+    frequent = frequent_words(docs)
+
+    def make():
+        words = _costs_with(frequent)
+        return lambda texts: [(redact(t, words),) for t in texts]
+
+    clean = map_texts(hidden, carry, f"d{at}", "clean string", make)
     return clean.select(*[clean["clean" if i == at else f"d{i}"].alias(n) for i, n in enumerate(names)])
 
 

@@ -161,6 +161,9 @@ def learn_toxicity(
 ) -> tuple[tuple[str, ...], tuple[float, ...]]:
     """Lexicon and weights from about ``labelled_documents`` rows of ``docs`` (doc_id, text) with a label.
 
+    Up to half of them are toxic, however rare these are; the model's base rate is
+    set back to that of all labels afterwards.
+
     A term is a word, or a stem of four to six letters for terms that come with
     many endings. It occurs in at least ``least_share`` of the toxic documents, and
     ``least_lift`` times as often as in the others. Where an id has several
@@ -168,14 +171,13 @@ def learn_toxicity(
     terms, and every text gets the share of toxic labels, or 0 when none exist.
     """
     marked = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = min(1.0, labelled_documents / max(1, marked.count()))
-    # Both sides are thinned before the join, so only the sample's texts are shuffled.
-    sample = (
-        docs.select("doc_id", "text")
-        .where(hashed_below(F.col("doc_id"), share))
-        .join(marked.where(hashed_below(F.col("doc_id"), share)), "doc_id")
-        .select("text", (F.col("toxic") == 1).cast("int").alias("toxic"))
-    )
+    marked = marked.select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic"))
+    sizes = marked.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("bad")).first()
+    bad_share = min(1.0, labelled_documents / 2 / max(1, sizes["bad"]))
+    good_share = min(1.0, (labelled_documents - bad_share * sizes["bad"]) / max(1, sizes["n"] - sizes["bad"]))
+    # The chosen labels are as few as the sample, so texts need no shuffle to meet them.
+    chosen = marked.where(F.when(F.col("toxic") == 1, hashed_below(F.col("doc_id"), bad_share)).otherwise(hashed_below(F.col("doc_id"), good_share)))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     sizes = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("bad")).first()
     good, bad = sizes["n"] - sizes["bad"], sizes["bad"]
     if not good or not bad:
@@ -196,7 +198,8 @@ def learn_toxicity(
 
     rows = map_texts(sample, ["toxic"], "text", "direct double, misspelled double, quoted double", make).collect()
     table = np.array([tuple(r) for r in rows], dtype=float)
-    return lexicon, fit_logistic(table[:, 1:], table[:, 0])
+    intercept, *weights = fit_logistic(table[:, 1:], table[:, 0])
+    return lexicon, (intercept - float(np.log(bad_share / good_share)), *weights)
 
 
 def score_toxicity(docs: DataFrame, lexicon: tuple, weights: tuple, carry: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
