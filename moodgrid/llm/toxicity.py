@@ -151,6 +151,17 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1, s
     return tuple(map(float, w))
 
 
+def one_of_each_copy(docs: DataFrame) -> DataFrame:
+    """Labelled texts (text, toxic) without most of their copies, whose every word would look like a sign of their label.
+
+    Of texts with the same label and the same smallest hash of three words in a row one stays;
+    copies with few edits mostly share it, other texts hardly ever.
+    """
+    rows = docs.withColumn("_words", F.split(F.lower("text"), r"\s+"))
+    hashes = F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2)))
+    return rows.withColumn("_least", F.array_min(hashes)).dropDuplicates(["toxic", "_least"]).select("text", "toxic")
+
+
 def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -177,7 +188,7 @@ def learn_toxicity(
     good_share = min(1.0, (labelled_documents - bad_share * sizes["bad"]) / max(1, sizes["n"] - sizes["bad"]))
     # The chosen labels are as few as the sample, so texts need no shuffle to meet them.
     chosen = marked.where(F.when(F.col("toxic") == 1, hashed_below(F.col("doc_id"), bad_share)).otherwise(hashed_below(F.col("doc_id"), good_share)))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    sample = one_of_each_copy(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     sizes = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("bad")).first()
     good, bad = sizes["n"] - sizes["bad"], sizes["bad"]
     if not good or not bad:
