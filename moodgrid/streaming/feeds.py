@@ -117,7 +117,7 @@ def run_stream(
 # Version of the streaming queries' logic. A checkpoint only fits the query
 # that wrote it (stateful operators keep their state schema in it), so a change
 # to a query's logic bumps this and the query starts a new checkpoint.
-STREAM_LOGIC_VERSION = "v4"
+STREAM_LOGIC_VERSION = "v5"
 
 
 def stream_paths(root: str) -> tuple[str, str]:

@@ -115,6 +115,25 @@ def test_country_counts_of_the_landed_table(spark, sf001):
     assert first and first == _batch_counts(spark, sf001) == _country_counts(stream_country_sentiment(spark, sf001))
 
 
+def test_country_counts_need_no_python_per_post(spark, tmp_path):
+    """Millions of posts a batch must count in Spark's own operators, with the labels of replaced deliveries taken back."""
+    fields = "post_id bigint, received_us bigint, country_code string, label double"
+    rest = {"created_at_ms": "bigint", "user_id": "bigint", "text": "string", "lang": "string", "iso2": "string", "lat": "double", "lon": "double"}
+
+    def changes(rows):
+        return count_changes(spark.createDataFrame(rows, fields).select("*", *[F.lit(None).cast(t).alias(c) for c, t in rest.items()]))
+
+    first = changes([(1, 10, "FRA", 1.0), (2, 10, "FRA", 0.0), (3, 10, "ESP", 1.0), (None, 5, "ESP", 1.0)])
+    later = changes([(1, 5, "DEU", 0.0), (2, 20, "DEU", 1.0), (3, 1, "ESP", None), (4, 1, "DEU", 1.0), (None, 9, "DEU", 1.0)])
+    plan = first._jdf.queryExecution().toString()
+    assert "Pandas" not in plan and "InArrow" not in plan
+    publish = add_changes(str(tmp_path))
+    publish(first, 0)
+    for _ in range(2):  # a replayed batch counts once
+        publish(later, 1)
+    assert _country_counts(current_counts(spark, str(tmp_path))) == {"FRA": (1, 0), "ESP": (1, 1), "DEU": (2, 1)}
+
+
 def test_sampled_rows_are_unchanged(spark, sf0001):
     table = posts(spark, sf0001)
     sample = stream_sample_posts(spark, sf0001, rate=1.0)
