@@ -9,6 +9,7 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from moodgrid.sources.tables import read_table
 
@@ -26,10 +27,15 @@ _KEPT: list[tuple[str, Callable]] = []
 def kept_in_worker(build: Callable) -> Callable:
     """Keep what ``build`` returned last, until the worker runs another operator's tasks."""
     cached = lru_cache(maxsize=1)(build)
-    _KEPT.append((build.__module__, cached))
+    free_after(build.__module__, cached)
     return cached
 
 
+def free_after(module: str, cached: Callable) -> None:
+    """Let workers free what a cached function holds once they run tasks of another operator than ``module``."""
+    _KEPT.append((module, cached))
+
+
 def free_others(module: str) -> None:
     """Let go of what other operators kept in this worker; Spark uses workers again for later stages."""
     for owner, cached in _KEPT:
@@ -64,8 +70,12 @@ def map_texts(
     ``outputs`` is a DDL column list. ``make`` runs once per task and returns a
     function from a list of texts (str or None) to a list of tuples. Only the
     carried columns and the text reach Python, so other columns may have any name.
+    A text that is carried is sent once.
     """
-    source = df.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(carry)], F.col(text).cast("string").alias("text"))
+    carried = text in carry and df.schema[text].dataType == StringType()
+    text_at = list(carry).index(text) if carried else len(carry)
+    sent = [F.col(c).alias(f"c{i}") for i, c in enumerate(carry)]
+    source = df.select(*sent, *([] if carried else [F.col(text).cast("string").alias("text")]))
     spark = df.sparkSession
     kinds = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in carry)
     result = spark.createDataFrame([], f"{kinds}, {outputs}" if carry else outputs).schema
@@ -80,9 +90,9 @@ def map_texts(
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK_ROWS):
                 part = batch.slice(start, CHUNK_ROWS)
-                rows = function(part.column(part.num_columns - 1).to_pylist())
+                rows = function(part.column(text_at).to_pylist())
                 values = list(zip(*rows, strict=True)) or [()] * len(names)
                 made = [pa.array(list(v), type=t) for v, t in zip(values, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=result.names)
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(carry)], *made], names=result.names)
 
     return source.mapInArrow(run, result)

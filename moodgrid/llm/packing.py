@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodgrid.llm.common import documents, map_texts
+from moodgrid.llm.common import documents, free_after, map_texts
 from moodgrid.llm.storage import written
 from moodgrid.llm.tokens import byte_pair_encoder
 
@@ -28,6 +28,8 @@ END_ID = 1
 # Groups into which the pieces of one length are dealt, so that no length is ranked by one task.
 RANK_GROUPS = 64
 
+free_after(__name__, byte_pair_encoder)
+
 
 def cut(ids: bytes, window: int) -> list[tuple[int, int, int]]:
     """(start, length, crc32) of a document's pieces: full windows, then the rest."""
