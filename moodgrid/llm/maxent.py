@@ -79,10 +79,25 @@ class Vocabulary:
         return 1 + OWN_CLASSES + zlib.crc32(word[-2:]) % ENDING_CLASSES
 
 
+def most_frequent(counts: DataFrame, words: int) -> DataFrame:
+    """The rows of the given number of most frequent words, ties by word.
+
+    Collecting a sorted limit sends that many rows of every partition to the driver.
+    So the least count is found first, and the rows are chosen by tasks and written.
+    """
+    least, above = 0, 0
+    for r in counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).collect():
+        least, above = r["count"], above + r["words"]
+        if above >= words:
+            break
+    return written(counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(words), "frequent-words")
+
+
 def learn_vocabulary(counts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Vocabulary:
     """Summarise a table of counts; at most ``frequent_words`` words reach the driver."""
-    top = counts.orderBy(F.desc("count"), "word").limit(frequent_words).collect()
-    frequent = {bytes(r["word"]): r["count"] for r in top}
+    top = most_frequent(counts, frequent_words).select("word", "count").toArrow()
+    pairs = zip(top["word"].to_pylist(), top["count"].to_pylist(), strict=True)
+    frequent = dict(sorted(pairs, key=lambda pair: (-pair[1], pair[0])))
     own = tuple(w for w in frequent if w != END)[:OWN_CLASSES]
     ending = F.crc32(F.substring("word", -2, 2)) % ENDING_CLASSES + (1 + OWN_CLASSES)
     is_own = [F.when(F.col("word") == F.lit(w), 1 + i) for i, w in enumerate(own)]
