@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,11 @@ ENDING_CLASSES = 16  # all others are classed by their last two bytes
 CLASSES = 1 + OWN_CLASSES + ENDING_CLASSES
 FREQUENT_WORDS = 200_000
 ROUNDS = 2
-EVENTS = 1 << 15  # tokens whose class scores are held at once
+EVENTS = 1 << 15  # tokens of a gradient step
+SCORED = 1 << 12  # tokens whose class scores are held at once in scoring
 CACHED_WORDS = 400_000
+PART_CHARACTERS = 1 << 21  # characters of the texts whose tokens are held at once
+WORD_BYTES = np.array([not bytes([b]).isspace() for b in range(256)])
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -71,12 +75,11 @@ class Vocabulary:
     tokens: int
     words: int
 
-    def class_of(self, word: bytes) -> int:
-        if word == END:
-            return 0
-        if word in self.own:
-            return 1 + self.own.index(word)
-        return 1 + OWN_CLASSES + zlib.crc32(word[-2:]) % ENDING_CLASSES
+    def classes_of(self, words: pa.Array) -> np.ndarray:
+        endings = pc.binary_slice(words, -2).dictionary_encode()
+        by_ending = np.array([1 + OWN_CLASSES + zlib.crc32(e) % ENDING_CLASSES for e in endings.dictionary.to_pylist()])
+        named = pc.index_in(words, value_set=pa.array([END, *self.own], words.type)).fill_null(-1).to_numpy()
+        return np.where(named < 0, by_ending[endings.indices.to_numpy()], named)
 
 
 def most_frequent(counts: DataFrame, words: int) -> DataFrame:
@@ -111,38 +114,49 @@ def learn_vocabulary(counts: DataFrame, frequent_words: int = FREQUENT_WORDS) ->
     return Vocabulary(own, frequent, tokens, words, total, distinct)
 
 
-class Lookup(dict):
-    """Row numbers of words in growing arrays of hash, class and count (-1: not among the frequent)."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self.vocabulary = vocabulary
-        self.hash = np.zeros(1 << 16, np.uint64)
-        self.klass = np.zeros(1 << 16, np.int64)
-        self.count = np.zeros(1 << 16, np.int64)
-
-    def __missing__(self, word: bytes) -> int:
-        row = len(self)
-        if row == len(self.hash):
-            self.hash, self.klass, self.count = (np.concatenate([a, np.zeros_like(a)]) for a in (self.hash, self.klass, self.count))
-        self.hash[row] = xxhash.xxh3_64_intdigest(word)
-        self.klass[row] = self.vocabulary.class_of(word)
-        self.count[row] = self.vocabulary.frequent.get(word, -1)
-        self[word] = row
-        return row
-
-    def rows(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-
-
-def context_features(hashes: np.ndarray) -> np.ndarray:
-    """Hashed features of every token: the word before, the two before, and the one before the last."""
-    one = np.concatenate([np.zeros(1, np.uint64), hashes[:-1]])
-    two = np.concatenate([np.zeros(min(2, len(hashes)), np.uint64), hashes[:-2]])
+def in_parts(texts: Iterable[str | None], characters: int = PART_CHARACTERS) -> Iterator[list[str | None]]:
+    """The texts in lists of limited length together; a text beyond the limit is alone."""
+    part, held = [], 0
+    for text in texts:
+        size = len(text or "")
+        if part and held + size > characters:
+            yield part
+            part, held = [], 0
+        part.append(text)
+        held += size
+    if part:
+        yield part
+
+
+def tokens_of(texts: Sequence[str | None]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different tokens of some texts, the number in that array of every token, and where each text's tokens end.
+
+    The tokens are those of ``words_of`` and one ``END`` per text. Python handles
+    each different word once, not each occurrence.
+    """
+    raw = [text.encode("utf-8", "surrogatepass").lower() if text else b"" for text in texts]
+    data = np.frombuffer(b" ".join([b"", *raw, b""]), np.uint8)
+    inside = WORD_BYTES[data]
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1  # a word's start and its end in turn
+    words_before = np.searchsorted(edges[1::2], np.cumsum([len(r) + 1 for r in raw]), side="right")  # each text's end
+    lengths = np.insert(edges[1::2] - edges[::2], words_before, len(END))
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    words = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), words_before + np.arange(1, len(raw) + 1)
+
+
+def context_features(words: Sequence[bytes], tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashed features of every token: the word before, the two before, and the one before the last.
+
+    Nothing stands before a text's first token.
+    """
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))[tokens]
+    one, two = np.zeros_like(hashes), np.zeros_like(hashes)
+    one[1:], two[2:] = hashes[:-1], hashes[:-2]
+    one[ends[:-1]] = two[ends[:-1]] = 0
+    two[np.minimum(ends[:-1] + 1, len(two) - 1)] = 0
     mixed = [one * np.uint64(0x9E3779B97F4A7C15), (one ^ (two >> np.uint64(7))) * np.uint64(0xC2B2AE3D27D4EB4F), two * np.uint64(0x165667B19E3779F9)]
-    return np.stack([(m >> np.uint64(50)).astype(np.int64) for m in mixed])  # 14 bits: FEATURES
+    return np.stack([(m >> np.uint64(50)).astype(np.uint16) for m in mixed])  # 14 bits: FEATURES
 
 
 def class_log_odds(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -158,14 +172,20 @@ def class_log_odds(weights: np.ndarray, bias: np.ndarray, features: np.ndarray)
 
 def gradient_step(weights: np.ndarray, squares: np.ndarray, bias: np.ndarray, features: np.ndarray, classes: np.ndarray, rate: float = 0.3) -> None:
     """One adaptive step on the tokens' mean log-likelihood per feature, in place."""
-    error = -np.exp(class_log_odds(weights, bias, features))
+    error = class_log_odds(weights, bias, features)
+    np.negative(np.exp(error, out=error), out=error)
     error[np.arange(len(classes)), classes] += 1
+    sorted_error = np.empty_like(error)
     for f in features:
-        order = np.argsort(f, kind="stable")
-        rows, starts = np.unique(f[order], return_index=True)
-        gradient = np.add.reduceat(error[order], starts, axis=0)
-        squares[rows] += gradient**2
-        weights[rows] += rate * gradient / np.sqrt(squares[rows] + 1)
+        order = np.argsort(f, kind="stable")  # a radix sort, as features have 16 bits
+        f = f[order]
+        starts = np.flatnonzero(np.concatenate([[True], f[1:] != f[:-1]]))
+        rows = f[starts]
+        np.take(error, order, axis=0, out=sorted_error, mode="clip")  # this mode writes to ``out`` directly
+        gradient = np.add.reduceat(sorted_error, starts, axis=0)
+        total = squares[rows] + gradient**2
+        squares[rows] = total
+        weights[rows] += rate * gradient / np.sqrt(total + 1)
 
 
 def add_blocks(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -200,22 +220,26 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, blocks:
         def run(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
             from pyspark import TaskContext
 
-            lookup, own, squares, seen = Lookup(words.value), start.value.copy(), np.zeros_like(start.value), 0
+            own, squares, seen = start.value.copy(), np.zeros_like(start.value), 0
             features, classes, held = [], [], 0
+
             def learn() -> None:
                 f, c = np.concatenate(features, axis=1), np.concatenate(classes)
                 for at in range(0, len(c), EVENTS):
                     gradient_step(own, squares, bias, f[:, at : at + EVENTS], c[at : at + EVENTS])
 
             for batch in batches:
-                for text in batch.column(0):
-                    rows = lookup.rows([*words_of(text.as_py()), END])
-                    features.append(context_features(lookup.hash[rows]))
-                    classes.append(lookup.klass[rows])
-                    held, seen = held + len(rows), seen + len(rows)
-                    if held >= EVENTS:
-                        learn()
-                        features, classes, held = [], [], 0
+                for part in in_parts(text.as_py() for text in batch.column(0)):
+                    found, tokens, ends = tokens_of(part)
+                    of_token = context_features(found.to_numpy(zero_copy_only=False).tolist(), tokens, ends)
+                    class_of_token = words.value.classes_of(found)[tokens]
+                    for f, c in zip(np.split(of_token, ends[:-1], axis=1), np.split(class_of_token, ends[:-1]), strict=True):
+                        features.append(f)
+                        classes.append(c)
+                        held, seen = held + len(c), seen + len(c)
+                        if held >= EVENTS:
+                            learn()
+                            features, classes, held = [], [], 0
             if held:
                 learn()
             if seen:
@@ -248,23 +272,27 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weig
 
     def make():
         vocabulary, weights, bias = model.value
-        lookup = Lookup(vocabulary)
+
+        def score_part(texts: list) -> Iterator[tuple]:
+            found, tokens, ends = tokens_of(texts)
+            words = found.to_numpy(zero_copy_only=False).tolist()
+            features, classes = context_features(words, tokens, ends), vocabulary.classes_of(found)[tokens]
+            counts = np.array([vocabulary.frequent.get(w, -1) for w in words])[tokens]  # -1: not among the frequent
+            chosen = np.empty(len(tokens))
+            for at in range(0, len(tokens), SCORED):
+                c = classes[at : at + SCORED]
+                chosen[at : at + SCORED] = class_log_odds(weights, bias, features[:, at : at + SCORED])[np.arange(len(c)), c]
+            start = 0
+            for end in ends.tolist():
+                n = counts[start:end]
+                known = n >= 0
+                rare = Counter(words[i] for i in tokens[start:end][~known].tolist())
+                factored = float(chosen[start:end].sum()) / np.log(10) - float(within[classes[start:end]].sum())
+                yield end - start, int(known.sum()), float(np.log10(n[known] + 1).sum()), factored, list(rare.items())
+                start = end
 
         def score(texts: list) -> list:
-            out = []
-            for text in texts:
-                words = [*words_of(text), END]
-                rows = lookup.rows(words)
-                features, classes, counts = context_features(lookup.hash[rows]), lookup.klass[rows], lookup.count[rows]
-                chosen = 0.0
-                for at in range(0, len(rows), EVENTS):
-                    c = classes[at : at + EVENTS]
-                    chosen += float(class_log_odds(weights, bias, features[:, at : at + EVENTS])[np.arange(len(c)), c].sum(dtype=np.float64))
-                known = counts >= 0
-                rare = Counter(words[i] for i in np.flatnonzero(~known).tolist())
-                factored = chosen / np.log(10) - float(within[classes].sum())
-                out.append((len(rows), int(known.sum()), float(np.log10(counts[known] + 1).sum()), factored, list(rare.items())))
-            return out
+            return [scored for part in in_parts(texts) for scored in score_part(part)]
 
         return score
 
