model_reload_check: score each post once per model

Symptom: model_reload_check spent most of its CPU time scoring posts, far more than two scorings of each text need.
Evidence: The plan's filter named each polarity twice, and a filter computes a column anew wherever it names it, so every text was cleaned and scored four times. That stage took 102 of the query's JVM CPU seconds on 1.0 million posts.
Fix: A first comparison names each polarity once and drops posts whose polarities are equal; only the others go through the full comparison. Nulls and NaN are treated as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2190 -> 1453 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 99 -> 54 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12240 -> 6864 s, shuffle 8.20 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 5.48 GB, longest task 60 -> 33 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2130 -> 1358 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 96 -> 51 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -181,6 +181,20 @@ def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(emoticon_model(spark, data_dir), _post_texts(spark, data_dir)).select("post_id", "polarity", "prediction")
 
 
+def changed_scores(both: DataFrame) -> DataFrame:
+    """Rows whose polarity or prediction differs by more than 1e-12 from its value ``_before``.
+
+    A filter computes a column anew wherever it names one, and scores are costly.
+    So rows of equal polarity, and thus equal prediction, are dropped by a first
+    comparison that names each polarity once.
+    """
+    polarity_moves = F.coalesce(F.col("polarity_before") - F.col("polarity"), F.lit(1.0)) != 0
+    differs = (F.abs(F.col("polarity_before") - F.col("polarity")) > 1e-12) | (
+        F.abs(F.col("prediction_before") - F.col("prediction")) > 1e-12
+    )
+    return both.where(polarity_moves & differs).select("post_id", "polarity_before", F.col("polarity").alias("polarity_after"))
+
+
 def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts whose score differs between the model in memory and the same model saved and loaded.
 
@@ -191,11 +205,7 @@ def model_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     reloaded = save_model(model, _model_path(spark, "emoticon_reload", data_dir))
     before = score(model, _post_texts(spark, data_dir))
     before = before.withColumnRenamed("polarity", "polarity_before").withColumnRenamed("prediction", "prediction_before")
-    both = score(reloaded, before)
-    differs = (F.abs(F.col("polarity_before") - F.col("polarity")) > 1e-12) | (
-        F.abs(F.col("prediction_before") - F.col("prediction")) > 1e-12
-    )
-    return both.where(differs).select("post_id", "polarity_before", F.col("polarity").alias("polarity_after"))
+    return changed_scores(score(reloaded, before))
 
 
 # ---------------------------------------------------------------- geo posts with polarity

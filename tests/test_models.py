@@ -26,6 +26,7 @@ from moodgrid.operators.mlp import (
 from moodgrid.operators.naive_bayes import term_weights
 from moodgrid.operators.split import assign_split, split_frames
 from moodgrid.operators.text_model import NUM_FEATURES, fit_sentiment_model, save_model, score, tokenize
+from moodgrid.plans.models import changed_scores
 
 # Made-up labelled texts for the model tests.
 CORPUS = [
@@ -98,6 +99,27 @@ def test_text_model_scores_follow_the_closed_form(spark, tmp_path):
     assert [r.polarity for r in again] == [r.polarity for r in scored]
 
 
+def test_changed_scores_keep_every_difference(spark):
+    nan = float("nan")
+    rows = [
+        (1, 0.3, 0.3), (2, 0.3, 0.3 + 1e-13), (3, 0.3, 0.3 + 1e-11), (4, 0.5, 0.5 + 1e-13),
+        (5, None, 0.9), (6, None, 0.1), (7, None, None), (8, nan, nan), (9, 0.9, None),
+    ]
+    both = spark.createDataFrame(rows, "post_id long, polarity_before double, polarity double")
+    for name in ("", "_before"):
+        both = both.withColumn(f"prediction{name}", F.when(F.col(f"polarity{name}") > 0.5, 1.0).otherwise(0.0))
+    assert sorted(r.post_id for r in changed_scores(both).collect()) == [3, 4, 5, 8, 9]
+
+
+def test_equal_polarities_are_scored_once(spark):
+    again = F.raise_error(F.lit("scored again")).cast("double")
+    both = spark.range(3).select(
+        F.col("id").alias("post_id"), (F.col("id") / 4).alias("polarity_before"), (F.col("id") / 4).alias("polarity"),
+        again.alias("prediction_before"), again.alias("prediction"),
+    )
+    assert changed_scores(both).count() == 0
+
+
 def test_text_model_needs_both_labels(spark):
     with pytest.raises(ValueError):
         fit_sentiment_model(spark.createDataFrame([("a", 1.0), ("b", 1.0)], "raw_text string, label double"))
