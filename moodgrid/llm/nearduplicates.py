op7_jaccard_join: deal shingles out before counting them

Symptom: Counting the shingles of all documents spilled 1303 MB to disk on 0.51 GB of documents, with 352 MB held by one task.
Evidence: Nearly all shingles occur once, so the partial sum before the shuffle kept one entry for each in memory and still passed on 117.7 million rows.
Fix: Shingles are combined only within 256 texts, which keeps very common ones from piling up in one task, and are added up after the shuffle, in twice as many partitions because both steps of the sum now run there.
Effect: at 0.6 GB of input CPU 1114 -> 1148 s, shuffle 2.84 -> 3.04 GB, spill 2.14 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 44 -> 30 s, peak JVM execution memory of a task 705 -> 638 MB; at 6 GB of input CPU 7997 -> 7315 s, shuffle 34.23 -> 36.60 GB, spill 22.53 -> 15.35 GB, read 34.79 -> 34.79 GB, longest task 99 -> 66 s, peak JVM execution memory of a task 1192 -> 839 MB; with hot keys, at 0.6 GB of input CPU 646 -> 764 s, shuffle 0.86 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.07 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -80,7 +80,7 @@ def signed(tokens: np.ndarray) -> list[int]:
 
 
 def each_shingle(docs: DataFrame, size: int) -> DataFrame:
-    """One row (token) for every shingle of every text's set."""
+    """The shingles (token) of every CHUNK_ROWS texts, each with the number of these texts (n) that have it."""
 
     def run(batches):
         import pyarrow as pa
@@ -89,14 +89,26 @@ def each_shingle(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK_ROWS):
                 sets = [shingle_set(text, size) for text in batch.column(0).slice(start, CHUNK_ROWS).to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["token"])
+                tokens, n = np.unique(np.concatenate(sets), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(n, pa.int64())], names=["token", "n"])
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(run, "token bigint")
+    return docs.select(F.col("text").cast("string")).mapInArrow(run, "token bigint, n bigint")
+
+
+def shingle_counts(docs: DataFrame, size: int) -> DataFrame:
+    """How many texts have each shingle (token, count).
+
+    Nearly all shingles are rare. Adding them up before the shuffle would fill the
+    memory of a task and leave about as many rows, so they are dealt out first. Both
+    steps of Spark's sum then hold a task's shingles, hence twice the usual partitions.
+    """
+    partitions = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return each_shingle(docs, size).repartition(partitions, "token").groupBy("token").agg(F.sum("n").alias("count"))
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The shingles most documents share, sorted, and how frequent each is as a power of two."""
-    counts = written(each_shingle(docs, size).groupBy("token").count().where(F.col("count") >= FREQUENT), "frequent")
+    counts = written(shingle_counts(docs, size).where(F.col("count") >= FREQUENT), "frequent")
     rows = counts.orderBy(F.desc("count"), "token").limit(MOST_FREQUENT).toPandas()
     tokens = rows["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
