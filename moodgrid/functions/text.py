model_reload_check: delete unwanted characters with a table lookup

Symptom: After each post was scored once per model, cleaning its text was the largest part of what model_reload_check still spent.
Evidence: Timed alone on 1.0 million posts in one process with six threads, cleaning took 6.6 s, most of it in the step that deletes everything but a-z, 0-9 and whitespace.
Fix: The pattern lists the characters to keep instead of giving ranges, so Java tests each character in one table. It matches the same characters; every text model and term report shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2190 -> 1453 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 99 -> 54 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12240 -> 6864 s, shuffle 8.20 -> 8.20 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 5.48 GB, longest task 60 -> 33 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2130 -> 1358 s, shuffle 1.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 96 -> 51 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -8,6 +8,7 @@ works the same on batch and streaming DataFrames.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 # Token separator for keyword matching: anything but a letter or a digit.
 NON_WORD_CHARS = r"[^\p{L}\p{Nd}]+"
 
+# Anything but a-z, 0-9 and whitespace. Java looks listed characters up in one table;
+# ranges and \s in a class cost it a chain of calls for each character.
+UNWANTED_CHARS = f"[^{ascii_lowercase}{digits} \t\n\v\f\r]+"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -60,7 +65,7 @@ def reduce_features(text: Column | str, url_token: str = "URL", user_token: str
 
 def sanitize_text(text: Column | str) -> Column:
     """Delete everything but a-z, 0-9 and whitespace, collapse whitespace, trim."""
-    t = F.regexp_replace(_col(text), r"[^a-z0-9\s]+", "")
+    t = F.regexp_replace(_col(text), UNWANTED_CHARS, "")
     t = F.regexp_replace(t, r"\s+", " ")
     return F.btrim(t, F.lit(" "))
 

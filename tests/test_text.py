@@ -19,6 +19,7 @@ from moodgrid.functions.text import (
     matched_phrases,
     matches_any_phrase,
     reduce_features,
+    sanitize_text,
     strip_retweet,
 )
 from moodgrid.sources.tables import posts
@@ -100,6 +101,14 @@ def test_clean_is_idempotent_without_deleted_characters(spark, text):
     assert cleaned == one(spark, clean_text, cleaned)
 
 
+def test_sanitizing_judges_every_character(spark):
+    characters = [chr(c) for c in range(0x20000) if not 0xD800 <= c < 0xE000]
+    rows = spark.createDataFrame([("x" + "x".join(characters[i : i + 4096]) + "x",) for i in range(0, len(characters), 4096)], "text string")
+    for row in rows.select("text", sanitize_text("text").alias("clean")).collect():
+        kept = re.sub(r"[^a-z0-9 \t\n\v\f\r]", "", row.text)
+        assert row.clean == re.sub(r"[ \t\n\v\f\r]+", " ", kept).strip(" ")
+
+
 def test_deletion_can_join_letter_runs(spark):
     # Runs are cut before other characters are deleted, so a deleted ':' can
     # join two runs; a second cleaning then cuts the joined run.
